@@ -89,16 +89,21 @@ def surrogate_key(keys: tuple[str, ...] | list[str], effective_from: str | Colum
     return F.md5(F.concat_ws("|", *parts))
 
 
+def strip(c: str | Column) -> Column:
+    """Remove surrounding white space of any kind (``trim`` removes only blanks)."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def normalised_status(c: str | Column = "order_status") -> Column:
-    return F.upper(F.trim(col(c)))
+    return F.upper(strip(c))
 
 
 def normalised_category(c: str | Column = "category") -> Column:
-    return F.lower(F.trim(col(c)))
+    return F.lower(strip(c))
 
 
 def normalised_email(c: str | Column = "email_address") -> Column:
-    return F.lower(F.trim(col(c)))
+    return F.lower(strip(c))
 
 
 # local@domain: non-empty local part, a dot inside the domain with a character
@@ -111,8 +116,7 @@ URL_PATTERN = r"^https?://\S+$"
 
 def email_malformed(c: str | Column = "email_address") -> Column:
     """True for a malformed e-mail; NULL passes (is not counted)."""
-    v = F.trim(col(c))
-    return col(c).isNotNull() & ~v.rlike(EMAIL_PATTERN)
+    return col(c).isNotNull() & ~strip(c).rlike(EMAIL_PATTERN)
 
 
 def url_malformed(c: str | Column = "web_address") -> Column:
