@@ -22,6 +22,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the jobs assume; returns the same session."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if not spark.sparkContext.getCheckpointDir():
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if path:
+            spark.sparkContext.setCheckpointDir(path)
     return spark
 
 
