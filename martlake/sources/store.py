@@ -25,6 +25,13 @@ ALL = "all"
 _MARKERS = "_published"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 class TableStore:
     """Named tables under ``root``, each written slice by slice."""
 
@@ -73,6 +80,10 @@ class TableStore:
             return None
         return f"{self.root}/{table}/{slice_key}/{markers[-1]}"
 
+    def read_before(self, table: str, key: str) -> DataFrame | None:
+        """The published slices whose keys sort before ``key``."""
+        return self.read(table, [k for k in self.slices(table) if k < key])
+
     def read(self, table: str, slice_keys: list[str] | None = None) -> DataFrame | None:
         """Read the published slices (all of them by default); None if there are none."""
         keys = self.slices(table) if slice_keys is None else slice_keys
