@@ -31,6 +31,11 @@ from martlake.specs import ORDER_ITEMS, ORDERS, PRODUCTS, STORES
 REFERENCE_DATE = "2024-03-01"
 
 
+def ratio(num: F.Column, den: F.Column) -> F.Column:
+    """num / den in double precision (decimal division would round to six places first)."""
+    return num.cast("double") / den.cast("double")
+
+
 def revenue(c: str = "line_amount") -> F.Column:
     return F.sum(c).cast(MONEY_SUM)
 
@@ -101,7 +106,7 @@ def top_customers(spark: SparkSession, source_dir: str, top: int = 100) -> DataF
         .limit(top)
     )
     w = Window.partitionBy(F.lit(1)).orderBy(F.col("revenue").desc(), F.col("customer_id").asc())
-    share = (F.col("revenue") / F.lit(total)).cast("double") if total else F.lit(None).cast("double")
+    share = ratio(F.col("revenue"), F.lit(total)) if total else F.lit(None).cast("double")
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"),
         "customer_id", "orders", "units", "revenue",
@@ -202,7 +207,7 @@ def monthly_store_revenue_from(lines: DataFrame) -> DataFrame:
     return per.withColumn(
         "revenue_share",
         F.when(month_total.isNull() | (month_total == 0), F.lit(None)).otherwise(
-            (F.col("revenue") / month_total).cast("double")
+            ratio(F.col("revenue"), month_total)
         ).cast("double"),
     )
 
@@ -229,7 +234,7 @@ def store_month_over_month_growth(spark: SparkSession, source_dir: str) -> DataF
     ).withColumn(
         "growth",
         F.when(F.col("prev_revenue").isNull() | (F.col("prev_revenue") == 0), F.lit(None).cast("double")).otherwise(
-            ((F.col("revenue") - F.col("prev_revenue")) / F.col("prev_revenue")).cast("double")
+            ratio(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue"))
         ),
     )
 
@@ -287,7 +292,7 @@ def store_revenue_moving_average(spark: SparkSession, source_dir: str) -> DataFr
     w = Window.partitionBy("store_id").orderBy("sale_date").rowsBetween(-6, 0)
     out = filled.select("store_id", "sale_date", day_rev.alias("day_revenue"))
     return out.withColumn("revenue_7d", F.sum("day_revenue").over(w).cast(MONEY_SUM)).withColumn(
-        "avg_7d", (F.col("revenue_7d") / 7).cast("double")
+        "avg_7d", ratio(F.col("revenue_7d"), F.lit(7))
     )
 
 
@@ -306,7 +311,7 @@ def basket_size_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count("*").alias("orders"),
         F.avg("lines").cast("double").alias("avg_lines"),
         F.avg("units").cast("double").alias("avg_units"),
-        F.avg("value").cast("double").alias("avg_value"),
+        F.avg(F.col("value").cast("double")).alias("avg_value"),
         F.max("lines").cast("bigint").alias("max_lines"),
     )
 
@@ -367,8 +372,8 @@ def product_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     t = F.lit(total).cast(MONEY_SUM) if total is not None else F.lit(None).cast(MONEY_SUM)
     return cum.select(
         "product_id", "revenue", "revenue_rank",
-        (F.col("revenue") / t).cast("double").alias("revenue_share"),
-        (F.col("cum_revenue") / t).cast("double").alias("cumulative_share"),
+        ratio(F.col("revenue"), t).alias("revenue_share"),
+        ratio(F.col("cum_revenue"), t).alias("cumulative_share"),
     )
 
 
@@ -393,7 +398,7 @@ def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
         F.lag("effective_from").over(w).alias("_prev"),
     ).filter(F.col("_prev").isNotNull() & ~F.col("old_price").eqNullSafe(F.col("new_price")))
     pct = F.when(F.col("old_price").isNull() | F.col("new_price").isNull() | (F.col("old_price") == 0), None).otherwise(
-        ((F.col("new_price") - F.col("old_price")) / F.col("old_price")).cast("double")
+        ratio(F.col("new_price") - F.col("old_price"), F.col("old_price"))
     )
     return pairs.select("product_id", "changed_at", "old_price", "new_price", pct.cast("double").alias("pct_change"))
 
@@ -452,7 +457,7 @@ def store_discount_summary(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(list_value).cast(MONEY_SUM).alias("_list"),
     )
     rate = F.when(F.col("_list").isNull() | (F.col("_list") == 0), F.lit(None)).otherwise(
-        (F.col("total_discount") / F.col("_list")).cast("double")
+        ratio(F.col("total_discount"), F.col("_list"))
     )
     return agg.withColumn("discount_rate", rate.cast("double")).drop("_list")
 
@@ -481,7 +486,7 @@ def order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     values = order_values(_lines(spark, source_dir))
     placed = with_position(values, [F.col("store_id"), F.col("value"), F.col("order_id")], "pos")
     stats = placed.groupBy("store_id").agg(
-        F.count("*").alias("orders"), F.min("pos").alias("start"), F.avg("value").cast("double").alias("mean_value")
+        F.count("*").alias("orders"), F.min("pos").alias("start"), F.avg(F.col("value").cast("double")).alias("mean_value")
     )
     j = placed.join(stats, "store_id").withColumn("k", F.col("pos") - F.col("start"))
     aggs = []

@@ -243,6 +243,325 @@ FROM (SELECT DISTINCT extract_date FROM {spec.raw_table}) l,
 
 DIM_CHANGE_SUMMARY_SQL = ALL_HISTORY + "\n" + "\nUNION ALL".join(_change_part(s) for s in ALL_SPECS)
 
+
+def _lines_sql(body: str) -> str:
+    return WITH_LINES + body
+
+
+def _ingest_sql(spec: TableSpec) -> str:
+    return f"SELECT *, CAST(extract_date AS TIMESTAMP) AS ingested_at FROM {spec.raw_table}"
+
+
+INGEST_CUSTOMERS_SQL = _ingest_sql(CUSTOMERS)
+INGEST_PRODUCTS_SQL = _ingest_sql(PRODUCTS)
+INGEST_STORES_SQL = _ingest_sql(STORES)
+INGEST_ORDERS_SQL = _ingest_sql(ORDERS)
+INGEST_ORDER_ITEMS_SQL = _ingest_sql(ORDER_ITEMS)
+
+INGEST_ALL_SQL = """
+WITH dates AS (SELECT extract_date FROM raw_customers UNION SELECT extract_date FROM raw_orders
+               UNION SELECT extract_date FROM raw_products UNION SELECT extract_date FROM raw_order_items
+               UNION SELECT extract_date FROM raw_stores),
+c AS (SELECT extract_date, 'customers' AS table_name, count(*) AS n FROM raw_customers GROUP BY 1
+      UNION ALL SELECT extract_date, 'orders', count(*) FROM raw_orders GROUP BY 1
+      UNION ALL SELECT extract_date, 'products', count(*) FROM raw_products GROUP BY 1
+      UNION ALL SELECT extract_date, 'order_items', count(*) FROM raw_order_items GROUP BY 1
+      UNION ALL SELECT extract_date, 'stores', count(*) FROM raw_stores GROUP BY 1),
+t AS (SELECT * FROM (VALUES ('customers'), ('orders'), ('products'), ('order_items'), ('stores')) v(table_name))
+SELECT d.extract_date, t.table_name, CAST(coalesce(c.n, 0) AS BIGINT) AS row_count
+FROM dates d CROSS JOIN t LEFT JOIN c ON c.extract_date = d.extract_date AND c.table_name = t.table_name"""
+
+DQ_RECONCILE_COUNTS_SQL = """
+SELECT extract_date, table_name, row_count AS raw_rows, row_count AS staged_rows, true AS matches
+FROM (""" + INGEST_ALL_SQL + ")"
+
+SALES_BY_CUSTOMER_SQL = _lines_sql("""
+SELECT customer_id, count(DISTINCT order_id) AS orders, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue, min(order_datetime) AS first_order_at,
+       max(order_datetime) AS last_order_at
+FROM sales_lines WHERE customer_id IS NOT NULL GROUP BY customer_id""")
+
+CUSTOMER_RFM_SQL = _lines_sql(""",
+b AS (SELECT customer_id, CAST(DATE '2024-03-01' - CAST(max(order_datetime) AS DATE) AS INTEGER) AS recency_days,
+             count(DISTINCT order_id) AS frequency,
+             CAST(coalesce(sum(line_amount), 0) AS DECIMAL(38,2)) AS monetary
+      FROM sales_lines WHERE customer_id IS NOT NULL GROUP BY customer_id HAVING max(order_datetime) IS NOT NULL),
+s AS (SELECT *, CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+             CAST(ntile(5) OVER (ORDER BY frequency, customer_id) AS INTEGER) AS f_score,
+             CAST(ntile(5) OVER (ORDER BY monetary, customer_id) AS INTEGER) AS m_score FROM b)
+SELECT *, r_score * 100 + f_score * 10 + m_score AS rfm FROM s""")
+
+TOP_CUSTOMERS_SQL = _lines_sql(""",
+b AS (SELECT customer_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units,
+             CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue
+      FROM sales_lines WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank, customer_id, orders, units,
+         revenue, CAST(revenue AS DOUBLE) / (SELECT CAST(sum(revenue) AS DOUBLE) FROM b) AS revenue_share
+  FROM b WHERE revenue IS NOT NULL) WHERE rank <= 100""")
+
+MONTHLY_STORE_REVENUE_SQL = _lines_sql(""",
+m AS (SELECT CAST(date_trunc('month', order_datetime) AS DATE) AS month, store_id,
+             CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+             count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers
+      FROM sales_lines WHERE order_datetime IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN coalesce(sum(revenue) OVER (PARTITION BY month), 0) = 0 THEN NULL
+               ELSE CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY month) AS DOUBLE) END AS revenue_share
+FROM m""")
+
+REVENUE_ROLLUP_STORE_CATEGORY_SQL = _lines_sql(""",
+c AS (SELECT l.*, lower(regexp_replace(p.category, '^\\s+|\\s+$', '', 'g')) AS category
+      FROM sales_lines l LEFT JOIN products_cur p ON l.product_id = p.product_id)
+SELECT CAST(CASE grouping(store_id, category) WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE 2 END AS INTEGER) AS level,
+       store_id, category, CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue, CAST(sum(quantity) AS BIGINT) AS units,
+       count(*) AS lines
+FROM c GROUP BY ROLLUP (store_id, category)""")
+
+TOP_PRODUCTS_PER_STORE_SQL = _lines_sql(""",
+p AS (SELECT store_id, product_id, CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue,
+             CAST(sum(quantity) AS BIGINT) AS units
+      FROM sales_lines WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND line_amount IS NOT NULL GROUP BY ALL)
+SELECT store_id, rank, product_id, revenue, units FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id) AS INTEGER) AS rank
+  FROM p) WHERE rank <= 5""")
+
+STORE_DAILY_RUNNING_REVENUE_SQL = _lines_sql(""",
+d AS (SELECT store_id, CAST(order_datetime AS DATE) AS sale_date, CAST(sum(line_amount) AS DECIMAL(38,2)) AS day_revenue,
+             count(DISTINCT order_id) AS day_orders
+      FROM sales_lines WHERE store_id IS NOT NULL AND order_datetime IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(coalesce(day_revenue, 0)) OVER (PARTITION BY store_id ORDER BY sale_date) AS DECIMAL(38,2))
+          AS running_revenue FROM d""")
+
+STORE_REVENUE_MOVING_AVERAGE_SQL = _lines_sql(""",
+d AS (SELECT store_id, CAST(order_datetime AS DATE) AS sale_date, CAST(sum(line_amount) AS DECIMAL(38,2)) AS day_revenue
+      FROM sales_lines WHERE store_id IS NOT NULL AND order_datetime IS NOT NULL GROUP BY ALL),
+span AS (SELECT store_id, min(sale_date) AS lo, max(sale_date) AS hi FROM d GROUP BY store_id),
+spine AS (SELECT store_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sale_date FROM span),
+f AS (SELECT s.store_id, s.sale_date,
+             CAST(CASE WHEN d.store_id IS NULL THEN 0 ELSE d.day_revenue END AS DECIMAL(38,2)) AS day_revenue
+      FROM spine s LEFT JOIN d ON s.store_id = d.store_id AND s.sale_date = d.sale_date)
+SELECT *, CAST(sum(day_revenue) OVER w AS DECIMAL(38,2)) AS revenue_7d, CAST(sum(day_revenue) OVER w AS DOUBLE) / 7 AS avg_7d
+FROM f WINDOW w AS (PARTITION BY store_id ORDER BY sale_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)""")
+
+BASKET_SIZE_BY_STORE_SQL = _lines_sql(""",
+o AS (SELECT store_id, order_id, CAST(date_trunc('month', min(order_datetime)) AS DATE) AS month, count(*) AS lines,
+             coalesce(sum(quantity), 0) AS units, coalesce(sum(line_amount), 0) AS value
+      FROM sales_lines WHERE order_id IS NOT NULL AND store_id IS NOT NULL AND order_datetime IS NOT NULL GROUP BY ALL)
+SELECT store_id, month, count(*) AS orders, avg(lines) AS avg_lines, avg(units) AS avg_units,
+       CAST(avg(value) AS DOUBLE) AS avg_value, max(lines) AS max_lines FROM o GROUP BY ALL""")
+
+HOURLY_ORDER_PROFILE_SQL = _lines_sql("""
+SELECT store_id, CAST(isodow(order_datetime) AS INTEGER) AS weekday, CAST(hour(order_datetime) AS INTEGER) AS hour,
+       count(DISTINCT order_id) AS orders, CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(quantity) AS BIGINT) AS units
+FROM sales_lines WHERE order_datetime IS NOT NULL GROUP BY ALL""")
+
+
+def _status_col(status: str | None, name: str) -> str:
+    cond = (f"upper(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) = '{status}'" if status else
+            "coalesce(upper(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) NOT IN "
+            "('COMPLETE', 'PENDING', 'SHIPPED', 'CANCELLED', 'REFUNDED', 'ON_HOLD'), true)")
+    return (f"CAST(CASE WHEN count(*) FILTER (WHERE {cond}) = 0 THEN 0 "
+            f"ELSE sum(line_amount) FILTER (WHERE {cond}) END AS DECIMAL(38,2)) AS {name}")
+
+
+STATUS_REVENUE_PIVOT_SQL = _lines_sql(
+    "\nSELECT store_id, "
+    + ", ".join(_status_col(s, s.lower()) for s in ("COMPLETE", "PENDING", "SHIPPED", "CANCELLED", "REFUNDED", "ON_HOLD"))
+    + ", " + _status_col(None, "other")
+    + ", CAST(sum(line_amount) AS DECIMAL(38,2)) AS total FROM sales_lines GROUP BY store_id"
+)
+
+REPEAT_PURCHASE_RATE_SQL = _lines_sql(""",
+c AS (SELECT store_id, customer_id, count(DISTINCT order_id) AS n FROM sales_lines
+      WHERE store_id IS NOT NULL AND customer_id IS NOT NULL AND order_id IS NOT NULL GROUP BY ALL)
+SELECT store_id, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       (count(*) FILTER (WHERE n >= 2)) / count(*) AS repeat_rate FROM c GROUP BY store_id""")
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = _lines_sql(""",
+l AS (SELECT *, CAST(date_trunc('month', order_datetime) AS DATE) AS month FROM sales_lines
+      WHERE customer_id IS NOT NULL AND order_datetime IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS first_month FROM l GROUP BY customer_id),
+t AS (SELECT l.*, l.month = f.first_month AS is_new FROM l JOIN f USING (customer_id))
+SELECT month, count(DISTINCT customer_id) FILTER (WHERE is_new) AS new_customers,
+       count(DISTINCT customer_id) FILTER (WHERE NOT is_new) AS returning_customers,
+       CAST(coalesce(sum(line_amount) FILTER (WHERE is_new), 0) AS DECIMAL(38,2)) AS new_revenue,
+       CAST(coalesce(sum(line_amount) FILTER (WHERE NOT is_new), 0) AS DECIMAL(38,2)) AS returning_revenue
+FROM t GROUP BY month""")
+
+CUSTOMER_PURCHASE_INTERVALS_SQL = _lines_sql(""",
+o AS (SELECT customer_id, order_id, min(order_datetime) AS placed FROM sales_lines
+      WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND order_datetime IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, (epoch(placed) - epoch(lag(placed) OVER (PARTITION BY customer_id ORDER BY placed, order_id))) / 86400.0
+                AS gap,
+             row_number() OVER (PARTITION BY customer_id ORDER BY placed DESC, order_id DESC) AS rn FROM o)
+SELECT customer_id, count(*) AS orders, avg(gap) AS mean_gap_days, max(gap) AS max_gap_days,
+       max(gap) FILTER (WHERE rn = 1) AS last_gap_days
+FROM g GROUP BY customer_id HAVING count(*) >= 2""")
+
+STORE_MONTH_OVER_MONTH_GROWTH_SQL = _lines_sql(""",
+m AS (SELECT CAST(date_trunc('month', order_datetime) AS DATE) AS month, store_id,
+             CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue
+      FROM sales_lines WHERE order_datetime IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL),
+span AS (SELECT store_id, min(month) AS lo, max(month) AS hi FROM m GROUP BY store_id),
+spine AS (SELECT store_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS month FROM span),
+f AS (SELECT s.store_id, s.month, CAST(CASE WHEN m.store_id IS NULL THEN 0 ELSE m.revenue END AS DECIMAL(38,2)) AS revenue
+      FROM spine s LEFT JOIN m ON s.store_id = m.store_id AND s.month = m.month),
+p AS (SELECT *, lag(revenue) OVER (PARTITION BY store_id ORDER BY month) AS prev_revenue FROM f)
+SELECT store_id, month, revenue, prev_revenue,
+       CASE WHEN prev_revenue IS NULL OR prev_revenue = 0 THEN NULL
+            ELSE CAST(revenue - prev_revenue AS DOUBLE) / CAST(prev_revenue AS DOUBLE) END AS growth FROM p""")
+
+CATEGORY_MONTHLY_SALES_SQL = _lines_sql("""
+SELECT CAST(date_trunc('month', l.order_datetime) AS DATE) AS month,
+       lower(regexp_replace(p.category, '^\\s+|\\s+$', '', 'g')) AS category,
+       CAST(sum(l.line_amount) AS DECIMAL(38,2)) AS revenue, CAST(sum(l.quantity) AS BIGINT) AS units,
+       count(DISTINCT l.product_id) AS products, count(DISTINCT l.order_id) AS orders
+FROM sales_lines l LEFT JOIN products_cur p ON l.product_id = p.product_id
+WHERE l.order_datetime IS NOT NULL GROUP BY ALL""")
+
+PRODUCT_PRICE_CHANGES_SQL = "WITH " + history_cte(PRODUCTS) + """,
+p AS (SELECT product_id, effective_from AS changed_at,
+             lag(unit_price) OVER w AS old_price, unit_price AS new_price, lag(effective_from) OVER w AS prev
+      FROM products_hist WINDOW w AS (PARTITION BY product_id ORDER BY effective_from))
+SELECT product_id, changed_at, old_price, new_price,
+       CASE WHEN old_price IS NULL OR new_price IS NULL OR old_price = 0 THEN NULL
+            ELSE CAST(new_price - old_price AS DOUBLE) / CAST(old_price AS DOUBLE) END AS pct_change
+FROM p WHERE prev IS NOT NULL AND old_price IS DISTINCT FROM new_price"""
+
+PRODUCT_REVENUE_RANK_SQL = _lines_sql(""",
+p AS (SELECT product_id, CAST(sum(line_amount) AS DECIMAL(38,2)) AS revenue FROM sales_lines
+      WHERE product_id IS NOT NULL AND line_amount IS NOT NULL GROUP BY product_id)
+SELECT product_id, revenue, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS revenue_rank,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER () AS DOUBLE) AS revenue_share,
+       CAST(sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+         / CAST(sum(revenue) OVER () AS DOUBLE) AS cumulative_share
+FROM p""")
+
+ORDER_VALUE_PERCENTILES_SQL = _lines_sql(""",
+v AS (SELECT store_id, order_id, sum(line_amount) AS value FROM sales_lines
+      WHERE order_id IS NOT NULL AND line_amount IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL)
+SELECT store_id, count(*) AS orders, avg(CAST(value AS DOUBLE)) AS mean_value,
+       quantile_cont(CAST(value AS DOUBLE), 0.5) AS p50, quantile_cont(CAST(value AS DOUBLE), 0.9) AS p90,
+       quantile_cont(CAST(value AS DOUBLE), 0.99) AS p99
+FROM v GROUP BY store_id""")
+
+CUSTOMER_COHORT_RETENTION_SQL = _lines_sql(""",
+a AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_datetime) AS DATE) AS month FROM sales_lines
+      WHERE customer_id IS NOT NULL AND order_datetime IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY customer_id),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT *, active_customers / cohort_size AS retention FROM (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS month_offset, s.cohort_size,
+         count(*) AS active_customers
+  FROM a JOIN c USING (customer_id) JOIN s USING (cohort_month) GROUP BY ALL)""")
+
+_LINES_AT_LIST_PRICE = """,
+v AS (SELECT product_id, unit_price AS list_price_at_order,
+             CASE WHEN row_number() OVER (PARTITION BY product_id ORDER BY effective_from) = 1 THEN NULL
+                  ELSE effective_from END AS lo, effective_to AS hi
+      FROM products_hist WHERE product_id IS NOT NULL),
+priced AS (SELECT l.*, v.list_price_at_order,
+                  CAST((v.list_price_at_order - l.unit_price) * l.quantity AS DECIMAL(38,2)) AS discount_amount
+           FROM sales_lines l LEFT JOIN v ON l.product_id = v.product_id
+             AND (v.lo IS NULL OR v.lo <= l.order_datetime) AND (v.hi IS NULL OR l.order_datetime < v.hi))
+"""
+
+LINES_AT_LIST_PRICE_AS_OF_SQL = _lines_sql(_LINES_AT_LIST_PRICE + """
+SELECT order_id, line_item_id, product_id, order_datetime, quantity, unit_price, list_price_at_order, discount_amount
+FROM priced""")
+
+STORE_DISCOUNT_SUMMARY_SQL = _lines_sql(_LINES_AT_LIST_PRICE + """
+SELECT store_id, count(*) AS lines, count(discount_amount) AS priced_lines,
+       count(*) FILTER (WHERE unit_price < list_price_at_order) AS discounted_lines,
+       count(*) FILTER (WHERE unit_price > list_price_at_order) AS surcharged_lines,
+       CAST(sum(discount_amount) AS DECIMAL(38,2)) AS total_discount,
+       CASE WHEN coalesce(sum(list_price_at_order * quantity) FILTER (WHERE discount_amount IS NOT NULL), 0) = 0 THEN NULL
+            ELSE CAST(sum(discount_amount) AS DOUBLE)
+                 / CAST(sum(list_price_at_order * quantity) FILTER (WHERE discount_amount IS NOT NULL) AS DOUBLE)
+       END AS discount_rate
+FROM priced GROUP BY store_id""")
+
+ORDER_STATUS_TRANSITIONS_SQL = "WITH " + history_cte(ORDERS) + """,
+t AS (SELECT lag(upper(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g'))) OVER w AS from_status,
+             upper(regexp_replace(order_status, '^\\s+|\\s+$', '', 'g')) AS to_status,
+             lag(effective_from) OVER w AS prev
+      FROM orders_hist WINDOW w AS (PARTITION BY order_id, customer_id, store_id ORDER BY effective_from))
+SELECT from_status, to_status, count(*) AS transitions FROM t WHERE prev IS NOT NULL GROUP BY ALL"""
+
+REVENUE_AS_KNOWN_BY_LOAD_SQL = ALL_HISTORY + """,
+loads AS (SELECT DISTINCT extract_date AS load_date FROM raw_order_items
+          UNION SELECT DISTINCT extract_date FROM raw_orders),
+x AS (SELECT l.load_date, CAST(date_trunc('month', o.order_datetime) AS DATE) AS month,
+             CAST(li.quantity * li.unit_price AS DECIMAL(38,2)) AS amount
+      FROM loads l
+      JOIN order_items_hist li ON li.effective_from <= CAST(l.load_date AS TIMESTAMP)
+           AND (li.effective_to IS NULL OR li.effective_to > CAST(l.load_date AS TIMESTAMP))
+      JOIN orders_hist o ON o.order_id = li.order_id AND o.effective_from <= CAST(l.load_date AS TIMESTAMP)
+           AND (o.effective_to IS NULL OR o.effective_to > CAST(l.load_date AS TIMESTAMP))
+      WHERE o.order_datetime IS NOT NULL),
+m AS (SELECT load_date, month, CAST(sum(amount) AS DECIMAL(38,2)) AS revenue, count(*) AS lines FROM x GROUP BY ALL)
+SELECT m.load_date, m.month, m.revenue, m.lines,
+       CASE WHEN m.load_date = (SELECT min(load_date) FROM loads) THEN NULL
+            ELSE CAST(coalesce(m.revenue, 0) - coalesce((SELECT coalesce(p.revenue, 0) FROM m p
+                 WHERE p.month = m.month AND p.load_date = (SELECT max(load_date) FROM loads WHERE load_date < m.load_date)), 0)
+                 AS DECIMAL(38,2)) END AS restated
+FROM m"""
+
+FACT_WITH_SURROGATE_KEYS_SQL = ALL_HISTORY + """
+SELECT li.order_id, li.line_item_id AS order_item_id, o.order_datetime AS order_date,
+       c.customer_id, p.product_id, s.store_id, li.quantity, li.unit_price,
+       CAST(li.quantity * li.unit_price AS DECIMAL(38,2)) AS total_amount,
+       li.dim_order_item_sk, o.dim_order_sk, c.dim_customer_sk, p.dim_product_sk, s.dim_store_sk
+FROM order_items_cur li JOIN orders_cur o ON li.order_id = o.order_id
+LEFT JOIN customers_cur c ON o.customer_id = c.customer_id
+LEFT JOIN products_cur p ON li.product_id = p.product_id
+LEFT JOIN stores_cur s ON o.store_id = s.store_id"""
+
+HEAVY_HITTER_PRODUCTS_SQL = "WITH " + history_cte(ORDER_ITEMS) + """,
+c AS (SELECT product_id, count(*) AS approx_lines FROM order_items_cur WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT * FROM c WHERE approx_lines >= 0.01 * (SELECT sum(approx_lines) FROM c)"""
+
+PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL = _lines_sql(""",
+b AS (SELECT DISTINCT order_id, product_id FROM sales_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT count(DISTINCT order_id) AS n FROM b),
+p AS (SELECT product_id, count(*) AS orders FROM b GROUP BY product_id),
+pairs AS (SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders_together
+          FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id GROUP BY ALL
+          HAVING count(*) >= 5)
+SELECT product_a, product_b, orders_together, pa.orders AS orders_a, pb.orders AS orders_b,
+       orders_together * (SELECT n FROM n) / (pa.orders * pb.orders) AS lift
+FROM pairs JOIN p pa ON pa.product_id = product_a JOIN p pb ON pb.product_id = product_b""")
+
+APPROX_DISTINCT_CUSTOMERS_EXACT_SQL = "WITH " + history_cte(ORDERS) + """
+SELECT store_id, count(*) AS exact_orders, count(DISTINCT customer_id) AS approx_customers FROM orders_cur GROUP BY store_id"""
+
+STREAMING_ORDER_DEDUP_SQL = """
+SELECT order_id, order_datetime, customer_id, order_status, store_id, extract_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY extract_date, order_datetime ASC NULLS LAST,
+                               order_status ASC NULLS LAST, customer_id ASC NULLS LAST, store_id ASC NULLS LAST) AS rn
+  FROM raw_orders WHERE order_id IS NOT NULL) WHERE rn = 1"""
+
+STREAMING_LINE_UPSERT_TOTALS_SQL = """
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, line_item_id, product_id
+                                 ORDER BY extract_date DESC, unit_price ASC NULLS LAST, quantity ASC NULLS LAST) AS rn
+    FROM raw_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL) WHERE rn = 1)
+SELECT product_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(CAST(quantity * unit_price AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS revenue
+FROM cur GROUP BY product_id"""
+
+STORE_NEAREST_NEIGHBOUR_SQL = "WITH " + history_cte(STORES) + """,
+s AS (SELECT store_id, radians(latitude) AS la, radians(longitude) AS lo FROM stores_cur
+      WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+d AS (SELECT a.store_id, b.store_id AS nearest_store_id,
+             2 * 6371.0 * asin(least(1.0, sqrt(pow(sin((b.la - a.la) / 2), 2)
+                 + cos(a.la) * cos(b.la) * pow(sin((b.lo - a.lo) / 2), 2)))) AS distance_km
+      FROM s a JOIN s b ON a.store_id <> b.store_id)
+SELECT store_id, nearest_store_id, distance_km FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY distance_km, nearest_store_id) AS rn FROM d) WHERE rn = 1"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "dim_customers": DIM_CUSTOMERS_SQL,
@@ -265,4 +584,44 @@ REFERENCE_SQL = {
     "dq_referential_integrity": DQ_REFERENTIAL_INTEGRITY_SQL,
     "dq_dimension_audit": DQ_DIMENSION_AUDIT_SQL,
     "dim_change_summary": DIM_CHANGE_SUMMARY_SQL,
+    "ingest_customers": INGEST_CUSTOMERS_SQL,
+    "ingest_products": INGEST_PRODUCTS_SQL,
+    "ingest_stores": INGEST_STORES_SQL,
+    "ingest_orders": INGEST_ORDERS_SQL,
+    "ingest_order_items": INGEST_ORDER_ITEMS_SQL,
+    "ingest_all": INGEST_ALL_SQL,
+    "dq_reconcile_counts": DQ_RECONCILE_COUNTS_SQL,
+    "sales_by_customer": SALES_BY_CUSTOMER_SQL,
+    "customer_rfm": CUSTOMER_RFM_SQL,
+    "top_customers": TOP_CUSTOMERS_SQL,
+    "monthly_store_revenue": MONTHLY_STORE_REVENUE_SQL,
+    "revenue_rollup_store_category": REVENUE_ROLLUP_STORE_CATEGORY_SQL,
+    "top_products_per_store": TOP_PRODUCTS_PER_STORE_SQL,
+    "store_daily_running_revenue": STORE_DAILY_RUNNING_REVENUE_SQL,
+    "store_revenue_moving_average": STORE_REVENUE_MOVING_AVERAGE_SQL,
+    "basket_size_by_store": BASKET_SIZE_BY_STORE_SQL,
+    "hourly_order_profile": HOURLY_ORDER_PROFILE_SQL,
+    "status_revenue_pivot": STATUS_REVENUE_PIVOT_SQL,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE_SQL,
+    "new_vs_returning_customers": NEW_VS_RETURNING_CUSTOMERS_SQL,
+    "customer_purchase_intervals": CUSTOMER_PURCHASE_INTERVALS_SQL,
+    "store_month_over_month_growth": STORE_MONTH_OVER_MONTH_GROWTH_SQL,
+    "category_monthly_sales": CATEGORY_MONTHLY_SALES_SQL,
+    "product_price_changes": PRODUCT_PRICE_CHANGES_SQL,
+    "product_revenue_rank": PRODUCT_REVENUE_RANK_SQL,
+    "order_value_percentiles": ORDER_VALUE_PERCENTILES_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "lines_at_list_price_as_of": LINES_AT_LIST_PRICE_AS_OF_SQL,
+    "store_discount_summary": STORE_DISCOUNT_SUMMARY_SQL,
+    "order_status_transitions": ORDER_STATUS_TRANSITIONS_SQL,
+    "revenue_as_known_by_load": REVENUE_AS_KNOWN_BY_LOAD_SQL,
+    "fact_with_surrogate_keys": FACT_WITH_SURROGATE_KEYS_SQL,
+    "heavy_hitter_products": HEAVY_HITTER_PRODUCTS_SQL,
+    "product_pairs_bought_together": PRODUCT_PAIRS_BOUGHT_TOGETHER_SQL,
+    "streaming_order_dedup": STREAMING_ORDER_DEDUP_SQL,
+    "streaming_line_upsert_totals": STREAMING_LINE_UPSERT_TOTALS_SQL,
+    "streaming_dim_customers": DIM_CUSTOMERS_SQL,
+    "incremental_daily_sales": DAILY_SALES_BY_DATE_SQL,
+    "export_dimension_legacy_parquet": DIM_ORDER_ITEMS_SQL,
+    "store_nearest_neighbour": STORE_NEAREST_NEIGHBOUR_SQL,
 }
