@@ -562,6 +562,112 @@ d AS (SELECT a.store_id, b.store_id AS nearest_store_id,
 SELECT store_id, nearest_store_id, distance_km FROM (
   SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY distance_km, nearest_store_id) AS rn FROM d) WHERE rn = 1"""
 
+
+PRODUCTS_LATEST_UPSERT_SQL = """
+WITH d AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, extract_date
+                                 ORDER BY product_name ASC NULLS LAST, unit_price ASC NULLS LAST,
+                                          category ASC NULLS LAST) AS rn
+    FROM raw_products WHERE product_id IS NOT NULL) WHERE rn = 1),
+l AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY extract_date DESC) AS newest,
+             min(extract_date) OVER (PARTITION BY product_id) AS first_extract_date,
+             max(extract_date) OVER (PARTITION BY product_id) AS last_extract_date FROM d)
+SELECT product_id, product_name, unit_price, category, first_extract_date, last_extract_date FROM l WHERE newest = 1"""
+
+
+def _integrity_part(spec: TableSpec) -> str:
+    n = spec.name
+    keys = ", ".join(spec.merge_key)
+    same = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in spec.merge_key)
+    sk = spec.surrogate_key
+    return f"""
+SELECT '{n}' AS table_name, 'multiple_active' AS check_name,
+       (SELECT count(*) FROM (SELECT {keys} FROM {n}_hist WHERE is_active = 1 GROUP BY ALL HAVING count(*) > 1)) AS v
+UNION ALL
+SELECT '{n}', 'overlapping_validity',
+       (SELECT count(*) FROM (SELECT DISTINCT b.{sk} FROM {n}_hist a JOIN {n}_hist b ON {same}
+          AND (a.effective_from < b.effective_from OR (a.effective_from = b.effective_from AND a.{sk} < b.{sk}))
+          AND b.effective_from < coalesce(a.effective_to, TIMESTAMP '9999-12-31')))
+UNION ALL
+SELECT '{n}', 'bad_interval', (SELECT count(*) FROM {n}_hist WHERE effective_to <= effective_from)
+UNION ALL
+SELECT '{n}', 'active_flag_mismatch', (SELECT count(*) FROM {n}_hist WHERE (is_active = 1) <> (effective_to IS NULL))
+UNION ALL
+SELECT '{n}', 'duplicate_surrogate_key',
+       (SELECT count(*) FROM (SELECT {sk} FROM {n}_hist GROUP BY ALL HAVING count(*) > 1))"""
+
+
+DIM_INTEGRITY_CHECK_SQL = (
+    ALL_HISTORY + "\nSELECT table_name, check_name, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM ("
+    + "\nUNION ALL".join(_integrity_part(s) for s in ALL_SPECS) + ")"
+)
+
+DQ_GATE_SQL = """
+WITH r AS (""" + DQ_REPORT_SQL + """),
+n AS (SELECT extract_date, 'customers' AS table_name, count(*) AS rows FROM raw_customers GROUP BY 1
+      UNION ALL SELECT extract_date, 'products', count(*) FROM raw_products GROUP BY 1
+      UNION ALL SELECT extract_date, 'stores', count(*) FROM raw_stores GROUP BY 1
+      UNION ALL SELECT extract_date, 'orders', count(*) FROM raw_orders GROUP BY 1
+      UNION ALL SELECT extract_date, 'order_items', count(*) FROM raw_order_items GROUP BY 1)
+SELECT r.extract_date, r.table_name,
+       count(*) FILTER (WHERE CASE WHEN check_name = 'row_count_match' THEN violations > 0
+                                   ELSE violations > greatest(1.0, 0.05 * coalesce(n.rows, 0)) END) AS failed_checks,
+       count(*) FILTER (WHERE CASE WHEN check_name = 'row_count_match' THEN violations > 0
+                                   ELSE violations > greatest(1.0, 0.05 * coalesce(n.rows, 0)) END) = 0 AS passed
+FROM r LEFT JOIN n ON r.extract_date = n.extract_date AND r.table_name = n.table_name
+GROUP BY r.extract_date, r.table_name"""
+
+
+def _profile_part(spec: TableSpec) -> str:
+    parts = []
+    for c in spec.columns:
+        if c == "extract_date":
+            continue
+        parts.append(f"""
+SELECT '{spec.raw_table}' AS table_name, '{c}' AS column_name, extract_date, count(*) AS row_count,
+       count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(DISTINCT {c}) AS distinct_count,
+       CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / count(*) AS null_fraction
+FROM {spec.raw_table} GROUP BY extract_date""")
+    return "\nUNION ALL".join(parts)
+
+
+DQ_COLUMN_PROFILE_SQL = "\nUNION ALL".join(_profile_part(s) for s in ALL_SPECS)
+
+
+def _schema_rows() -> str:
+    from pyspark.sql.types import TimestampType
+
+    rows = []
+    for spec in ALL_SPECS:
+        fields = list(spec.schema.fields) + [type("F", (), {"name": "ingested_at", "dataType": TimestampType()})]
+        for pos, f in enumerate(fields, start=1):
+            rows.append(f"('{spec.name}', {pos}, '{f.name}', '{f.dataType.simpleString()}', true)")
+    return ",\n  ".join(rows)
+
+
+DQ_SCHEMA_REPORT_SQL = (
+    "SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type, nullable FROM (VALUES\n  "
+    + _schema_rows() + ") t(table_name, position, column_name, data_type, nullable)"
+)
+
+
+def _count_sql(name: str, source: str) -> str:
+    return f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {source}"
+
+
+WAREHOUSE_REFRESH_SQL = WITH_LINES + "\n" + "\nUNION ALL ".join(
+    [_count_sql(s.staged_table, s.raw_table) for s in ALL_SPECS]
+    + [_count_sql(s.dim_table, f"{s.name}_hist") for s in ALL_SPECS]
+    + [
+        _count_sql("fact_sales", "(SELECT DISTINCT store_id, product_id FROM sales_lines)"),
+        _count_sql("fact_customer_sales", "sales_lines"),
+        _count_sql("fact_daily_sales_summary", "(SELECT DISTINCT order_datetime, store_id, product_id FROM sales_lines)"),
+        _count_sql("daily_sales_by_date",
+                   "(SELECT DISTINCT CAST(order_datetime AS DATE), store_id, product_id FROM sales_lines)"),
+    ]
+)
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "dim_customers": DIM_CUSTOMERS_SQL,
@@ -624,4 +730,11 @@ REFERENCE_SQL = {
     "incremental_daily_sales": DAILY_SALES_BY_DATE_SQL,
     "export_dimension_legacy_parquet": DIM_ORDER_ITEMS_SQL,
     "store_nearest_neighbour": STORE_NEAREST_NEIGHBOUR_SQL,
+    "products_latest_upsert": PRODUCTS_LATEST_UPSERT_SQL,
+    "dim_integrity_check": DIM_INTEGRITY_CHECK_SQL,
+    "dq_gate": DQ_GATE_SQL,
+    "dq_column_profile": DQ_COLUMN_PROFILE_SQL,
+    "dq_schema_report": DQ_SCHEMA_REPORT_SQL,
+    "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
+    "warehouse_resume": WAREHOUSE_REFRESH_SQL,
 }

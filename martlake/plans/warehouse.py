@@ -66,12 +66,17 @@ def refresh(
     root: str,
     tolerance: float = 0.05,
     max_steps: int | None = None,
+    raise_on_gate_failure: bool = False,
 ) -> DataFrame:
     """Run (or resume) the warehouse in ``root`` from the raw extracts in ``source_dir``.
 
     ``root`` must differ from ``source_dir``: the run never writes a table it
     reads. ``max_steps`` stops the run after that many steps, to run it in
-    bounded pieces. Returns one row per written table with its row count.
+    bounded pieces. When an extract fails its quality gate, no dimension is
+    loaded from it or from any later extract; the facts are built from the
+    dimensions as they stand, and the verdicts stay in ``dq_gate`` (or
+    ``GateFailed`` is raised with ``raise_on_gate_failure``). Returns one row
+    per written table with its row count.
     """
     configure(spark)
     if root.rstrip("/") == source_dir.rstrip("/"):
@@ -96,7 +101,11 @@ def refresh(
         step(f"check {key}")
         failed = [r["table_name"] for r in verdict.filter(~F.col("passed")).collect()]
         if failed:
-            raise GateFailed(f"extract {key}: quality gate failed for {', '.join(failed)}")
+            message = f"extract {key}: quality gate failed for {', '.join(failed)}; no dimension loaded"
+            if raise_on_gate_failure:
+                raise GateFailed(message)
+            log.error("%s; later extracts are not loaded", message)
+            break
         for spec in ALL_SPECS:
             if not store.has(spec.dim_table, key):
                 load_dimension(store, spec, staged[spec.name], d)
