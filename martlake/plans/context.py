@@ -23,14 +23,18 @@ def stamp_ingested_at(df: DataFrame) -> DataFrame:
 class Warehouse:
     """Lazily built views over one folder of raw extracts.
 
-    Nothing is written: dimension history comes from ``rebuild_history``,
-    which equals the stored dimensions the load jobs write.
+    By default nothing is written: dimension history comes from
+    ``rebuild_history``, which equals the stored dimensions the load jobs
+    write. Given ``store``, a table store the load jobs publish to, history
+    is read from its newest dimension snapshots instead, which is how
+    reports run once the warehouse is maintained load by load.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", store=None):
         self.spark = configure(spark)
         self.source_dir = source_dir
         self.fmt = fmt
+        self.store = store
         self._cache: dict[tuple, DataFrame] = {}
 
     def _memo(self, key: tuple, build) -> DataFrame:
@@ -47,7 +51,13 @@ class Warehouse:
 
     def history(self, spec: TableSpec) -> DataFrame:
         """Every version of the dimension after all loads."""
-        return self._memo(("history", spec.name), lambda: rebuild_history(self.staged(spec), spec))
+        return self._memo(("history", spec.name), lambda: self._history(spec))
+
+    def _history(self, spec: TableSpec) -> DataFrame:
+        loads = self.store.slices(spec.dim_table) if self.store is not None else []
+        if loads:
+            return self.store.read(spec.dim_table, loads[-1:])
+        return rebuild_history(self.staged(spec), spec)
 
     def current(self, spec: TableSpec) -> DataFrame:
         """Active versions after all loads."""

@@ -130,6 +130,12 @@ def latest(store: TableStore, table: str) -> DataFrame:
     return store.read(table, store.slices(table)[-1:])
 
 
+def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The newest published version of every dimension in a warehouse folder, keyed ``dim_<table>``."""
+    store = TableStore(spark, root)
+    return {s.dim_table: latest(store, s.dim_table) for s in ALL_SPECS if store.slices(s.dim_table)}
+
+
 def table_sizes(store: TableStore) -> DataFrame:
     rows = []
     for spec in ALL_SPECS:
