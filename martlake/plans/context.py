@@ -54,9 +54,10 @@ class Warehouse:
         return self._memo(("history", spec.name), lambda: self._history(spec))
 
     def _history(self, spec: TableSpec) -> DataFrame:
-        loads = self.store.slices(spec.dim_table) if self.store is not None else []
-        if loads:
-            return self.store.read(spec.dim_table, loads[-1:])
+        if self.store is not None and self.store.slices(spec.dim_table):
+            from martlake.plans.dimensions import read_dimension
+
+            return read_dimension(self.store, spec.dim_table)
         return rebuild_history(self.staged(spec), spec)
 
     def current(self, spec: TableSpec) -> DataFrame:

@@ -34,9 +34,11 @@ def load_dimension(
     """Apply one extract to the stored dimension and publish the result.
 
     The first load becomes the initial version set; later loads are merged
-    into the newest published snapshot. Each load is written as its own
-    snapshot, so a table the load reads is never overwritten, and a load
-    dated at or before the newest one already applied is refused.
+    into the newest active set. A load writes only what it can change: the
+    new active set and the versions it closed, as its own slice, so expired
+    history is never rewritten, a table the load reads is never overwritten,
+    and a load dated at or before the newest one already applied is refused.
+    Returns the whole dimension after the load.
     """
     table = table or spec.dim_table
     as_of = load_time(lit_date(load_date))
@@ -45,10 +47,35 @@ def load_dimension(
     if done and key <= done[-1]:
         raise LoadOrderError(f"{table}: load {key} is not later than {done[-1]}")
     if not done:
-        dim = initial_load(batch, spec, as_of)
+        changed = initial_load(batch, spec, as_of)
     else:
-        dim = merge_load(store.read(table, [done[-1]]), batch, spec, as_of, reopen, null_safe)
-    return store.write(table, dim, key)
+        active = store.read(table, [done[-1]]).filter(F.col("is_active") == 1)
+        changed = merge_load(active, batch, spec, as_of, reopen, null_safe)
+    store.write(table, changed, key, partition_by=["is_active"])
+    return read_dimension(store, table)
+
+
+def read_dimension(store: TableStore, table: str, up_to: str | None = None) -> DataFrame | None:
+    """A stored dimension as it stood after load ``up_to`` (default: the newest load).
+
+    Each load publishes its active set and the versions it closed, split by
+    ``is_active``. Expired versions never change, so the dimension is the
+    closed part of every load so far plus the newest load's active set;
+    partition pruning keeps earlier active sets unread.
+    """
+    keys = [k for k in store.slices(table) if up_to is None or k <= up_to]
+    if not keys:
+        return None
+    out = store.read(table, [keys[-1]])
+    for k in keys[:-1]:
+        out = out.unionByName(store.read(table, [k]).filter(F.col("is_active") == 0))
+    return out
+
+
+def active_dimension(store: TableStore, table: str) -> DataFrame | None:
+    """The newest active set of a stored dimension, without reading any history."""
+    keys = store.slices(table)
+    return store.read(table, keys[-1:]).filter(F.col("is_active") == 1) if keys else None
 
 
 def replay_dimension(

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import load_time
-from martlake.operators.scd2 import active_versions
 from martlake.plans.context import Warehouse, lit_date
-from martlake.plans.dimensions import load_dimension
+from martlake.plans.dimensions import active_dimension, load_dimension, read_dimension
 from martlake.plans.facts import (
     daily_sales_by_date_from,
     fact_customer_sales_from,
@@ -112,7 +111,7 @@ def refresh(
                 step(f"load {spec.dim_table} {key}")
         store.write(LOADS, spark.createDataFrame([(d,)], "extract_date date"), key)
 
-    dims = {s.name: active_versions(latest(store, s.dim_table)) for s in ALL_SPECS}
+    dims = {s.name: active_dimension(store, s.dim_table) for s in ALL_SPECS}
     lines = sales_lines_from(dims["order_items"], dims["orders"], dims["customers"], dims["products"], dims["stores"])
     builders = {
         "fact_sales": fact_sales_from,
@@ -126,14 +125,10 @@ def refresh(
     return table_sizes(store)
 
 
-def latest(store: TableStore, table: str) -> DataFrame:
-    return store.read(table, store.slices(table)[-1:])
-
-
 def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The newest published version of every dimension in a warehouse folder, keyed ``dim_<table>``."""
+    """Every dimension of a warehouse folder after its newest load, keyed ``dim_<table>``."""
     store = TableStore(spark, root)
-    return {s.dim_table: latest(store, s.dim_table) for s in ALL_SPECS if store.slices(s.dim_table)}
+    return {s.dim_table: read_dimension(store, s.dim_table) for s in ALL_SPECS if store.slices(s.dim_table)}
 
 
 def table_sizes(store: TableStore) -> DataFrame:
@@ -141,7 +136,7 @@ def table_sizes(store: TableStore) -> DataFrame:
     for spec in ALL_SPECS:
         rows.append((spec.staged_table, store.read(spec.staged_table).count()))
     for spec in ALL_SPECS:
-        rows.append((spec.dim_table, latest(store, spec.dim_table).count()))
+        rows.append((spec.dim_table, read_dimension(store, spec.dim_table).count()))
     for name in FACT_TABLES:
         rows.append((name, store.read(name).count()))
     return store.spark.createDataFrame(rows, "table_name string, row_count bigint")

@@ -53,15 +53,20 @@ class TableStore:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
 
     # -- writing -----------------------------------------------------------
-    def write(self, table: str, df: DataFrame, slice_key: str = ALL) -> DataFrame:
+    def write(self, table: str, df: DataFrame, slice_key: str = ALL, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new content of one slice and publish it.
 
+        ``partition_by`` splits the slice into sub-folders by those columns
+        (they come back as the last columns), so readers can prune them.
         Returns the slice read back from storage, which cuts the lineage of
         iterative jobs such as the dimension replay.
         """
         attempt = f"a-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table}/{slice_key}/{attempt}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         marker = self._Path(f"{self._marker_dir(table, slice_key)}/{attempt}")
         self._fs.create(marker, False).close()
         return self.spark.read.parquet(path)

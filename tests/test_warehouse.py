@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from compare import same_rows, spark_rows
 from martlake.plans import warehouse
+from martlake.plans.dimensions import read_dimension
 from martlake.plans.facts import daily_sales_by_date
 from martlake.session import new_run_root
 from martlake.sources.store import TableStore
@@ -49,10 +50,10 @@ def test_rerunning_a_finished_refresh_changes_nothing(spark, data_dir, uninterru
     root = new_run_root(spark, "test")
     warehouse.refresh(spark, source, root)
     store = TableStore(spark, root)
-    before = {s.dim_table: spark_rows(warehouse.latest(store, s.dim_table)) for s in ALL_SPECS}
+    before = {s.dim_table: spark_rows(read_dimension(store, s.dim_table)) for s in ALL_SPECS}
     assert sizes(warehouse.refresh(spark, source, root)) == uninterrupted
     for s in ALL_SPECS:
-        assert same_rows(spark_rows(warehouse.latest(store, s.dim_table)), before[s.dim_table]) is None
+        assert same_rows(spark_rows(read_dimension(store, s.dim_table)), before[s.dim_table]) is None
 
 
 def test_failed_gate_loads_no_dimension_from_that_extract(spark, data_dir):
