@@ -320,3 +320,36 @@ def upsert_products(catalogue: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.least("o.first_extract_date", "n.first_extract_date").alias("first_extract_date"),
         F.greatest("o.last_extract_date", "n.last_extract_date").alias("last_extract_date"),
     )
+
+
+def _load_changes(spark: SparkSession, source_dir: str, closed: bool) -> DataFrame:
+    wh = Warehouse(spark, source_dir)
+    parts = []
+    for spec in ALL_SPECS:
+        hist = wh.history(spec)
+        if closed:
+            rows = hist.filter(F.col("effective_to").isNotNull()).select(
+                F.lit(spec.name).alias("table_name"), date_of_utc("effective_to").alias("extract_date"),
+                F.col(spec.surrogate_key).alias("surrogate_key"), "effective_from", "effective_to",
+            )
+        else:
+            first = F.min("effective_from").over(Window.partitionBy(*spec.merge_key))
+            rows = hist.withColumn("_first", first).filter(F.col("effective_from") == F.col("_first")).select(
+                F.lit(spec.name).alias("table_name"), F.col("extract_date"),
+                F.col(spec.surrogate_key).alias("surrogate_key"), "effective_from",
+            )
+        parts.append(rows)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def merge_changed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions each load closed because a tracked value changed (the merge's matched arm)."""
+    return _load_changes(spark, source_dir, closed=True)
+
+
+def merge_new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions each load opened for keys with no earlier version (the merge's unmatched arm)."""
+    return _load_changes(spark, source_dir, closed=False)

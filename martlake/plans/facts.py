@@ -230,3 +230,43 @@ def fact_sales_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sum(F.col("quantity").cast("bigint") * weight).cast("bigint").alias("total_quantity_sold"),
         F.sum(F.when(F.col("order_id").isNotNull(), weight)).cast("bigint").alias("num_orders"),
     ).withColumn("num_orders", F.coalesce("num_orders", F.lit(0)).cast("bigint"))
+
+
+def fact_daily_sales_summary_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The original per-timestamp summary, which joins every dimension version and then joins
+    the orders a second time for the order time.
+
+    Each line version meets every version of its order twice, so an order
+    with n versions counts n times n; that is what the original reported.
+    Lookups of customers, products and stores contribute their version
+    counts as multiplicities instead of repeated rows.
+    """
+    wh = Warehouse(spark, source_dir)
+    lines = wh.history(ORDER_ITEMS).select("order_id", "product_id", "quantity", "unit_price")
+    orders = wh.history(ORDERS).select("order_id", "customer_id", "store_id")
+    times = wh.history(ORDERS).select("order_id", F.col("order_datetime").alias("order_date"))
+    cust = wh.history(CUSTOMERS).groupBy("customer_id").agg(F.count("*").alias("_nc"))
+    prod = wh.history(PRODUCTS).groupBy("product_id").agg(F.count("*").alias("_np"))
+    stor = wh.history(STORES).groupBy("store_id").agg(F.count("*").alias("_ns"))
+    o = (
+        orders.join(cust, "customer_id", "left").join(stor, "store_id", "left")
+        .select("order_id", "store_id",
+                (F.coalesce("_nc", F.lit(1)) * F.coalesce("_ns", F.lit(1))).cast("bigint").alias("_mo"))
+    )
+    j = lines.join(o, "order_id").join(prod, "product_id", "left").join(times, "order_id", "left")
+    weight = (F.col("_mo") * F.coalesce("_np", F.lit(1))).cast("decimal(20,0)")
+    return j.groupBy("order_date", "store_id", "product_id").agg(
+        F.sum(F.col("quantity").cast("decimal(20,0)") * weight).cast("bigint").alias("total_qty"),
+        F.sum(F.col("quantity").cast("decimal(10,0)") * weight * F.col("unit_price")).cast(MONEY_SUM)
+        .alias("total_revenue"),
+        F.sum(weight).cast("bigint").alias("total_orders"),
+    )
+
+
+def sales_preview(spark: SparkSession, source_dir: str, rows: int = 10) -> DataFrame:
+    """The ``rows`` store-product pairs with the highest sales amount, for a quick look at the fact."""
+    wh = Warehouse(spark, source_dir)
+    return fact_sales_from(sales_lines_of(wh, lookups=False)).orderBy(
+        F.col("total_sales_amount").desc_nulls_last(), F.col("store_id").asc_nulls_last(),
+        F.col("product_id").asc_nulls_last(),
+    ).limit(rows)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.plans.context import lit_date, stamp_ingested_at
 from martlake.session import configure, new_run_root
-from martlake.sources.files import read_raw
+from martlake.sources.files import EXTENSIONS, read_raw
 from martlake.sources.store import TableStore
 from martlake.specs import CUSTOMERS, INGEST_ORDER, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TableSpec
 
@@ -99,3 +99,23 @@ ingest_products = _ingest_job(PRODUCTS)
 ingest_stores = _ingest_job(STORES)
 ingest_orders = _ingest_job(ORDERS)
 ingest_order_items = _ingest_job(ORDER_ITEMS)
+
+
+def _text_landing_job(spec: TableSpec, fmt: str):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        """Land the raw extracts in the source system's text format, then stage them from it."""
+        configure(spark)
+        root = new_run_root(spark, "landing")
+        raw = read_raw(spark, source_dir, spec)
+        writer = raw.write.mode("errorifexists")
+        path = f"{root}/{spec.raw_table}.{EXTENSIONS[fmt]}"
+        (writer.option("header", True).csv(path) if fmt == "csv" else writer.json(path))
+        return staged_table(spark, root, spec, fmt=fmt)
+
+    job.__name__ = f"ingest_{spec.name}_{fmt}"
+    return job
+
+
+# Customers arrive as JSON Lines and order lines as CSV with a header in the source systems.
+ingest_customers_json = _text_landing_job(CUSTOMERS, "json")
+ingest_order_items_csv = _text_landing_job(ORDER_ITEMS, "csv")

@@ -321,3 +321,26 @@ def dq_late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max(F.when(F.col("late"), F.col("days"))).cast("int").alias("max_days_late"),
     )
 
+
+
+def dq_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose key column is NULL, per extract and table."""
+    wh = Warehouse(spark, source_dir)
+    return union_all([
+        key_profile(wh.staged(s), s).select(
+            "extract_date", F.lit(s.name).alias("table_name"), F.lit(s.null_key).alias("column_name"),
+            F.col("null_key").alias("null_rows"),
+        )
+        for s in ALL_SPECS
+    ])
+
+
+def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key groups delivered more than once, per extract and table (groups, not surplus rows)."""
+    wh = Warehouse(spark, source_dir)
+    return union_all([
+        key_profile(wh.staged(s), s).select(
+            "extract_date", F.lit(s.name).alias("table_name"), F.col("duplicate_key").alias("duplicate_groups"),
+        )
+        for s in ALL_SPECS
+    ])

@@ -668,6 +668,57 @@ WAREHOUSE_REFRESH_SQL = WITH_LINES + "\n" + "\nUNION ALL ".join(
     ]
 )
 
+
+def _null_key_part(spec: TableSpec) -> str:
+    return (f"SELECT extract_date, '{spec.name}' AS table_name, '{spec.null_key}' AS column_name, "
+            f"count(*) FILTER (WHERE {spec.null_key} IS NULL) AS null_rows FROM {spec.raw_table} GROUP BY extract_date")
+
+
+DQ_NULL_KEYS_SQL = "\nUNION ALL ".join(_null_key_part(s) for s in ALL_SPECS)
+
+
+def _dup_key_part(spec: TableSpec) -> str:
+    keys = ", ".join(spec.duplicate_key)
+    return (f"SELECT extract_date, '{spec.name}' AS table_name, count(*) FILTER (WHERE n > 1) AS duplicate_groups "
+            f"FROM (SELECT extract_date, {keys}, count(*) AS n FROM {spec.raw_table} GROUP BY ALL) GROUP BY extract_date")
+
+
+DQ_DUPLICATE_KEYS_SQL = "\nUNION ALL ".join(_dup_key_part(s) for s in ALL_SPECS)
+
+MERGE_CHANGED_ROWS_SQL = ALL_HISTORY + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, CAST(effective_to AS DATE) AS extract_date, {s.surrogate_key} AS surrogate_key, "
+    f"effective_from, effective_to FROM {s.name}_hist WHERE effective_to IS NOT NULL"
+    for s in ALL_SPECS
+)
+
+MERGE_NEW_ROWS_SQL = ALL_HISTORY + "\n" + "\nUNION ALL ".join(
+    f"SELECT '{s.name}' AS table_name, extract_date, {s.surrogate_key} AS surrogate_key, effective_from "
+    f"FROM {s.name}_f WHERE _pd IS NULL".replace(f"{s.surrogate_key} AS surrogate_key, effective_from FROM {s.name}_f",
+        f"md5(concat_ws('|', " + ", ".join(f"coalesce('v' || CAST({k} AS VARCHAR), 'n')" for k in s.merge_key)
+        + ", CAST(epoch_us(CAST(extract_date AS TIMESTAMP)) AS VARCHAR))) AS surrogate_key, "
+        f"CAST(extract_date AS TIMESTAMP) AS effective_from FROM {s.name}_f")
+    for s in ALL_SPECS
+)
+
+FACT_DAILY_SALES_SUMMARY_ALL_VERSIONS_SQL = ALL_HISTORY + """
+SELECT o2.order_datetime AS order_date, o.store_id, li.product_id,
+       CAST(sum(li.quantity) AS BIGINT) AS total_qty,
+       CAST(sum(CAST(li.quantity * li.unit_price AS DECIMAL(38,2))) AS DECIMAL(38,2)) AS total_revenue,
+       count(li.order_id) AS total_orders
+FROM order_items_hist li
+JOIN orders_hist o ON li.order_id = o.order_id
+LEFT JOIN customers_hist c ON o.customer_id = c.customer_id
+LEFT JOIN products_hist p ON li.product_id = p.product_id
+LEFT JOIN stores_hist s ON o.store_id = s.store_id
+LEFT JOIN orders_hist o2 ON li.order_id = o2.order_id
+GROUP BY o2.order_datetime, o.store_id, li.product_id"""
+
+SALES_PREVIEW_SQL = WITH_LINES + """
+SELECT store_id, product_id, CAST(sum(line_amount) AS DECIMAL(38,2)) AS total_sales_amount,
+       CAST(sum(quantity) AS BIGINT) AS total_quantity_sold, count(order_id) AS num_orders
+FROM sales_lines GROUP BY store_id, product_id
+ORDER BY total_sales_amount DESC NULLS LAST, store_id ASC NULLS LAST, product_id ASC NULLS LAST LIMIT 10"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "dim_customers": DIM_CUSTOMERS_SQL,
@@ -737,4 +788,12 @@ REFERENCE_SQL = {
     "dq_schema_report": DQ_SCHEMA_REPORT_SQL,
     "warehouse_refresh": WAREHOUSE_REFRESH_SQL,
     "warehouse_resume": WAREHOUSE_REFRESH_SQL,
+    "dq_null_keys": DQ_NULL_KEYS_SQL,
+    "dq_duplicate_keys": DQ_DUPLICATE_KEYS_SQL,
+    "merge_changed_rows": MERGE_CHANGED_ROWS_SQL,
+    "merge_new_rows": MERGE_NEW_ROWS_SQL,
+    "fact_daily_sales_summary_all_versions": FACT_DAILY_SALES_SUMMARY_ALL_VERSIONS_SQL,
+    "sales_preview": SALES_PREVIEW_SQL,
+    "ingest_customers_json": INGEST_CUSTOMERS_SQL,
+    "ingest_order_items_csv": INGEST_ORDER_ITEMS_SQL,
 }
