@@ -36,6 +36,7 @@ class Warehouse:
         self.fmt = fmt
         self.store = store
         self._cache: dict[tuple, DataFrame] = {}
+        self._dates: dict[tuple, list] = {}
 
     def _memo(self, key: tuple, build) -> DataFrame:
         if key not in self._cache:
@@ -67,10 +68,13 @@ class Warehouse:
     def extract_dates(self, spec: TableSpec | None = None) -> list:
         """Distinct extract dates, oldest first (one per monthly load, so a short list)."""
         specs = [spec] if spec else list(ALL_SPECS)
-        dates: set = set()
-        for s in specs:
-            dates |= {r[0] for r in self.raw(s).select("extract_date").distinct().collect()}
-        return sorted(dates)
+        key = ("dates", *[s.name for s in specs])
+        if key not in self._dates:
+            dates = self.raw(specs[0]).select("extract_date")
+            for s in specs[1:]:
+                dates = dates.unionByName(self.raw(s).select("extract_date"))
+            self._dates[key] = sorted(r[0] for r in dates.distinct().collect())
+        return self._dates[key]
 
     @cached_property
     def dims(self) -> dict[str, DataFrame]:

@@ -94,8 +94,9 @@ def replay_dimension(
         result = load_dimension(
             store, spec, staged.filter(F.col("extract_date") == lit_date(d)), d, reopen, null_safe, table
         )
-        log.info("%s after load %s: sample of active rows\n%s", table or spec.dim_table, d,
-                 result.filter("is_active = 1").limit(5).collect())
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s after load %s: sample of active rows\n%s", table or spec.dim_table, d,
+                     result.filter("is_active = 1").limit(5).collect())
     return result
 
 
@@ -146,7 +147,7 @@ def dq_dimension_audit(spark: SparkSession, source_dir: str, sample_rows: int =
     A sample of the active rows after each load is logged.
     """
     wh = Warehouse(spark, source_dir)
-    parts = []
+    parts, samples = [], []
     for spec in ALL_SPECS:
         hist = wh.history(spec)
         loads = wh.raw(spec).select("extract_date").distinct()
@@ -175,10 +176,18 @@ def dq_dimension_audit(spark: SparkSession, source_dir: str, sample_rows: int =
         if sample_rows:
             for d in wh.extract_dates(spec):
                 t = load_time(lit_date(d))
-                sample = hist.filter(
+                samples.append(hist.filter(
                     (F.col("effective_from") <= t) & (F.col("effective_to").isNull() | (F.col("effective_to") > t))
-                ).limit(sample_rows)
-                log.info("%s after load %s: %s", spec.dim_table, d, sample.collect())
+                ).limit(sample_rows).select(
+                    F.lit(spec.dim_table).alias("table_name"), F.lit(d).cast("date").alias("load"),
+                    F.to_json(F.struct(*hist.columns)).alias("row"),
+                ))
+    if samples:
+        shown = samples[0]
+        for extra in samples[1:]:
+            shown = shown.unionByName(extra)
+        for r in shown.collect():
+            log.info("%s after load %s, active: %s", r.table_name, r.load, r.row)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -27,11 +27,11 @@ class IngestError(RuntimeError):
 
 def extract_dates(spark: SparkSession, source_dir: str, specs=INGEST_ORDER, fmt: str = "parquet") -> list:
     """Every extract date delivered for any of ``specs``, oldest first."""
-    dates: set = set()
+    dates = None
     for spec in specs:
-        raw = read_raw(spark, source_dir, spec, fmt)
-        dates |= {r[0] for r in raw.select("extract_date").distinct().collect()}
-    return sorted(dates)
+        d = read_raw(spark, source_dir, spec, fmt).select("extract_date")
+        dates = d if dates is None else dates.unionByName(d)
+    return sorted(r[0] for r in dates.distinct().collect())
 
 
 def ingest(spark: SparkSession, spec: TableSpec, source_dir: str, store: TableStore, extract_date,

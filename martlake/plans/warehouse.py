@@ -12,6 +12,7 @@ uninterrupted one, and no extract is merged twice.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,10 +106,11 @@ def refresh(
                 raise GateFailed(message)
             log.error("%s; later extracts are not loaded", message)
             break
-        for spec in ALL_SPECS:
-            if not store.has(spec.dim_table, key):
-                load_dimension(store, spec, staged[spec.name], d)
-                step(f"load {spec.dim_table} {key}")
+        loads = {
+            f"load {spec.dim_table} {key}": (lambda spec=spec: load_dimension(store, spec, staged[spec.name], d))
+            for spec in ALL_SPECS if not store.has(spec.dim_table, key)
+        }
+        side_by_side(loads, step)
         store.write(LOADS, spark.createDataFrame([(d,)], "extract_date date"), key)
 
     dims = {s.name: active_dimension(store, s.dim_table) for s in ALL_SPECS}
@@ -119,12 +121,27 @@ def refresh(
         "fact_daily_sales_summary": fact_daily_sales_summary_from,
         "daily_sales_by_date": daily_sales_by_date_from,
     }
-    for name in FACT_TABLES:
-        store.write(name, builders[name](lines))
-        step(f"build {name}")
+    side_by_side(
+        {f"build {name}": (lambda name=name: store.write(name, builders[name](lines))) for name in FACT_TABLES}, step
+    )
     return table_sizes(store)
 
 
+def side_by_side(tasks: dict, step) -> None:
+    """Run independent jobs concurrently (Spark schedules jobs from several threads at
+    once), then count each finished one as a step. The first error is raised after
+    every job has ended, so no write is left running."""
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        wait(list(futures.values()))
+    for name, future in futures.items():
+        future.result()
+    for name in futures:
+        step(name)
+
+
 def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every dimension of a warehouse folder after its newest load, keyed ``dim_<table>``."""
     store = TableStore(spark, root)
@@ -132,14 +149,15 @@ def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def table_sizes(store: TableStore) -> DataFrame:
-    rows = []
-    for spec in ALL_SPECS:
-        rows.append((spec.staged_table, store.read(spec.staged_table).count()))
-    for spec in ALL_SPECS:
-        rows.append((spec.dim_table, read_dimension(store, spec.dim_table).count()))
-    for name in FACT_TABLES:
-        rows.append((name, store.read(name).count()))
-    return store.spark.createDataFrame(rows, "table_name string, row_count bigint")
+    """Row count of every table the refresh writes, counted in one job."""
+    tables = [(s.staged_table, store.read(s.staged_table)) for s in ALL_SPECS]
+    tables += [(s.dim_table, read_dimension(store, s.dim_table)) for s in ALL_SPECS]
+    tables += [(name, store.read(name)) for name in FACT_TABLES]
+    counts = None
+    for name, df in tables:
+        c = df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        counts = c if counts is None else counts.unionByName(c)
+    return store.spark.createDataFrame(counts.collect(), "table_name string, row_count bigint")
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,18 +181,21 @@ def incremental_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     A load touches an order when it opens or closes a version of the order
     or of one of its lines; the touched days are the order days of those
     orders before and after the load (a late or corrected order updates its
-    own older day). Other days are carried over as stored.
+    own older day). The stored table is partitioned by ``sale_date``; a load
+    replaces only the partitions of its touched days (dynamic partition
+    overwrite) and removes the partitions of touched days left without
+    lines. Other days are not rewritten.
     """
     wh = Warehouse(spark, source_dir)
-    store = TableStore(spark, new_run_root(spark))
+    path = f"{new_run_root(spark, 'daily')}/daily_sales_by_date"
     items, orders = wh.history(ORDER_ITEMS), wh.history(ORDERS)
     loads = sorted(set(wh.extract_dates(ORDER_ITEMS)) | set(wh.extract_dates(ORDERS)))
-    table, prev_t = None, None
+    prev_t = None
     for d in loads:
         t = load_time(lit_date(d))
-        lines = sales_lines_from(valid_at(items, t), valid_at(orders, t))
-        if table is None:
-            fresh = daily_sales_by_date_from(lines)
+        daily = daily_sales_by_date_from(sales_lines_from(valid_at(items, t), valid_at(orders, t)))
+        if prev_t is None:
+            write_days(daily, path, replace=False)
         else:
             touched = (
                 changed_at(orders, t).select("order_id").unionByName(changed_at(items, t).select("order_id")).distinct()
@@ -182,14 +203,42 @@ def incremental_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
             around = valid_at(orders, t).unionByName(valid_at(orders, prev_t))
             days = around.join(touched, "order_id", "left_semi").select(
                 F.to_date("order_datetime").alias("sale_date")
-            ).distinct()
+            ).distinct().checkpoint(eager=True)
             same_day = F.col("d.sale_date").eqNullSafe(F.col("x.sale_date"))
-            kept = table.alias("d").join(days.alias("x"), same_day, "left_anti")
-            redo = daily_sales_by_date_from(lines).alias("d").join(days.alias("x"), same_day, "left_semi")
-            fresh = kept.unionByName(redo)
-        table = store.write("daily_sales_by_date", fresh, str(d))
+            redo = daily.alias("d").join(days.alias("x"), same_day, "left_semi").checkpoint(eager=True)
+            emptied = days.alias("x").join(redo.alias("d"), same_day, "left_anti").collect()
+            write_days(redo, path, replace=True)
+            drop_days(spark, path, [r.sale_date for r in emptied])
         prev_t = t
-    return table
+    return read_days(spark, path)
+
+
+DAY_PARTITION_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
+def write_days(daily: DataFrame, path: str, replace: bool) -> None:
+    """Write daily rows partitioned by sale_date; with ``replace``, only the days present are overwritten."""
+    writer = daily.repartition("sale_date").write.partitionBy("sale_date")
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(path)
+
+
+def drop_days(spark: SparkSession, path: str, days: list) -> None:
+    """Remove the partitions of days that lost all their lines (partitions this job wrote)."""
+    jvm = spark.sparkContext._jvm
+    for day in days:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{path}/sale_date={day if day is not None else DAY_PARTITION_NULL}")
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(folder):
+            fs.delete(folder, True)
+
+
+def read_days(spark: SparkSession, path: str) -> DataFrame:
+    cols = ["sale_date", "store_id", "product_id", "total_qty", "total_revenue", "total_orders", "distinct_orders"]
+    return spark.read.parquet(path).select(*cols)
 
 
 def changed_at(hist: DataFrame, t) -> DataFrame:
