@@ -348,7 +348,7 @@ def status_revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def store_nearest_neighbour(spark: SparkSession, source_dir: str) -> DataFrame:
     """The closest other located store of each located store (haversine, ties by smaller id)."""
-    stores = Warehouse(spark, source_dir).current(STORES)
+    stores = Warehouse(spark, source_dir).current_values(STORES)
     located = stores.filter(
         F.col("latitude").between(-90.0, 90.0) & F.col("longitude").between(-180.0, 180.0)
     ).select("store_id", "latitude", "longitude")
@@ -525,7 +525,7 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str, accuracy:
 
 def approx_distinct_customers_per_store(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
     """Orders and an estimate of distinct customers per store over current orders (HyperLogLog++)."""
-    orders = Warehouse(spark, source_dir).current(ORDERS)
+    orders = Warehouse(spark, source_dir).current_values(ORDERS)
     return orders.groupBy("store_id").agg(
         F.count("*").alias("exact_orders"),
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("approx_customers"),

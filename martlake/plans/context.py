@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import load_time
+from martlake.operators.dedup import first_per_key
 from martlake.operators.scd2 import active_versions, rebuild_history
 from martlake.session import configure
 from martlake.sources.files import read_raw
@@ -65,6 +66,24 @@ class Warehouse:
         """Active versions after all loads."""
         return self._memo(("current", spec.name), lambda: active_versions(self.history(spec)))
 
+    def current_values(self, spec: TableSpec) -> DataFrame:
+        """Merge key and tracked columns of every active version.
+
+        An active version always carries the tracked values of its key's
+        latest delivery, so these columns need no history: one aggregation
+        per key picks the latest extract's row (smallest by the tracked
+        columns within it, as a load does) and combines map-side before the
+        shuffle. Untracked columns and validity still come from ``current``.
+        """
+        return self._memo(("values", spec.name), lambda: self._current_values(spec))
+
+    def _current_values(self, spec: TableSpec) -> DataFrame:
+        cols = [*spec.merge_key, *spec.tracked]
+        if self.store is not None and self.store.slices(spec.dim_table):
+            return self.current(spec).select(*cols)
+        latest_first = self.staged(spec).select(*cols, (-F.unix_date("extract_date")).alias("_age"))
+        return first_per_key(latest_first, list(spec.merge_key), ["_age", *spec.tracked]).select(*cols)
+
     def extract_dates(self, spec: TableSpec | None = None) -> list:
         """Distinct extract dates, oldest first (one per monthly load, so a short list)."""
         specs = [spec] if spec else list(ALL_SPECS)

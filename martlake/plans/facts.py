@@ -70,10 +70,11 @@ def sales_lines_from(
 
 
 def sales_lines_of(wh: Warehouse, lookups: bool = True) -> DataFrame:
-    d = wh.dims
+    """Sales lines from the current versions; every column used is a key or a tracked value."""
+    v = {s.name: wh.current_values(s) for s in (CUSTOMERS, PRODUCTS, STORES, ORDERS, ORDER_ITEMS)}
     if not lookups:
-        return sales_lines_from(d["order_items"], d["orders"])
-    return sales_lines_from(d["order_items"], d["orders"], d["customers"], d["products"], d["stores"])
+        return sales_lines_from(v["order_items"], v["orders"])
+    return sales_lines_from(v["order_items"], v["orders"], v["customers"], v["products"], v["stores"])
 
 
 def sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -286,7 +286,7 @@ def orphans(rows: DataFrame, ref: str, target: DataFrame, target_key: str, check
 def dq_referential_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current rows whose references point at no current dimension row."""
     wh = Warehouse(spark, source_dir)
-    d = wh.dims
+    d = {s.name: wh.current_values(s) for s in ALL_SPECS}
     return union_all([
         orphans(d["order_items"], "order_id", d["orders"], "order_id", "line_order"),
         orphans(d["order_items"], "product_id", d["products"], "product_id", "line_product"),
