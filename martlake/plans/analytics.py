@@ -422,6 +422,7 @@ def lines_at_list_price_of(wh: Warehouse) -> DataFrame:
     t = F.unix_micros(ntz_as_utc("order_datetime"))
     cond = (
         (lines.product_id == versions.product_id)
+        & t.isNotNull()
         & (versions._lo.isNull() | (versions._lo <= t))
         & (versions._hi.isNull() | (t < versions._hi))
     )

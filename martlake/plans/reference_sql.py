@@ -463,7 +463,7 @@ v AS (SELECT product_id, unit_price AS list_price_at_order,
       FROM products_hist WHERE product_id IS NOT NULL),
 priced AS (SELECT l.*, v.list_price_at_order,
                   CAST((v.list_price_at_order - l.unit_price) * l.quantity AS DECIMAL(38,2)) AS discount_amount
-           FROM sales_lines l LEFT JOIN v ON l.product_id = v.product_id
+           FROM sales_lines l LEFT JOIN v ON l.product_id = v.product_id AND l.order_datetime IS NOT NULL
              AND (v.lo IS NULL OR v.lo <= l.order_datetime) AND (v.hi IS NULL OR l.order_datetime < v.hi))
 """
 
