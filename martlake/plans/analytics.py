@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from martlake.functions.columns import (
     ORDER_STATUSES,
     date_of_utc,
-    haversine_km,
     month_start,
     normalised_category,
     normalised_status,

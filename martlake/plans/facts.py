@@ -24,17 +24,6 @@ def line_amount(quantity="quantity", unit_price="unit_price") -> F.Column:
     return (F.col(quantity).cast("decimal(10,0)") * F.col(unit_price)).cast(MONEY_SUM)
 
 
-def join_lines_to_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Inner join of current lines to current order versions on order_id.
-
-    NULL ids never match; a line whose order has two active versions (the
-    order was re-sent with another customer or store) appears once per version.
-    """
-    o = orders.select("order_id", "customer_id", "store_id", "order_datetime", "order_status")
-    li = lines.select("order_id", "line_item_id", "product_id", "quantity", "unit_price")
-    return li.join(o, "order_id", "inner")
-
-
 def sales_lines_from(
     lines: DataFrame,
     orders: DataFrame,

@@ -18,9 +18,6 @@ from martlake.session import new_run_root
 from martlake.sources.store import TableStore
 from martlake.specs import ALL_SPECS, ORDER_ITEMS, ORDERS, TableSpec
 
-CHECK_COLUMNS = "extract_date date, table_name string, check_name string, violations bigint, passed boolean"
-
-
 def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
