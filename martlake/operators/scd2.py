@@ -26,8 +26,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martlake.functions.columns import any_of, changed, load_time, same_key, surrogate_key
+from martlake.functions.columns import any_of, changed, load_time, surrogate_key
 from martlake.operators.dedup import first_per_key
 from martlake.specs import TableSpec
 
@@ -79,14 +80,19 @@ def merge_load(
     merge, which closes a changed version without opening its successor and
     compares with SQL ``<>``.
     """
-    incoming = dedup_load(batch, spec)
-    cols = dimension_columns(incoming.columns, spec)
-    active = dim.filter(F.col("is_active") == 1).select(*cols, F.lit(True).alias("_old"))
+    key_cols, with_keys = null_safe_key(batch, spec.merge_key)
+    incoming = first_per_key(with_keys, key_cols, list(spec.tracked)).select(*batch.columns, *key_cols)
+    cols = dimension_columns(batch.columns, spec)
+    _, active = null_safe_key(dim.filter(F.col("is_active") == 1), spec.merge_key)
+    active = active.select(*cols, *key_cols, F.lit(True).alias("_old"))
     expired = dim.filter(F.col("is_active") != 1).select(*cols)
-    new = incoming.select(*incoming.columns, F.lit(True).alias("_new"))
+    new = incoming.withColumn("_new", F.lit(True))
 
+    # Joining on the same non-NULL key columns the load was deduplicated on
+    # lets the join reuse that aggregation's partitioning: the load's rows
+    # are shuffled once, the active versions once.
     a, b = active.alias("a"), new.alias("b")
-    joined = a.join(b, same_key(a, b, spec.merge_key), "full_outer")
+    joined = a.join(b, [F.col(f"a.{k}") == F.col(f"b.{k}") for k in key_cols], "full_outer")
 
     has_old = F.col("a._old").isNotNull()
     has_new = F.col("b._new").isNotNull()
@@ -95,7 +101,7 @@ def merge_load(
     old_row = F.when(
         has_old,
         F.struct(
-            *[F.col(f"a.{c}").alias(c) for c in incoming.columns],
+            *[F.col(f"a.{c}").alias(c) for c in batch.columns],
             F.col(f"a.{spec.surrogate_key}").alias(spec.surrogate_key),
             F.col("a.effective_from").alias("effective_from"),
             F.when(is_changed, as_of).otherwise(F.col("a.effective_to")).alias("effective_to"),
@@ -106,7 +112,7 @@ def merge_load(
     new_row = F.when(
         opens,
         F.struct(
-            *[F.col(f"b.{c}").alias(c) for c in incoming.columns],
+            *[F.col(f"b.{c}").alias(c) for c in batch.columns],
             surrogate_key([f"b.{k}" for k in spec.merge_key], as_of).alias(spec.surrogate_key),
             as_of.alias("effective_from"),
             F.lit(None).cast("timestamp").alias("effective_to"),
@@ -119,6 +125,24 @@ def merge_load(
     return expired.unionByName(versions)
 
 
+def null_safe_key(df: DataFrame, keys) -> tuple[list[str], DataFrame]:
+    """Add, per key column, a non-NULL value column and an is-NULL flag.
+
+    Equality on these pairs is NULL-safe equality on the key, and, unlike
+    ``<=>``, they can serve as grouping and join keys alike, so a join can
+    reuse the partitioning of an aggregation on them.
+    """
+    names, out = [], df
+    for i, k in enumerate(keys):
+        kind = df.schema[k].dataType
+        default = F.lit("") if isinstance(kind, T.StringType) else F.lit(0).cast(kind) \
+            if isinstance(kind, T.NumericType) else None
+        value = F.coalesce(F.col(k), default) if default is not None else F.coalesce(F.col(k).cast("string"), F.lit(""))
+        out = out.withColumn(f"_key{i}", value).withColumn(f"_null{i}", F.col(k).isNull())
+        names += [f"_key{i}", f"_null{i}"]
+    return names, out
+
+
 def deliveries(staged: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per merge key and extract, chosen as a load would choose it."""
     return first_per_key(staged, [*spec.merge_key, "extract_date"], list(spec.tracked))
