@@ -70,6 +70,11 @@ def sink_parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | N
     writer.parquet(path)
 
 
+def scan_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a dimension or fact table in any format the cluster has (Parquet here, Delta where installed)."""
+    return spark.read.format(fmt).load(path)
+
+
 def sink_table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table in any file format the cluster has (Parquet here, Delta where installed)."""
     df.write.format(fmt).mode("overwrite").save(path)
