@@ -76,9 +76,9 @@ def merge_load(
     open the incoming row as the new version; absent from the load ->
     nothing. Expired versions pass through untouched.
 
-    ``reopen=False, null_safe=False`` reproduces the original pipeline's
-    merge, which closes a changed version without opening its successor and
-    compares with SQL ``<>``.
+    ``reopen=False, null_safe=False`` gives the as-written merge, which
+    closes a changed version without opening its successor and compares
+    with SQL ``<>``.
     """
     key_cols, with_keys = null_safe_key(batch, spec.merge_key)
     incoming = first_per_key(with_keys, key_cols, list(spec.tracked)).select(*batch.columns, *key_cols)

@@ -117,8 +117,8 @@ dim_stores = _dimension_job(STORES)
 dim_orders = _dimension_job(ORDERS)
 dim_order_items = _dimension_job(ORDER_ITEMS)
 
-# The original pipeline's customer merge: closes a changed version without
-# opening its successor and compares tracked columns with SQL <>.
+# The as-written customer merge: closes a changed version without opening
+# its successor and compares tracked columns with SQL <>.
 dim_customers_as_written = _dimension_job(CUSTOMERS, reopen=False, null_safe=False, table="dim_customers_as_written")
 
 

@@ -192,11 +192,11 @@ def fact_with_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The original store-by-product fact, which joins every dimension version.
+    """The store-by-product fact computed over every dimension version, expired ones included.
 
-    Revenue is multiplied by the number of matching version combinations.
-    That fan-out is the point of this job: it shows what the original
-    pipeline reported. Versions are combined per key, never across keys.
+    Revenue is multiplied by the number of matching version combinations;
+    the job exists to reconcile with reports that were built this way.
+    Versions are combined per key, never across keys.
     """
     wh = Warehouse(spark, source_dir)
     lines = wh.history(ORDER_ITEMS).select("order_id", "product_id", "quantity", "unit_price")
@@ -223,13 +223,14 @@ def fact_sales_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_daily_sales_summary_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The original per-timestamp summary, which joins every dimension version and then joins
-    the orders a second time for the order time.
+    """The per-timestamp summary computed over every dimension version, with the orders
+    joined a second time for the order time.
 
     Each line version meets every version of its order twice, so an order
-    with n versions counts n times n; that is what the original reported.
-    Lookups of customers, products and stores contribute their version
-    counts as multiplicities instead of repeated rows.
+    with n versions counts n times n; the job exists to reconcile with
+    reports that were built this way. Lookups of customers, products and
+    stores contribute their version counts as multiplicities instead of
+    repeated rows.
     """
     wh = Warehouse(spark, source_dir)
     lines = wh.history(ORDER_ITEMS).select("order_id", "product_id", "quantity", "unit_price")
