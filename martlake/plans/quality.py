@@ -68,23 +68,66 @@ def reconcile(raw: DataFrame, staged: DataFrame, table_name: str, dates: DataFra
     )
 
 
-def quality_report(raws: dict[str, DataFrame], stageds: dict[str, DataFrame]) -> DataFrame:
-    """The fifteen staging checks per extract: null_key, duplicate_key, row_count_match."""
+def staging_counts(raws: dict[str, DataFrame], stageds: dict[str, DataFrame]) -> DataFrame:
+    """Per extract and table: raw rows, staged rows, NULL-key rows and duplicated key groups.
+
+    One grouping of the staged rows and one count of the raw rows per table;
+    the report and the gate are both read off this small table.
+    """
     dates = union_all([raws[s.name].select("extract_date") for s in ALL_SPECS]).distinct()
     parts = []
     for spec in ALL_SPECS:
+        raw = row_counts(raws[spec.name]).withColumnRenamed("rows", "raw_rows")
         prof = key_profile(stageds[spec.name], spec)
-        rec = reconcile(raws[spec.name], stageds[spec.name], spec.name, dates)
-        per_extract = rec.join(prof, "extract_date", "left").select(
-            "extract_date",
-            F.coalesce("null_key", F.lit(0)).alias("null_key"),
-            F.coalesce("duplicate_key", F.lit(0)).alias("duplicate_key"),
-            F.abs(F.col("raw_rows") - F.col("staged_rows")).alias("row_count_match"),
+        parts.append(
+            dates.join(raw, "extract_date", "left").join(prof, "extract_date", "left").select(
+                "extract_date",
+                F.lit(spec.name).alias("table_name"),
+                F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
+                F.coalesce("rows", F.lit(0)).cast("bigint").alias("staged_rows"),
+                F.coalesce("null_key", F.lit(0)).alias("null_key"),
+                F.coalesce("duplicate_key", F.lit(0)).alias("duplicate_key"),
+            )
         )
-        parts.append(_checks(per_extract, spec.name, ["null_key", "duplicate_key", "row_count_match"]))
     return union_all(parts)
 
 
+def report_from(counts: DataFrame) -> DataFrame:
+    """The fifteen staging checks per extract from ``staging_counts``."""
+    return counts.select(
+        "extract_date", "table_name",
+        F.inline(F.array(
+            F.struct(F.lit("null_key").alias("check_name"), F.col("null_key").alias("violations")),
+            F.struct(F.lit("duplicate_key").alias("check_name"), F.col("duplicate_key").alias("violations")),
+            F.struct(F.lit("row_count_match").alias("check_name"),
+                     F.abs(F.col("raw_rows") - F.col("staged_rows")).alias("violations")),
+        )),
+    ).withColumn("violations", F.col("violations").cast("bigint")).withColumn("passed", F.col("violations") == 0)
+
+
+def gate_from(counts: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Pass or fail per (extract_date, table_name) from ``staging_counts``.
+
+    A row-count mismatch always fails; NULL keys and duplicate groups fail
+    above the larger of 1 and ``tolerance`` times the table's staged rows, so
+    one stray row never fails a table. Format checks inform but do not gate.
+    """
+    allowed = F.greatest(F.lit(1.0), F.lit(tolerance) * F.col("staged_rows"))
+    failed = (
+        (F.col("raw_rows") != F.col("staged_rows")).cast("bigint")
+        + (F.col("null_key") > allowed).cast("bigint")
+        + (F.col("duplicate_key") > allowed).cast("bigint")
+    )
+    return counts.select("extract_date", "table_name", failed.alias("failed_checks")).withColumn(
+        "passed", F.col("failed_checks") == 0
+    )
+
+
+def quality_report(raws: dict[str, DataFrame], stageds: dict[str, DataFrame]) -> DataFrame:
+    """The fifteen staging checks per extract: null_key, duplicate_key, row_count_match."""
+    return report_from(staging_counts(raws, stageds))
+
+
 def _staged_run(spark: SparkSession, source_dir: str):
     """Stage every extract into a fresh folder; returns raw and staged tables by name."""
     wh = Warehouse(spark, source_dir)
@@ -108,32 +151,10 @@ def dq_reconcile_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all([reconcile(raws[s.name], stageds[s.name], s.name, dates) for s in ALL_SPECS])
 
 
-def gate(report: DataFrame, stageds: dict[str, DataFrame], tolerance: float = 0.05) -> DataFrame:
-    """Pass or fail per (extract_date, table_name) from the staging report.
-
-    A row-count mismatch always fails; NULL keys and duplicate groups fail
-    above the larger of 1 and ``tolerance`` times the table's staged rows, so
-    one stray row never fails a table. Format checks inform but do not gate.
-    """
-    sizes = union_all(
-        [row_counts(stageds[s.name]).withColumn("table_name", F.lit(s.name)) for s in ALL_SPECS]
-    )
-    allowed = F.greatest(F.lit(1.0), F.lit(tolerance) * F.coalesce(F.col("rows"), F.lit(0)))
-    fails = F.when(F.col("check_name") == "row_count_match", F.col("violations") > 0).otherwise(
-        F.col("violations") > allowed
-    )
-    return (
-        report.join(sizes, ["extract_date", "table_name"], "left")
-        .groupBy("extract_date", "table_name")
-        .agg(F.count_if(fails).cast("bigint").alias("failed_checks"))
-        .withColumn("passed", F.col("failed_checks") == 0)
-    )
-
-
 def dq_gate(spark: SparkSession, source_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Pass or fail verdict per staged table and extract; a failure blocks dimension loads."""
     raws, stageds = _staged_run(spark, source_dir)
-    return gate(quality_report(raws, stageds), stageds, tolerance)
+    return gate_from(staging_counts(raws, stageds), tolerance)
 
 
 # -- format checks ------------------------------------------------------------

@@ -2,9 +2,11 @@
 
 ``refresh`` goes extract by extract: stage the five tables, check them, gate,
 load the five dimensions at the extract's time, then rebuild the facts from
-the final dimensions. Every table is published atomically per slice (see
-``TableStore``), each finished step leaves a record, and a rerun over the
-same folder skips what is already recorded. So a run stopped after any
+the final dimensions. Independent jobs (the five stagings of an extract, its
+five dimension loads, the four facts) run concurrently. Every table is
+published atomically per slice (see ``TableStore``), each finished step
+leaves a record, and a rerun over the same folder skips what is already
+recorded. So a run stopped after any
 step, or in the middle of a write, finishes with exactly the tables of an
 uninterrupted one, and no extract is merged twice.
 """
@@ -28,7 +30,7 @@ from martlake.plans.facts import (
     sales_lines_from,
 )
 from martlake.plans.ingest import extract_dates, ingest
-from martlake.plans.quality import gate, quality_report
+from martlake.plans.quality import gate_from, report_from, staging_counts
 from martlake.session import configure, new_run_root
 from martlake.sources.files import read_raw, write_legacy_parquet
 from martlake.sources.store import TableStore
@@ -90,14 +92,15 @@ def refresh(
         key = str(d)
         if key in loaded:
             continue
-        for spec in INGEST_ORDER:
-            if not store.has(spec.staged_table, key):
-                ingest(spark, spec, source_dir, store, d)
-                step(f"stage {spec.name} {key}")
+        side_by_side({
+            f"stage {spec.name} {key}": (lambda spec=spec: ingest(spark, spec, source_dir, store, d))
+            for spec in INGEST_ORDER if not store.has(spec.staged_table, key)
+        }, step)
         staged = {s.name: store.read(s.staged_table, [key]) for s in ALL_SPECS}
         raw_d = {n: r.filter(F.col("extract_date") == lit_date(d)) for n, r in raws.items()}
-        report = store.write("dq_report", quality_report(raw_d, staged), key)
-        verdict = store.write("dq_gate", gate(report, staged, tolerance), key)
+        counts = staging_counts(raw_d, staged).checkpoint(eager=True)
+        store.write("dq_report", report_from(counts), key)
+        verdict = store.write("dq_gate", gate_from(counts, tolerance), key)
         step(f"check {key}")
         failed = [r["table_name"] for r in verdict.filter(~F.col("passed")).collect()]
         if failed:
