@@ -719,6 +719,58 @@ SELECT store_id, product_id, CAST(sum(line_amount) AS DECIMAL(38,2)) AS total_sa
 FROM sales_lines GROUP BY store_id, product_id
 ORDER BY total_sales_amount DESC NULLS LAST, store_id ASC NULLS LAST, product_id ASC NULLS LAST LIMIT 10"""
 
+
+# The as-written customer merge walks each key's deliveries in load order: a
+# version is closed when a tracked value differs with both sides non-NULL,
+# nothing is opened in its place, and the key's next delivery opens one.
+DIM_CUSTOMERS_AS_WRITTEN_SQL = """
+WITH RECURSIVE
+d AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, CAST(extract_date AS TIMESTAMP) AS ingested_at,
+           row_number() OVER (PARTITION BY customer_id, extract_date
+                              ORDER BY email_address ASC NULLS LAST, full_name ASC NULLS LAST,
+                                       address ASC NULLS LAST) AS _rn
+    FROM raw_customers) WHERE _rn = 1),
+dd AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY extract_date) AS idx FROM d),
+s AS (
+  SELECT customer_id, idx, true AS has_active,
+         full_name AS a_name, email_address AS a_email, address AS a_address, extract_date AS a_date,
+         ingested_at AS a_ing, CAST(extract_date AS TIMESTAMP) AS a_from,
+         CAST(NULL AS VARCHAR) AS c_name, CAST(NULL AS VARCHAR) AS c_email, address AS c_address,
+         CAST(NULL AS DATE) AS c_date, CAST(NULL AS TIMESTAMP) AS c_ing, CAST(NULL AS TIMESTAMP) AS c_from,
+         CAST(NULL AS TIMESTAMP) AS closed_at
+  FROM dd WHERE idx = 1
+  UNION ALL
+  SELECT n.customer_id, n.idx,
+         NOT x.chg,
+         CASE WHEN x.chg THEN NULL WHEN s.has_active THEN s.a_name ELSE n.full_name END,
+         CASE WHEN x.chg THEN NULL WHEN s.has_active THEN s.a_email ELSE n.email_address END,
+         CASE WHEN x.chg THEN NULL WHEN s.has_active THEN s.a_address ELSE n.address END,
+         CASE WHEN x.chg THEN NULL WHEN s.has_active THEN s.a_date ELSE n.extract_date END,
+         CASE WHEN x.chg THEN NULL WHEN s.has_active THEN s.a_ing ELSE n.ingested_at END,
+         CASE WHEN x.chg THEN NULL WHEN s.has_active THEN s.a_from ELSE CAST(n.extract_date AS TIMESTAMP) END,
+         CASE WHEN x.chg THEN s.a_name END, CASE WHEN x.chg THEN s.a_email END,
+         CASE WHEN x.chg THEN s.a_address END, CASE WHEN x.chg THEN s.a_date END,
+         CASE WHEN x.chg THEN s.a_ing END, CASE WHEN x.chg THEN s.a_from END,
+         CASE WHEN x.chg THEN CAST(n.extract_date AS TIMESTAMP) END
+  FROM s
+  JOIN dd n ON n.customer_id IS NOT DISTINCT FROM s.customer_id AND n.idx = s.idx + 1
+  CROSS JOIN LATERAL (SELECT s.has_active AND (coalesce(s.a_email <> n.email_address, false)
+                                               OR coalesce(s.a_name <> n.full_name, false)) AS chg) x),
+v AS (
+  SELECT customer_id, c_name AS full_name, c_email AS email_address, c_address AS address, c_date AS extract_date,
+         c_ing AS ingested_at, c_from AS effective_from, closed_at AS effective_to, 0 AS is_active
+  FROM s WHERE closed_at IS NOT NULL
+  UNION ALL
+  SELECT customer_id, a_name, a_email, a_address, a_date, a_ing, a_from, CAST(NULL AS TIMESTAMP), 1
+  FROM (SELECT *, max(idx) OVER (PARTITION BY customer_id) AS last FROM s) WHERE idx = last AND has_active)
+SELECT customer_id, full_name, email_address, address, extract_date, ingested_at,
+       md5(concat_ws('|', coalesce('v' || CAST(customer_id AS VARCHAR), 'n'),
+                     CAST(epoch_us(effective_from) AS VARCHAR))) AS dim_customer_sk,
+       effective_from, effective_to, CAST(is_active AS INTEGER) AS is_active
+FROM v"""
+
 # Job name -> reference SQL.
 REFERENCE_SQL = {
     "dim_customers": DIM_CUSTOMERS_SQL,
@@ -796,4 +848,5 @@ REFERENCE_SQL = {
     "sales_preview": SALES_PREVIEW_SQL,
     "ingest_customers_json": INGEST_CUSTOMERS_SQL,
     "ingest_order_items_csv": INGEST_ORDER_ITEMS_SQL,
+    "dim_customers_as_written": DIM_CUSTOMERS_AS_WRITTEN_SQL,
 }
