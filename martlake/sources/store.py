@@ -72,9 +72,24 @@ class TableStore:
         return self.spark.read.parquet(path)
 
     # -- reading -----------------------------------------------------------
+    def published(self, table: str) -> dict[str, str]:
+        """Slice key -> newest published attempt, from one listing of all markers.
+
+        A single glob keeps reads cheap on object stores, where every listing
+        is a request, even for tables with many slices (one per micro-batch).
+        """
+        found = self._fs.globStatus(self._Path(f"{self.root}/{table}/{_MARKERS}/*/*"))
+        newest: dict[str, str] = {}
+        for status in found or []:
+            marker = status.getPath()
+            key, attempt = marker.getParent().getName(), marker.getName()
+            if attempt > newest.get(key, ""):
+                newest[key] = attempt
+        return dict(sorted(newest.items()))
+
     def slices(self, table: str) -> list[str]:
         """Published slice keys of a table, in sorted order."""
-        return [s for s in self._list(f"{self.root}/{table}/{_MARKERS}") if self._list(self._marker_dir(table, s))]
+        return list(self.published(table))
 
     def has(self, table: str, slice_key: str = ALL) -> bool:
         return bool(self._list(self._marker_dir(table, slice_key)))
@@ -87,12 +102,18 @@ class TableStore:
 
     def read_before(self, table: str, key: str) -> DataFrame | None:
         """The published slices whose keys sort before ``key``."""
-        return self.read(table, [k for k in self.slices(table) if k < key])
+        newest = self.published(table)
+        return self._read(table, {k: a for k, a in newest.items() if k < key})
 
     def read(self, table: str, slice_keys: list[str] | None = None) -> DataFrame | None:
         """Read the published slices (all of them by default); None if there are none."""
-        keys = self.slices(table) if slice_keys is None else slice_keys
-        paths = [p for p in (self.path(table, k) for k in keys) if p]
+        newest = self.published(table)
+        if slice_keys is not None:
+            newest = {k: newest[k] for k in slice_keys if k in newest}
+        return self._read(table, newest)
+
+    def _read(self, table: str, attempts: dict[str, str]) -> DataFrame | None:
+        paths = [f"{self.root}/{table}/{k}/{a}" for k, a in attempts.items()]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
