@@ -124,7 +124,10 @@ def test_recommendations_exclude_bought_products(spark, data_dir):
     assert recs
     assert not [r for r in recs if (r.customer_id, r.product_id) in bought]
     per = Counter(r.customer_id for r in recs)
-    assert max(per.values()) <= 5
+    items = {p for _, p in bought if p is not None}
+    mine = Counter(c for c, p in bought if c is not None and p is not None)
+    want = {c: min(5, len(items) - n) for c, n in mine.items() if len(items) > n}
+    assert dict(per) == want
 
 
 def test_segments_cover_every_customer_once(spark, data_dir):
