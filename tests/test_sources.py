@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from compare import same_rows, spark_rows
 from martlake.plans.context import Warehouse
 from martlake.plans.ingest import ingest, staged_table
@@ -40,3 +42,16 @@ def test_restaging_an_extract_replaces_it(spark, data_dir, scratch):
     dates = store.slices(STORES.staged_table)
     ingest(spark, STORES, source, store, dates[0])
     assert store.read(STORES.staged_table).count() == first
+
+
+def test_overwriting_a_table_keeps_only_the_second_write(spark, scratch):
+    from martlake.sources.files import scan_table, sink_parquet_overwrite, sink_table_overwrite
+
+    path = f"{scratch}/fact"
+    sink_table_overwrite(spark.range(5), path)
+    sink_table_overwrite(spark.range(3), path)
+    assert sorted(r.id for r in scan_table(spark, path).collect()) == [0, 1, 2]
+    staged = f"{scratch}/staged"
+    sink_parquet_overwrite(spark.range(4).withColumn("part", F.col("id") % 2), staged, ["part"])
+    sink_parquet_overwrite(spark.range(2).withColumn("part", F.lit(0)), staged, ["part"])
+    assert spark.read.parquet(staged).count() == 2

@@ -54,6 +54,9 @@ def test_rerunning_a_finished_refresh_changes_nothing(spark, data_dir, uninterru
     assert sizes(warehouse.refresh(spark, source, root)) == uninterrupted
     for s in ALL_SPECS:
         assert same_rows(spark_rows(read_dimension(store, s.dim_table)), before[s.dim_table]) is None
+    loaded = warehouse.load_dimensions(spark, root)
+    assert sorted(loaded) == sorted(s.dim_table for s in ALL_SPECS)
+    assert loaded["dim_orders"].count() == uninterrupted["dim_orders"]
 
 
 def test_failed_gate_loads_no_dimension_from_that_extract(spark, data_dir):
