@@ -36,7 +36,7 @@ from martlake.llm.shingles import mix, shingle_hashes, text_bytes
 from martlake.operators.components import connected_components
 
 SIMILARITY = 80  # percent
-FREQUENT = 32  # documents that hold a shingle before it counts as frequent
+FREQUENT = 12  # documents that hold a shingle before it counts as frequent
 CELL_BITS = 16  # counters per slice of the sketch, as a power of two
 BITMAP_BITS = 26  # the frequent set travels as a bitmap of 2**26 bits, 8 MB at any corpus size
 SALTS = 16  # tasks over which one pivot's comparisons are spread
@@ -177,6 +177,22 @@ def index_entries(docs: DataFrame, bitmap, light: int, similarity: int = SIMILAR
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(emit, _ENTRY)
 
 
+def _possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose id may be among ``wanted``, so that few texts are shuffled.
+
+    The ids travel as a bitmap of 2**24 bits in 2**18 rows, whatever their number. A full
+    bitmap lets every document through; the join behind it decides.
+    """
+    def bit(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(1 << 24))
+
+    words = wanted.select(F.shiftright(bit("doc_id"), 6).alias("word"), F.pmod(bit("doc_id"), F.lit(64)).cast("int").alias("at"))
+    bitmap = words.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("bits"))
+    return docs.withColumn("word", F.shiftright(bit("doc_id"), 6)).join(F.broadcast(bitmap), "word").filter(
+        F.getbit("bits", F.pmod(bit("doc_id"), F.lit(64)).cast("int")) == 1
+    ).drop("word", "bits")
+
+
 def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough, compared in full.
 
@@ -187,7 +203,7 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY
     sides = dealt.select("a", "salt", F.col("b").alias("doc_id"), F.lit(1).alias("turn")).unionByName(
         dealt.select("a", "salt", F.col("a").alias("doc_id"), F.lit(0).alias("turn")).distinct()
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = _possible(docs.select(F.col("doc_id").cast("long"), "text"), sides.select("doc_id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, first = None, []
@@ -212,7 +228,7 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY
             )
 
     return (
-        sides.join(texts, "doc_id")
+        sides.hint("merge").join(texts, "doc_id")  # the pairs grow with the corpus: never broadcast them
         .select("a", "salt", "doc_id", "turn", "text")
         .repartition("a", "salt")
         .sortWithinPartitions("a", "salt", "turn")
@@ -248,20 +264,25 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
 
     entries = index.filter(F.col("digest").isNull()).drop("digest")
     shared = entries.groupBy("key").agg(F.count("*").alias("held")).filter("held > 1").select("key")
-    extra = members.filter("copies > 1 and doc_id != set_id").select("doc_id").distinct()
-    lists = scratch.write("lists", entries.join(shared, "key").join(extra, "doc_id", "left_anti"))
+    lists = scratch.write("lists", entries.join(shared, "key"))
     scratch.drop("index")
 
     pivots = lists.groupBy("key").agg(
         F.min(F.struct((F.col("n") - F.col("rest")).alias("at"), "doc_id", "n", "rest")).alias("p")
     ).select("key", "p.doc_id", "p.n", "p.rest")
+    # A pivot is never a further copy of its set: the first one stands in the same lists.
+    copies = members.filter("copies > 1 and doc_id != set_id").select("doc_id", "set_id").distinct()
     near = scratch.write("near", lists.alias("x").join(pivots.alias("p"), "key").filter(
         (F.col("x.doc_id") != F.col("p.doc_id")) & _may_link("x", "p", similarity)
-    ).select(F.col("p.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct())
+    ).select(F.col("p.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct()
+    .join(copies.select(F.col("doc_id").alias("b")), "b", "left_anti").select("a", "b"))
     links = scratch.write("links", linked_pairs(near, docs, similarity))
     labels = scratch.write("labels", connected_components(links, "a", "b"))
 
-    labelled = lists.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+    placed = labels.select(F.col("node").alias("doc_id"), "component").unionByName(
+        copies.join(labels, F.col("set_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "set_id").alias("component"))
+    )
+    labelled = lists.join(placed, "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
     )
     mixed = labelled.groupBy("key").agg(
