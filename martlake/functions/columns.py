@@ -108,10 +108,10 @@ def normalised_email(c: str | Column = "email_address") -> Column:
 
 # local@domain: non-empty local part, a dot inside the domain with a character
 # on each side, and no '@' or white space in either part; case-insensitive.
-EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 
 # http:// or https:// followed by at least one character and no white space.
-URL_PATTERN = r"^https?://\S+$"
+URL_PATTERN = r"^https?://\S+\z"
 
 
 def email_malformed(c: str | Column = "email_address") -> Column:

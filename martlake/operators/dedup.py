@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from martlake.functions.columns import nulls_last_struct
 
 
-def orderable(df: DataFrame, names: list[str]) -> list[str]:
-    """Columns that Spark can sort on (maps cannot be compared)."""
-    kinds = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    return [n for n in names if "map<" not in kinds[n]]
+def _sortable(df: DataFrame, name: str) -> Column:
+    """The column itself, or a map's entries in key order, since maps can't be compared."""
+    return F.array_sort(F.map_entries(name)) if isinstance(df.schema[name].dataType, MapType) else F.col(name)
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -23,9 +23,12 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     the shuffle, so a key that holds a large share of the rows (the NULL key
     of unparsed rows, a hot product) never lands whole in one task.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    sort_cols = orderable(df, list(order) + rest)
-    payload = [c for c in df.columns if c not in keys]
-    packed = F.struct(nulls_last_struct(sort_cols).alias("k"), F.struct(*payload).alias("row"))
+    values = [*order, *[c for c in df.columns if c not in keys and c not in order]]
+    packed = nulls_last_struct([_sortable(df, c) for c in values])
     picked = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return picked.select(*keys, *[F.col(f"_first.row.{c}").alias(c) for c in payload]).select(*df.columns)
+
+    def unpacked(i: int, name: str) -> Column:
+        value = F.col(f"_first.o{i}v")  # the sort key is the only copy of the row that is shuffled
+        return (F.map_from_entries(value) if isinstance(df.schema[name].dataType, MapType) else value).alias(name)
+
+    return picked.select(*keys, *[unpacked(i, c) for i, c in enumerate(values)]).select(*df.columns)

@@ -41,10 +41,9 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     for pid in sorted(counts):
         offsets[pid] = running
         running += counts[pid]
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))]) if offsets \
-        else F.create_map().cast("map<int,bigint>")
-    return fixed.withColumn(name, (F.element_at(offset_map, F.col("_pid")) + F.col("_local")).cast("bigint")).drop(
-        "_pid", "_local"
+    before = df.sparkSession.createDataFrame(list(offsets.items()), "_pid int, _before bigint")
+    return fixed.join(F.broadcast(before), "_pid").withColumn(name, F.col("_before") + F.col("_local")).drop(
+        "_pid", "_local", "_before"
     )
 
 

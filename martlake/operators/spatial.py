@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from martlake.functions.columns import EARTH_RADIUS_KM, haversine_km
 
-# Cell sizes in degrees, finest first; 180 degrees makes one 3x3 block cover the sphere.
-CELL_DEGREES = (0.25, 1.0, 4.0, 16.0, 64.0, 180.0)
+# Cell sizes in degrees, finest first. Each divides 360, so cells are equally wide all round; 180 degrees makes one 3x3 block cover the sphere.
+CELL_DEGREES = (0.25, 1.0, 4.0, 15.0, 60.0, 180.0)
 
 
 def _cells(df: DataFrame, size: float, lat: str, lon: str) -> DataFrame:

@@ -81,8 +81,8 @@ def customer_rfm(spark: SparkSession, source_dir: str, reference_date: str = REF
         F.col("orders").alias("frequency"),
         F.coalesce("revenue", F.lit(0).cast(MONEY_SUM)).cast(MONEY_SUM).alias("monetary"),
     )
-    n = scored.count()
-    total = F.lit(n)
+    scored = scored.checkpoint(eager=True)  # the sales join runs once, for the count and the three orders
+    total = F.lit(scored.count())
     scored = with_position(scored, [F.col("recency_days").desc(), F.col("customer_id").asc()], "_pr")
     scored = with_position(scored, [F.col("frequency").asc(), F.col("customer_id").asc()], "_pf")
     scored = with_position(scored, [F.col("monetary").asc(), F.col("customer_id").asc()], "_pm")
@@ -158,34 +158,21 @@ def new_vs_returning_customers(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def customer_purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mean, largest and latest gap in days between consecutive orders of repeat customers.
-
-    Consecutive orders are paired by global position in (customer, time,
-    order) order: a row meets its predecessor in an equi-join on position,
-    so no customer's orders need to fit in one task.
-    """
+    """Mean, largest and latest gap in days between consecutive orders of repeat customers."""
     lines = _lines(spark, source_dir).filter(
         F.col("customer_id").isNotNull() & F.col("order_id").isNotNull() & F.col("order_datetime").isNotNull()
     )
     orders = lines.groupBy("customer_id", "order_id").agg(F.min("order_datetime").alias("at"))
-    placed = with_position(orders, [F.col("customer_id"), F.col("at"), F.col("order_id")], "pos")
-    prev = placed.select(
-        F.col("customer_id").alias("prev_customer"), F.col("at").alias("prev_at"), (F.col("pos") + 1).alias("pos")
-    )
-    gaps = placed.join(prev, "pos", "left").withColumn(
-        "gap",
-        F.when(
-            F.col("prev_customer") == F.col("customer_id"),
-            (F.unix_micros(ntz_as_utc("at")) - F.unix_micros(ntz_as_utc("prev_at"))) / F.lit(86400 * 1e6),
-        ),
-    )
+    at = F.unix_micros(ntz_as_utc("at"))
+    w = Window.partitionBy("customer_id").orderBy("at", "order_id")
+    gaps = orders.withColumn("gap", (at - F.lag(at).over(w)) / F.lit(86400 * 1e6))
     return (
         gaps.groupBy("customer_id")
         .agg(
             F.count("*").alias("orders"),
             F.avg("gap").alias("mean_gap_days"),
             F.max("gap").alias("max_gap_days"),
-            F.max_by("gap", "pos").alias("last_gap_days"),
+            F.max_by("gap", F.struct("at", "order_id")).alias("last_gap_days"),
         )
         .filter(F.col("orders") >= 2)
     )
@@ -240,11 +227,16 @@ def store_month_over_month_growth(spark: SparkSession, source_dir: str) -> DataF
 
 def revenue_rollup_store_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue by store and category, with store subtotals and a grand total (ROLLUP)."""
-    lines = _lines_with_category(Warehouse(spark, source_dir))
-    rolled = lines.rollup("store_id", "category").agg(
-        revenue().alias("revenue"),
-        F.sum("quantity").cast("bigint").alias("units"),
-        F.count("*").alias("lines"),
+    wh = Warehouse(spark, source_dir)
+    # Summed per product first: the category join and the rollup's copies then see few rows.
+    per_product = sales_lines_of(wh, lookups=False).groupBy("store_id", "product_id").agg(
+        revenue().alias("revenue"), F.sum("quantity").alias("units"), F.count("*").alias("lines")
+    )
+    categories = wh.current(PRODUCTS).select("product_id", normalised_category().alias("category"))
+    rolled = per_product.join(categories, "product_id", "left").rollup("store_id", "category").agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("lines").alias("lines"),
         F.grouping_id().alias("_g"),
     )
     level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).otherwise(2).cast("int")
@@ -285,9 +277,8 @@ def store_revenue_moving_average(spark: SparkSession, source_dir: str) -> DataFr
     days = _store_days(_lines(spark, source_dir))
     span = days.groupBy("store_id").agg(F.min("sale_date").alias("lo"), F.max("sale_date").alias("hi"))
     spine = span.select("store_id", F.explode(F.sequence("lo", "hi")).alias("sale_date"))
-    filled = spine.join(days.select("store_id", "sale_date", "day_revenue", F.lit(True).alias("_has")),
-                        ["store_id", "sale_date"], "left")
-    day_rev = F.when(F.col("_has").isNull(), F.lit(0).cast(MONEY_SUM)).otherwise(F.col("day_revenue")).cast(MONEY_SUM)
+    filled = spine.join(days.select("store_id", "sale_date", "day_revenue"), ["store_id", "sale_date"], "left")
+    day_rev = F.coalesce("day_revenue", F.lit(0)).cast(MONEY_SUM)
     w = Window.partitionBy("store_id").orderBy("sale_date").rowsBetween(-6, 0)
     out = filled.select("store_id", "sale_date", day_rev.alias("day_revenue"))
     return out.withColumn("revenue_7d", F.sum("day_revenue").over(w).cast(MONEY_SUM)).withColumn(

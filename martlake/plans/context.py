@@ -95,6 +95,10 @@ class Warehouse:
             self._dates[key] = sorted(r[0] for r in dates.distinct().collect())
         return self._dates[key]
 
+    def loads(self) -> DataFrame:
+        """One row per extract date of any table: every load, whichever tables it brought."""
+        return self.spark.createDataFrame([(d,) for d in self.extract_dates()], "extract_date date")
+
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
         return {s.name: self.current(s) for s in ALL_SPECS}

@@ -4,13 +4,17 @@ plus the reports built on dimension history."""
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import date_of_utc, load_time, same_key
-from martlake.operators.scd2 import deliveries, initial_load, merge_load, with_change_flags
-from martlake.plans.context import Warehouse, lit_date
+from martlake.operators.dedup import first_per_key
+from martlake.operators.scd2 import (
+    deliveries, initial_load, merge_load, null_safe_key, rebuild_history, with_change_flags,
+)
+from martlake.plans.context import Warehouse, lit_date, stamp_ingested_at
 from martlake.session import new_run_root
 from martlake.sources.store import TableStore
 from martlake.specs import ALL_SPECS, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TableSpec
@@ -68,7 +72,7 @@ def read_dimension(store: TableStore, table: str, up_to: str | None = None) -> D
         return None
     out = store.read(table, [keys[-1]])
     for k in keys[:-1]:
-        out = out.unionByName(store.read(table, [k]).filter(F.col("is_active") == 0))
+        out = out.unionByName(store.read(table, [k]).filter(F.col("is_active") == 0), allowMissingColumns=True)
     return out
 
 
@@ -117,28 +121,25 @@ dim_stores = _dimension_job(STORES)
 dim_orders = _dimension_job(ORDERS)
 dim_order_items = _dimension_job(ORDER_ITEMS)
 
-# The as-written customer merge: closes a changed version without opening
-# its successor and compares tracked columns with SQL <>.
+# The as-written merges: they close a changed version without opening its
+# successor and compare tracked columns with SQL <>.
 dim_customers_as_written = _dimension_job(CUSTOMERS, reopen=False, null_safe=False, table="dim_customers_as_written")
+dim_products_as_written = _dimension_job(PRODUCTS, reopen=False, null_safe=False, table="dim_products_as_written")
+dim_stores_as_written = _dimension_job(STORES, reopen=False, null_safe=False, table="dim_stores_as_written")
+dim_orders_as_written = _dimension_job(ORDERS, reopen=False, null_safe=False, table="dim_orders_as_written")
+dim_order_items_as_written = _dimension_job(ORDER_ITEMS, reopen=False, null_safe=False, table="dim_order_items_as_written")
 
 
 def customers_as_of(spark: SparkSession, source_dir: str, at: str = "2024-02-15 00:00:00") -> DataFrame:
     """Each customer's version valid at instant ``at`` (UTC); validity is half-open."""
     wh = Warehouse(spark, source_dir)
-    p = F.make_timestamp(*[F.lit(int(x)) for x in _split_ts(at)], F.lit("UTC"))
+    p = F.lit(datetime.fromisoformat(at).replace(tzinfo=timezone.utc))
     hist = wh.history(CUSTOMERS)
     return hist.filter(
         (F.col("effective_from") <= p) & (F.col("effective_to").isNull() | (p < F.col("effective_to")))
     )
 
 
-def _split_ts(at: str) -> list[int]:
-    day, _, clock = at.partition(" ")
-    y, m, d = day.split("-")
-    hh, mm, ss = (clock or "00:00:00").split(":")
-    return [int(y), int(m), int(d), int(hh), int(mm), int(float(ss))]
-
-
 def dq_dimension_audit(spark: SparkSession, source_dir: str, sample_rows: int = 5) -> DataFrame:
     """Total and active versions of each dimension right after each load.
 
@@ -150,7 +151,7 @@ def dq_dimension_audit(spark: SparkSession, source_dir: str, sample_rows: int =
     parts, samples = [], []
     for spec in ALL_SPECS:
         hist = wh.history(spec)
-        loads = wh.raw(spec).select("extract_date").distinct()
+        loads = wh.loads()
         opened = hist.groupBy(F.col("extract_date").alias("d")).agg(F.count("*").alias("opened"))
         closed = (
             hist.filter(F.col("effective_to").isNotNull())
@@ -173,7 +174,7 @@ def dq_dimension_audit(spark: SparkSession, source_dir: str, sample_rows: int =
                 (F.sum("opened").over(w) - F.sum("closed").over(w)).cast("bigint").alias("active_rows"),
             )
         )
-        if sample_rows:
+        if sample_rows and log.isEnabledFor(logging.INFO):
             for d in wh.extract_dates(spec):
                 t = load_time(lit_date(d))
                 samples.append(hist.filter(
@@ -203,11 +204,11 @@ def dim_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for spec in ALL_SPECS:
         flagged = with_change_flags(deliveries(wh.staged(spec), spec), spec)
-        per_load = flagged.groupBy("extract_date").agg(
+        per_load = wh.loads().join(flagged.groupBy("extract_date").agg(
             F.count_if("_first").alias("new"),
             F.count_if("_changed").alias("changed"),
             F.count_if(~F.col("_first") & ~F.col("_changed")).alias("unchanged"),
-        )
+        ), "extract_date", "left").fillna(0)
         w = Window.partitionBy(F.lit(spec.name)).orderBy("extract_date")
         known_before = F.coalesce(
             F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
@@ -232,9 +233,10 @@ def dim_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def dim_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 2 invariants of every dimension after all loads, one row per check."""
     wh = Warehouse(spark, source_dir)
+    store = TableStore(spark, new_run_root(spark))
     parts = []
     for spec in ALL_SPECS:
-        parts.append(integrity_checks(wh.history(spec), spec))
+        parts.append(integrity_checks(replay_dimension(spark, wh.staged(spec), spec, store), spec))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -245,27 +247,26 @@ def integrity_checks(dim: DataFrame, spec: TableSpec) -> DataFrame:
     """multiple_active, overlapping_validity, bad_interval, active_flag_mismatch,
     duplicate_surrogate_key for one dimension.
 
-    Overlaps are found between neighbours in ``effective_from`` order: with
-    versions sorted by start, some pair overlaps exactly when some version
-    starts before the running maximum end of the versions before it, so no
-    pairs are formed.
+    Overlapping pairs are counted per version: in ``effective_from`` order, it
+    overlaps with every earlier version that ends after it starts. A key has one
+    version per load at most, so its ends fit beside each of its rows.
     """
     keys = list(spec.merge_key)
     far = F.lit("9999-12-31 00:00:00").cast("timestamp")
     end = F.coalesce(F.col("effective_to"), far)
     w = Window.partitionBy(*keys).orderBy("effective_from", F.col(spec.surrogate_key))
-    prev_max_end = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    earlier_ends = F.collect_list(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
     per_row = dim.select(
         *keys,
         spec.surrogate_key,
         (F.col("is_active") == 1).alias("_active"),
         (F.col("effective_to").isNotNull() & (F.col("effective_to") <= F.col("effective_from"))).alias("_bad"),
         ((F.col("is_active") == 1) != F.col("effective_to").isNull()).alias("_flag"),
-        (prev_max_end.isNotNull() & (F.col("effective_from") < prev_max_end)).alias("_overlap"),
-    )
+        "effective_from", earlier_ends.alias("_ends"),
+    ).withColumn("_overlap", F.size(F.filter("_ends", lambda e: e > F.col("effective_from"))))
     per_key = per_row.groupBy(*keys).agg(
         F.count_if("_active").alias("n_active"),
-        F.count_if("_overlap").alias("n_overlap"),
+        F.sum("_overlap").alias("n_overlap"),
         F.count_if("_bad").alias("n_bad"),
         F.count_if("_flag").alias("n_flag"),
     )
@@ -304,9 +305,7 @@ def products_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_products(catalogue: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge one extract into the catalogue: delivered rows replace all values."""
-    from martlake.operators.dedup import first_per_key
-
+    """Merge one extract into the catalogue: delivered rows replace all values that are no newer."""
     picked = first_per_key(
         batch.select("product_id", "product_name", "unit_price", "category", "extract_date"),
         ["product_id"], ["product_name", "unit_price", "category"],
@@ -318,7 +317,9 @@ def upsert_products(catalogue: DataFrame | None, batch: DataFrame) -> DataFrame:
         return picked
     old, new = catalogue.alias("o"), picked.alias("n")
     joined = old.join(new, same_key(old, new, ["product_id"]), "full_outer")
-    has_new = F.col("n.product_id").isNotNull()
+    has_new = F.col("n.product_id").isNotNull() & (
+        F.col("o.product_id").isNull() | (F.col("n.last_extract_date") >= F.col("o.last_extract_date"))
+    )
 
     def pick(c: str):
         return F.when(has_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c)
@@ -362,3 +363,21 @@ def merge_changed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_new_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Versions each load opened for keys with no earlier version (the merge's unmatched arm)."""
     return _load_changes(spark, source_dir, closed=False)
+
+
+def dim_orders_current_by_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One active version per order, also if it was re-sent with another customer or store.
+
+    Order transfers count as further rows of the orders extract of their date. Of an order's
+    active versions the one delivered last is current, re-sent unchanged rows included.
+    """
+    wh = Warehouse(spark, source_dir)
+    transfers = spark.read.schema(ORDERS.schema).parquet(f"{source_dir}/raw_order_transfers.parquet")
+    staged = stamp_ingested_at(wh.raw(ORDERS).unionByName(transfers, allowMissingColumns=True)).filter("order_id is not null")
+    active = rebuild_history(staged, ORDERS).filter("is_active = 1")
+    keys, delivered = null_safe_key(staged, ORDERS.merge_key)
+    last = delivered.groupBy(*keys).agg((-F.unix_date(F.max("extract_date"))).alias("_age"))
+    _, keyed = null_safe_key(active, ORDERS.merge_key)
+    return first_per_key(
+        keyed.join(last, keys).select(*active.columns, "_age"), ["order_id"], ["_age", "customer_id", "store_id"]
+    ).select(*active.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import email_malformed, url_malformed
-from martlake.plans.context import Warehouse
+from martlake.plans.context import Warehouse, stamp_ingested_at
 from martlake.plans.ingest import ingest_all_into
 from martlake.session import new_run_root
 from martlake.sources.store import TableStore
@@ -159,8 +159,9 @@ def dq_gate(spark: SparkSession, source_dir: str, tolerance: float = 0.05) -> Da
 
 # -- format checks ------------------------------------------------------------
 
-def format_checks(stageds: dict[str, DataFrame]) -> DataFrame:
-    """Malformed values per extract; NULLs always pass and copies count each time."""
+def format_checks(stageds: dict[str, DataFrame], loads: DataFrame) -> DataFrame:
+    """Malformed values for every load; NULLs always pass, copies count each time, and a
+    table that a load didn't bring has none."""
     c = stageds["customers"].groupBy("extract_date").agg(F.count_if(email_malformed()).alias("email_format"))
     s = stageds["stores"].groupBy("extract_date").agg(
         F.count_if(url_malformed()).alias("url_format"),
@@ -172,6 +173,7 @@ def format_checks(stageds: dict[str, DataFrame]) -> DataFrame:
         F.count_if(F.col("unit_price") < 0).alias("price_negative"),
         F.count_if(F.col("quantity") <= 0).alias("quantity_positive"),
     )
+    c, s, p, i = (loads.join(x, "extract_date", "left").fillna(0) for x in (c, s, p, i))
     return union_all([
         _checks(c, "customers", ["email_format"]),
         _checks(s, "stores", ["url_format", "latitude_range", "longitude_range"]),
@@ -183,7 +185,7 @@ def format_checks(stageds: dict[str, DataFrame]) -> DataFrame:
 def dq_format_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Malformed e-mails, web addresses, coordinates, prices and quantities per extract."""
     wh = Warehouse(spark, source_dir)
-    return format_checks({s.name: wh.staged(s) for s in ALL_SPECS})
+    return format_checks({s.name: wh.staged(s) for s in ALL_SPECS}, wh.loads())
 
 
 # -- schema and profile -------------------------------------------------------
@@ -265,12 +267,14 @@ def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def order_items_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines that cannot be priced or keyed, with the first rule each breaks.
 
-    The quarantined rows go to their own table; the clean rows are what a
-    dimension load through this job receives.
+    Both parts are written: the quarantined rows to a table of their own, the clean
+    rows to the one that dimension loads read.
     """
     wh = Warehouse(spark, source_dir)
-    _, bad = split_quarantine(wh.raw(ORDER_ITEMS))
-    return TableStore(spark, new_run_root(spark)).write("order_items_quarantine", bad)
+    store = TableStore(spark, new_run_root(spark))
+    clean, bad = split_quarantine(wh.raw(ORDER_ITEMS))
+    store.write("order_items_clean", clean)
+    return store.write("order_items_quarantine", bad)
 
 
 def duplicate_key_groups(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -333,11 +337,14 @@ def dq_late_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     due = F.array_min(F.filter(extracts, lambda e: e > placed_day))
     late = due.isNotNull() & (F.col("first") > due)
     flagged = per_order.select("first", late.alias("late"), F.datediff("first", placed_day).alias("days"))
-    return flagged.groupBy(F.col("first").alias("extract_date")).agg(
+    received = flagged.groupBy(F.col("first").alias("extract_date")).agg(
         F.count("*").alias("orders_received"),
         F.count_if("late").cast("bigint").alias("late_orders"),
         F.max(F.when(F.col("late"), F.col("days"))).cast("int").alias("max_days_late"),
     )
+    return raw.select("extract_date").distinct().join(received, "extract_date", "left").fillna(
+        0, ["orders_received", "late_orders"]
+    )
 
 
 
@@ -362,3 +369,26 @@ def dq_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         )
         for s in ALL_SPECS
     ])
+
+
+def dq_staging_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per staged table its newest extract and how many days that lags the newest raw one.
+
+    Order transfers are staged like the other tables. A feed that stopped arriving shows a
+    lag even though all it ever sent is staged.
+    """
+    wh = Warehouse(spark, source_dir)
+    store = TableStore(spark, new_run_root(spark))
+    raws = {s.name: wh.raw(s) for s in ALL_SPECS}
+    raws["order_transfers"] = spark.read.parquet(f"{source_dir}/raw_order_transfers.parquet")
+    newest = union_all([
+        store.write(f"staging_{name}", stamp_ingested_at(raw)).agg(
+            F.lit(name).alias("table_name"), F.max("extract_date").alias("newest_staged")
+        )
+        for name, raw in raws.items()
+    ])
+    latest = union_all([raw.select("extract_date") for raw in raws.values()]).agg(F.max("extract_date")).first()[0]
+    newest_raw = F.lit(latest).cast("date")
+    return newest.select(
+        "table_name", "newest_staged", newest_raw.alias("newest_raw"), F.datediff(newest_raw, "newest_staged").alias("lag_days")
+    )

@@ -338,7 +338,7 @@ d AS (SELECT store_id, CAST(order_datetime AS DATE) AS sale_date, CAST(sum(line_
 span AS (SELECT store_id, min(sale_date) AS lo, max(sale_date) AS hi FROM d GROUP BY store_id),
 spine AS (SELECT store_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS sale_date FROM span),
 f AS (SELECT s.store_id, s.sale_date,
-             CAST(CASE WHEN d.store_id IS NULL THEN 0 ELSE d.day_revenue END AS DECIMAL(38,2)) AS day_revenue
+             CAST(coalesce(d.day_revenue, 0) AS DECIMAL(38,2)) AS day_revenue
       FROM spine s LEFT JOIN d ON s.store_id = d.store_id AND s.sale_date = d.sale_date)
 SELECT *, CAST(sum(day_revenue) OVER w AS DECIMAL(38,2)) AS revenue_7d, CAST(sum(day_revenue) OVER w AS DOUBLE) / 7 AS avg_7d
 FROM f WINDOW w AS (PARTITION BY store_id ORDER BY sale_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)""")
@@ -586,7 +586,7 @@ SELECT '{n}' AS table_name, 'multiple_active' AS check_name,
        (SELECT count(*) FROM (SELECT {keys} FROM {n}_hist WHERE is_active = 1 GROUP BY ALL HAVING count(*) > 1)) AS v
 UNION ALL
 SELECT '{n}', 'overlapping_validity',
-       (SELECT count(*) FROM (SELECT DISTINCT b.{sk} FROM {n}_hist a JOIN {n}_hist b ON {same}
+       (SELECT count(*) FROM (SELECT b.{sk} FROM {n}_hist a JOIN {n}_hist b ON {same}
           AND (a.effective_from < b.effective_from OR (a.effective_from = b.effective_from AND a.{sk} < b.{sk}))
           AND b.effective_from < coalesce(a.effective_to, TIMESTAMP '9999-12-31')))
 UNION ALL

@@ -2,8 +2,8 @@
 
 ``refresh`` goes extract by extract: stage the five tables, check them, gate,
 load the five dimensions at the extract's time, then rebuild the facts from
-the final dimensions. Independent jobs (the five stagings of an extract, its
-five dimension loads, the four facts) run concurrently. Every table is
+the final dimensions. Independent jobs (an extract's five dimension loads,
+the four facts) run concurrently. Every table is
 published atomically per slice (see ``TableStore``), each finished step
 leaves a record, and a rerun over the same folder skips what is already
 recorded. So a run stopped after any
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import load_time
-from martlake.plans.context import Warehouse, lit_date
+from martlake.operators.scd2 import initial_load
+from martlake.plans.context import Warehouse, lit_date, stamp_ingested_at
 from martlake.plans.dimensions import active_dimension, load_dimension, read_dimension
 from martlake.plans.facts import (
     daily_sales_by_date_from,
@@ -34,7 +35,7 @@ from martlake.plans.quality import gate_from, report_from, staging_counts
 from martlake.session import configure, new_run_root
 from martlake.sources.files import read_raw, write_legacy_parquet
 from martlake.sources.store import TableStore
-from martlake.specs import ALL_SPECS, INGEST_ORDER, ORDER_ITEMS, ORDERS
+from martlake.specs import ALL_SPECS, INGEST_ORDER, ORDER_ITEMS, ORDERS, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -92,10 +93,10 @@ def refresh(
         key = str(d)
         if key in loaded:
             continue
-        side_by_side({
-            f"stage {spec.name} {key}": (lambda spec=spec: ingest(spark, spec, source_dir, store, d))
-            for spec in INGEST_ORDER if not store.has(spec.staged_table, key)
-        }, step)
+        for spec in INGEST_ORDER:  # one after the other: a failure leaves the later tables unstaged
+            if not store.has(spec.staged_table, key):
+                ingest(spark, spec, source_dir, store, d)
+                step(f"stage {spec.name} {key}")
         staged = {s.name: store.read(s.staged_table, [key]) for s in ALL_SPECS}
         raw_d = {n: r.filter(F.col("extract_date") == lit_date(d)) for n, r in raws.items()}
         counts = staging_counts(raw_d, staged).checkpoint(eager=True)
@@ -116,7 +117,7 @@ def refresh(
         side_by_side(loads, step)
         store.write(LOADS, spark.createDataFrame([(d,)], "extract_date date"), key)
 
-    dims = {s.name: active_dimension(store, s.dim_table) for s in ALL_SPECS}
+    dims = {s.name: _or_empty(active_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS}
     lines = sales_lines_from(dims["order_items"], dims["orders"], dims["customers"], dims["products"], dims["stores"])
     builders = {
         "fact_sales": fact_sales_from,
@@ -130,6 +131,14 @@ def refresh(
     return table_sizes(store)
 
 
+def _or_empty(dim: DataFrame | None, spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """A dimension, or one without rows if no load has passed the gate yet."""
+    if dim is not None:
+        return dim
+    nothing = stamp_ingested_at(spark.createDataFrame([], spec.schema))
+    return initial_load(nothing, spec, F.current_timestamp())
+
+
 def side_by_side(tasks: dict, step) -> None:
     """Run independent jobs concurrently (Spark schedules jobs from several threads at
     once), then count each finished one as a step. The first error is raised after
@@ -154,7 +163,7 @@ def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def table_sizes(store: TableStore) -> DataFrame:
     """Row count of every table the refresh writes, counted in one job."""
     tables = [(s.staged_table, store.read(s.staged_table)) for s in ALL_SPECS]
-    tables += [(s.dim_table, read_dimension(store, s.dim_table)) for s in ALL_SPECS]
+    tables += [(s.dim_table, _or_empty(read_dimension(store, s.dim_table), store.spark, s)) for s in ALL_SPECS]
     tables += [(name, store.read(name)) for name in FACT_TABLES]
     counts = None
     for name, df in tables:
@@ -196,9 +205,9 @@ def incremental_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     prev_t = None
     for d in loads:
         t = load_time(lit_date(d))
-        daily = daily_sales_by_date_from(sales_lines_from(valid_at(items, t), valid_at(orders, t)))
+        current = valid_at(orders, t)
         if prev_t is None:
-            write_days(daily, path, replace=False)
+            write_days(daily_sales_by_date_from(sales_lines_from(valid_at(items, t), current)), path, replace=False)
         else:
             touched = (
                 changed_at(orders, t).select("order_id").unionByName(changed_at(items, t).select("order_id")).distinct()
@@ -208,7 +217,11 @@ def incremental_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
                 F.to_date("order_datetime").alias("sale_date")
             ).distinct().checkpoint(eager=True)
             same_day = F.col("d.sale_date").eqNullSafe(F.col("x.sale_date"))
-            redo = daily.alias("d").join(days.alias("x"), same_day, "left_semi").checkpoint(eager=True)
+            # Only the touched days' orders meet the lines.
+            that_day = F.to_date("order_datetime").eqNullSafe(F.col("sale_date"))
+            redo = daily_sales_by_date_from(
+                sales_lines_from(valid_at(items, t), current.join(days, that_day, "left_semi"))
+            ).checkpoint(eager=True)
             emptied = days.alias("x").join(redo.alias("d"), same_day, "left_anti").collect()
             write_days(redo, path, replace=True)
             drop_days(spark, path, [r.sale_date for r in emptied])
@@ -221,7 +234,7 @@ DAY_PARTITION_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 def write_days(daily: DataFrame, path: str, replace: bool) -> None:
     """Write daily rows partitioned by sale_date; with ``replace``, only the days present are overwritten."""
-    writer = daily.repartition("sale_date").write.partitionBy("sale_date")
+    writer = daily.hint("rebalance", "sale_date").write.partitionBy("sale_date")
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:

@@ -10,16 +10,19 @@ the newest marker of each slice, so
   deleting anything and without appending, and
 * a table the run reads is never overwritten in place.
 
-Markers are empty files whose names carry a zero-padded nanosecond time and
-the attempt name, so the newest marker sorts last.
+Marker names carry a zero-padded nanosecond time and the attempt name, so the
+newest marker sorts last. A marker holds the slice's schema: a slice without rows
+can still be read, and slices to which a source added columns read as one table.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 ALL = "all"
 _MARKERS = "_published"
@@ -67,9 +70,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        marker = self._Path(f"{self._marker_dir(table, slice_key)}/{attempt}")
-        self._fs.create(marker, False).close()
-        return self.spark.read.parquet(path)
+        marker = self._fs.create(self._Path(f"{self._marker_dir(table, slice_key)}/{attempt}"), False)
+        marker.write(bytearray(df.schema.json().encode()))
+        marker.close()
+        return self._read(table, {slice_key: attempt})
 
     # -- reading -----------------------------------------------------------
     def published(self, table: str) -> dict[str, str]:
@@ -116,4 +120,15 @@ class TableStore:
         paths = [f"{self.root}/{table}/{k}/{a}" for k, a in attempts.items()]
         if not paths:
             return None
-        return self.spark.read.parquet(*paths)
+        fields = {}
+        for key, attempt in attempts.items():
+            for field in self._schema(table, key, attempt).fields:
+                fields.setdefault(field.name, StructField(field.name, field.dataType))
+        return self.spark.read.schema(StructType(list(fields.values()))).parquet(*paths).select(*fields)
+
+    def _schema(self, table: str, slice_key: str, attempt: str) -> StructType:
+        stream = self._fs.open(self._Path(f"{self._marker_dir(table, slice_key)}/{attempt}"))
+        try:
+            return StructType.fromJson(json.loads(bytes(stream.readAllBytes()).decode()))
+        finally:
+            stream.close()
