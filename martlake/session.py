@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,9 +25,7 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
     if not spark.sparkContext.getCheckpointDir():
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return spark
 
 
@@ -33,15 +33,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Every table the warehouse writes and every checkpoint lives below it, so
-    lost executors never take intermediate results with them.
+    lost executors never take intermediate results with them. Only a session
+    that runs in a single local process may go without the setting; it gets a
+    temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="martlake-")
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
+    spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
