@@ -94,11 +94,12 @@ def license_notices(docs: DataFrame) -> DataFrame:
     one by one. Columns other than doc_id and text are ignored.
     """
     mentions = docs.select("doc_id", "text").filter(F.col("text").rlike("(?i)under|permi|redistribut|software|licen"))
-    sentences = F.split("text", "(?<=[.!?;:])\\s+|\\s*\\n\\s*")
+    # Normalised in a step of its own: an expression named twice inside a lambda runs twice.
+    sentences = F.transform(F.split("text", "(?<=[.!?;:])\\s+|\\s*\\n\\s*"), _normalised)
     found = mentions.withColumn("sentences", sentences).withColumn(
         "sentences",
         F.filter(
-            F.transform("sentences", lambda s, i: F.struct(i.alias("position"), _identifier(_normalised(s)).alias("id"))),
+            F.transform("sentences", lambda s, i: F.struct(i.alias("position"), _identifier(s).alias("id"))),
             lambda s: s["id"].isNotNull(),
         ),
     ).filter(F.size("sentences") > 0).withColumn("ids", F.concat(F.lit(" "), F.array_join("sentences.id", "  "), F.lit(" ")))
