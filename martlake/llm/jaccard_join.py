@@ -39,7 +39,7 @@ SIMILARITY = 80  # percent
 FREQUENT = 12  # documents that hold a shingle before it counts as frequent
 CELL_BITS = 16  # counters per slice of the sketch, as a power of two
 BITMAP_BITS = 26  # the frequent set travels as a bitmap of 2**26 bits, 8 MB at any corpus size
-SALTS = 16  # tasks over which one pivot's comparisons are spread
+COMPARED = 64  # documents that one copy of a pivot's text is compared with, about
 _FLUSH = 1 << 21  # hashes a task gathers before it ships its counts
 
 _ENTRY = "doc_id long, n int, rest int, key long, digest binary"
@@ -197,9 +197,10 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY
     """Those of the pairs (a, b) whose shingle sets are similar enough, compared in full.
 
     Texts are brought to the pairs by one join; a document that many pairs name as
-    ``a`` is spread over several tasks.
+    ``a`` is spread over as many tasks as its pairs need.
     """
-    dealt = pairs.withColumn("salt", F.pmod(F.hash("b"), F.lit(SALTS)))
+    shares = pairs.groupBy("a").agg(F.ceil(F.count("*") / F.lit(COMPARED)).alias("shares"))
+    dealt = pairs.join(shares, "a").select("a", "b", F.pmod(F.xxhash64("b"), "shares").alias("salt"))
     sides = dealt.select("a", "salt", F.col("b").alias("doc_id"), F.lit(1).alias("turn")).unionByName(
         dealt.select("a", "salt", F.col("a").alias("doc_id"), F.lit(0).alias("turn")).distinct()
     )
@@ -243,6 +244,14 @@ def _may_link(a: str, b: str, similarity: int) -> Column:
     return F.least(F.col(f"{a}.rest"), F.col(f"{b}.rest")) >= need
 
 
+def _leads(similarity: int) -> Column:
+    """Whether a set as large as this entry's, or larger, can be similar if the entry is the first in common.
+
+    Of two similar sets the smaller one's entry always leads, so a list without such an entry links nothing.
+    """
+    return F.col("rest") >= F.ceil(F.lit(2 * similarity) * F.col("n") / F.lit(100 + similarity))
+
+
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest linked doc_id).
 
@@ -263,7 +272,8 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
     ))
 
     entries = index.filter(F.col("digest").isNull()).drop("digest")
-    shared = entries.groupBy("key").agg(F.count("*").alias("held")).filter("held > 1").select("key")
+    shared = entries.groupBy("key").agg(F.count("*").alias("held"), F.max(_leads(similarity)).alias("leads"))
+    shared = shared.filter("held > 1 and leads").select("key")
     lists = scratch.write("lists", entries.join(shared, "key"))
     scratch.drop("index")
 
