@@ -61,7 +61,7 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, float]:
     bits = _slice_bits(spark)
 
     def packed(hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if hashes:
+        if sum(map(len, hashes)):  # a task may hold empty texts only
             top = np.sort(np.concatenate(hashes) >> np.uint64(64 - bits - CELL_BITS))
             slices = (top >> np.uint64(CELL_BITS)).astype(np.int32)
             cells = top.astype(np.uint16)
@@ -215,6 +215,8 @@ def linked_pairs(pairs: DataFrame, docs: DataFrame, similarity: int = SIMILARITY
                 hashes = shingle_hashes(text)
                 if (a, salt) != at:
                     at, first = (a, salt), []
+                if not len(hashes):  # an empty row beside another one with the same doc_id
+                    continue
                 if turn == 0:
                     first.append(hashes)
                     continue
