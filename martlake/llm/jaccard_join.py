@@ -275,28 +275,30 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFram
 
     entries = index.filter(F.col("digest").isNull()).drop("digest")
     shared = entries.groupBy("key").agg(F.count("*").alias("held"), F.max(_leads(similarity)).alias("leads"))
-    shared = shared.filter("held > 1 and leads").select("key")
+    shared = shared.filter("held > 1 and leads").select("key", "held")
     lists = scratch.write("lists", entries.join(shared, "key"))
     scratch.drop("index")
 
     pivots = lists.groupBy("key").agg(
         F.min(F.struct((F.col("n") - F.col("rest")).alias("at"), "doc_id", "n", "rest")).alias("p")
     ).select("key", "p.doc_id", "p.n", "p.rest")
-    # A pivot is never a further copy of its set: the first one stands in the same lists.
+    # A set's first document stands in the same lists as its further copies, so only the first is compared.
     copies = members.filter("copies > 1 and doc_id != set_id").select("doc_id", "set_id").distinct()
+    folded = scratch.write("folded", copies.join(members.filter("doc_id = set_id"), "doc_id", "left_anti").select("doc_id").distinct())
     near = scratch.write("near", lists.alias("x").join(pivots.alias("p"), "key").filter(
         (F.col("x.doc_id") != F.col("p.doc_id")) & _may_link("x", "p", similarity)
     ).select(F.col("p.doc_id").alias("a"), F.col("x.doc_id").alias("b")).distinct()
-    .join(copies.select(F.col("doc_id").alias("b")), "b", "left_anti").select("a", "b"))
-    links = scratch.write("links", linked_pairs(near, docs, similarity))
+    .join(folded.select(F.col("doc_id").alias("b")), "b", "left_anti").select("a", "b"))
+    # Rows with one doc_id but different texts belong together, whatever their sets.
+    several = members.groupBy("doc_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).filter("low != high")
+    same = members.join(several, "doc_id").select(F.col("set_id").alias("a"), F.col("doc_id").alias("b")).filter("a != b")
+    links = scratch.write("links", linked_pairs(near, docs, similarity).unionByName(same))
     labels = scratch.write("labels", connected_components(links, "a", "b"))
 
-    placed = labels.select(F.col("node").alias("doc_id"), "component").unionByName(
-        copies.join(labels, F.col("set_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "set_id").alias("component"))
-    )
-    labelled = lists.join(placed, "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id")
-    )
+    # A list of two holds nothing but its pivot and a document already compared with it.
+    placed = labels.select(F.col("node").alias("doc_id"), "component")
+    labelled = scratch.write("labelled", lists.filter("held > 2").drop("held").join(folded, "doc_id", "left_anti")
+        .join(placed, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")))
     mixed = labelled.groupBy("key").agg(
         F.min(F.struct((F.col("n") - F.col("rest")).alias("at"), "doc_id", "component")).alias("p"),
         F.min("component").alias("low"), F.max("component").alias("high"),
