@@ -1,16 +1,19 @@
 """Near-duplicate embeddings, found with a pruned neighbour graph over overlapping shards.
 
-1. Vectors are dealt to shards around sampled centres. Each belongs to its two (or more)
-   nearest centres, so near neighbours meet in at least one shard. A shard too large for
-   a task is split around centres of its own, as often as needed.
+1. Vectors are dealt to shards around sampled centres. Each belongs to the shards of its
+   two nearest centres, so near neighbours meet in at least one shard. Centres that one
+   vector could link with share a shard: between them chance would part near copies. A
+   shard too large for a task is split around centres of its own, as often as needed.
 2. Every shard builds a flat graph: each vector keeps those of its nearest neighbours
    that no closer neighbour already leads to (robust pruning). The adjacency lists of a
    vector from all its shards are united.
 3. Searches start at a shard's medoid and walk greedily to the vector searched for;
    from there they widen over neighbours for as long as those are similar enough.
-4. Every link found is verified in double precision. An audit compares the links of some
-   vectors with an exact scan; if too many are missing, the search is repeated with
-   more overlap.
+4. Every link found is verified in double precision.
+5. Large shards that no centres part are crowds of near copies. Their vectors stay out of
+   the graph and are compared with all others, block by block, which counts their links
+   exactly. An audit compares the graph's links of some vectors with an exact scan; if
+   too many are missing, all vectors are compared this way.
 
 Exact copies are one node of the graph and counted as many.
 """
@@ -18,6 +21,7 @@ Exact copies are one node of the graph and counted as many.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +37,13 @@ LARGEST = 4 * SHARD  # a larger shard is split again
 SAMPLE = 16_384  # vectors that centres are drawn from, at each splitting
 DEGREE = 16  # neighbours kept by pruning
 POOL = 32  # nearest neighbours that pruning chooses from
+OVERLAP = 2  # shards that a vector is dealt to at each splitting
 SLACK = 1.2  # how much closer a kept neighbour must be to make another one redundant
 BEAM = 16  # best vectors that a greedy walk keeps in view
 AUDITED = 256  # vectors whose links are compared with an exact scan
 RECALL = 0.95
+BLOCK = 16_384  # vectors that all others are compared with at a time
+BLOCK_BYTES = 1 << 26
 _NODE = "node long, shard string, vector binary"
 
 
@@ -75,21 +82,50 @@ def centres(sample: np.ndarray, count: int, seed: int = 5) -> np.ndarray:
     return found
 
 
-def deal_to_shards(nodes: DataFrame, scratch: Scratch, overlap: int) -> DataFrame:
-    """(node, shard, vector), ``overlap`` rows for every node at most per splitting of its shard."""
+def joined(found: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """The centres ordered by group, and where each group starts.
+
+    Centres belong to one group if a vector can be similar enough to both, or if others
+    connect them that way.
+    """
+    least = 2 * similarity**2 - 1  # the cosine of twice the angle
+    group = np.arange(len(found))
+    for centre in found:
+        _merge(group, group[found @ centre >= least])
+    order = np.argsort(group, kind="stable")
+    return found[order], np.unique(group[order], return_index=True)[1]
+
+
+def _merge(labels: np.ndarray, met: np.ndarray) -> None:
+    """Give everything that has one of the labels ``met`` the smallest of them."""
+    if len(met) and (met != met[0]).any():
+        met = np.unique(met)
+        labels[np.isin(labels, met)] = met[0]
+
+
+def deal_to_shards(nodes: DataFrame, scratch: Scratch, similarity: float) -> tuple[DataFrame, list[str]]:
+    """(node, shard, vector), and the names of large shards that no centres part.
+
+    A node has ``OVERLAP`` rows at most per splitting of its shard.
+    """
     dealt = nodes.select("node", F.lit("").alias("shard"), "vector")
-    level = 0
+    level, before, crowded = 0, {}, []
     while True:
-        sizes = dealt.groupBy("shard").count().filter(F.col("count") > LARGEST).collect()
-        if not sizes:
-            return dealt
-        kept, wanted, table = SAMPLE // len(sizes) + 64, {r.shard: r["count"] for r in sizes}, {}
+        large = dealt.groupBy("shard").count().filter(F.col("count") > LARGEST).collect()
+        wanted = {r.shard: r["count"] for r in large if r.shard not in crowded}
+        # A shard that keeps most of what it was split from would be copied again and again.
+        stuck = [s for s, n in wanted.items() if s in before or 2 * n > before.get(s.rpartition("/")[0], 2 * n)]
+        crowded += stuck
+        wanted = {s: n for s, n in wanted.items() if s not in stuck}
+        if not wanted:
+            return dealt, crowded
+        kept, table = SAMPLE // len(wanted) + 64, {}
         chances = F.create_map(*[F.lit(x) for s, n in wanted.items() for x in (s, kept / n)])
         sample = dealt.filter(F.col("shard").isin(list(wanted))).filter(
             F.pmod(F.xxhash64("node", F.lit(level)), F.lit(1 << 20)) < F.element_at(chances, F.col("shard")) * (1 << 20)
         )
         for shard, group in _grouped(sample.select("shard", "vector").toLocalIterator()):
-            table[shard] = centres(np.stack(group), -(-wanted[shard] // SHARD))
+            table[shard] = joined(centres(np.stack(group), -(-wanted[shard] // SHARD)), similarity)
         shared = nodes.sparkSession.sparkContext.broadcast(table)  # at most one centre per sampled vector
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,12 +134,13 @@ def deal_to_shards(nodes: DataFrame, scratch: Scratch, overlap: int) -> DataFram
                 shards = np.array(batch.column(1).to_pylist(), dtype=object)
                 for shard in set(shards):
                     at = np.flatnonzero(shards == shard)
-                    if shard not in shared.value or len(shared.value[shard]) < 2:
+                    if shard not in shared.value or len(shared.value[shard][1]) < 2:
                         rows.append(at)
                         names += [shard] * len(at)
                         continue
-                    near = vectors[at] @ shared.value[shard].T
-                    width = min(overlap, near.shape[1])
+                    middle, starts = shared.value[shard]
+                    near = np.maximum.reduceat(vectors[at] @ middle.T, starts, axis=1)
+                    width = min(OVERLAP, near.shape[1])
                     for column in np.argpartition(-near, width - 1, axis=1)[:, :width].T:
                         rows.append(at)
                         names += [f"{shard}/{c}" for c in column]
@@ -112,10 +149,8 @@ def deal_to_shards(nodes: DataFrame, scratch: Scratch, overlap: int) -> DataFram
                     yield pa.RecordBatch.from_arrays([picked.column(0), pa.array(names), picked.column(2)], ["node", "shard", "vector"])
 
         level += 1
-        before = sum(wanted.values())
-        dealt = scratch.write(f"shards-{overlap}-{level}", dealt.select("node", "shard", "vector").mapInArrow(split, _NODE))
-        if level > 1 and dealt.groupBy("shard").count().agg(F.max("count")).first()[0] >= before:
-            return dealt  # vectors that no centre can part
+        before = wanted
+        dealt = scratch.write(f"shards-{level}", dealt.select("node", "shard", "vector").mapInArrow(split, _NODE))
 
 
 def _grouped(rows) -> list[tuple[str, list[np.ndarray]]]:
@@ -192,9 +227,8 @@ def range_search(vectors: np.ndarray, graph: list[np.ndarray], similarity: float
     return found
 
 
-def _search(nodes: DataFrame, scratch: Scratch, overlap: int, similarity: float) -> DataFrame:
+def _search(nodes: DataFrame, shards: DataFrame, scratch: Scratch, similarity: float) -> DataFrame:
     """(node, links, root): vectors linked to each node and a node of its component, row by row of its shards."""
-    shards = deal_to_shards(nodes, scratch, overlap)
 
     def build(table: pa.Table) -> pa.Table:
         names = table["node"].to_numpy()
@@ -204,7 +238,7 @@ def _search(nodes: DataFrame, scratch: Scratch, overlap: int, similarity: float)
     united = shards.select("node", "shard", "vector").groupBy("shard").applyInArrow(build, "node long, near array<long>")
     united = united.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
     homes = shards.groupBy("node").agg(F.array_sort(F.collect_set("shard")).alias("homes"))
-    ready = scratch.write(f"graph-{overlap}", shards.join(united, "node").join(homes, "node"))
+    ready = scratch.write("graph", shards.join(united, "node").join(homes, "node"))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
@@ -236,11 +270,63 @@ def _search(nodes: DataFrame, scratch: Scratch, overlap: int, similarity: float)
             root[i] = root[root[i]]
         return pa.table({"node": names, "links": links, "root": names[root]})
 
-    return scratch.write(f"found-{overlap}", ready.join(nodes.select("node", "copies"), "node").groupBy("shard").applyInArrow(
+    return scratch.write("found", ready.join(nodes.select("node", "copies"), "node").groupBy("shard").applyInArrow(
         search, "node long, links long, root long"
     ))
 
 
+def _compare(nodes: DataFrame, scratch: Scratch, name: str, similarity: float) -> DataFrame:
+    """(node, links, root) like the search, exact for every link that a crowded node has part in.
+
+    ``nodes`` has node, vector, copies and crowded. The crowded ones are shared block by
+    block, and every task compares its own nodes with the block. A pair is never a row:
+    tasks add up links and join what is connected. Nodes without such links have no row.
+    """
+    crowd = nodes.filter("crowded")
+    size = crowd.agg(F.count("*"), F.max(F.length("vector"))).first()
+    blocks = -(-size[0] // max(min(BLOCK, BLOCK_BYTES // (size[1] or 1)), 1))
+    parts = []
+    for number in range(blocks):
+        block = crowd.filter(F.pmod(F.xxhash64("node"), F.lit(blocks)) == number).select("node", "vector", "copies").toArrow()
+        if not block.num_rows:
+            continue
+        block = block.sort_by("node").combine_chunks()
+        shared = nodes.sparkSession.sparkContext.broadcast(
+            (block["node"].to_numpy(), _matrix(block["vector"]), block["copies"].to_numpy().astype(np.float64))
+        )
+
+        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            names, vectors, copies = shared.value
+            outside, label = np.zeros(len(names)), np.arange(len(names))  # links with nodes that are in no block
+            for batch in batches:
+                for at in range(0, batch.num_rows, 256):
+                    rows = batch.slice(at, 256)
+                    own, crowded = rows.column(0).to_numpy(), rows.column(3).to_numpy(zero_copy_only=False)
+                    near = _matrix(rows.column(1)) @ vectors.T >= similarity
+                    place = np.minimum(np.searchsorted(names, own), len(names) - 1)
+                    near[np.arange(len(own)), place] &= names[place] != own
+                    some = np.flatnonzero(near.any(axis=1))
+                    if not len(some):
+                        continue
+                    near = near[some]
+                    for row in near:
+                        _merge(label, label[row])
+                    weights = np.where(crowded[some], 0, rows.column(2).to_numpy()[some]).astype(np.float64)
+                    outside += weights @ near
+                    yield _links(own[some], near @ copies, names[near.argmax(axis=1)])
+            told = np.flatnonzero((outside > 0) | (label != np.arange(len(names))))
+            yield _links(names[told], outside[told], names[label[told]])
+
+        parts.append(scratch.write(f"{name}-{number}", nodes.select("node", "vector", "copies", "crowded").mapInArrow(
+            scan, "node long, links long, root long"
+        )))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _links(node: np.ndarray, links: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(links.astype(np.int64)), pa.array(root)], ["node", "links", "root"])
+
+
 def _recall(nodes: DataFrame, found: DataFrame, similarity: float) -> float:
     """Share of the links of some vectors, as an exact scan has them, that the search found."""
     some = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").collect()
@@ -278,14 +364,22 @@ def near_duplicates(rows: DataFrame, similarity: float = SIMILARITY) -> DataFram
     length = comparable.groupBy(F.length("vector").alias("l")).count().orderBy(F.desc("count"), "l").first()
     comparable = comparable.filter(F.length("vector") == (length.l if length else 0))
     nodes = scratch.write("nodes", comparable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    overlap = 2
-    found = _search(nodes, scratch, overlap, similarity)
-    while overlap < 16 and _recall(nodes, found, similarity) < RECALL:
-        overlap *= 2
-        found = _search(nodes, scratch, overlap, similarity)
+    shards, crowded = deal_to_shards(nodes, scratch, similarity)
+    rest, parts = nodes, []
+    if crowded:
+        crowd = scratch.write("crowd", shards.filter(F.col("shard").isin(crowded)).select("node").distinct())
+        marked = scratch.write("marked", nodes.join(crowd.withColumn("crowded", F.lit(True)), "node", "left").select(
+            *nodes.columns, F.coalesce("crowded", F.lit(False)).alias("crowded")
+        ))
+        parts.append(_compare(marked, scratch, "crowd-links", similarity))
+        rest, shards = marked.filter("not crowded").drop("crowded"), shards.join(crowd, "node", "left_anti")
+    found = _search(rest, shards, scratch, similarity)
+    if _recall(rest, found, similarity) < RECALL:
+        found = _compare(rest.withColumn("crowded", F.lit(True)), scratch, "all-links", similarity)
+    found = reduce(DataFrame.unionByName, parts, found)
     components = connected_components(found.filter("node != root"), "node", "root")
-    results = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node").join(components, "node", "left").select(
-        "vector", (F.col("links") + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component")
+    results = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(components, "node", "left").select(
+        "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component")
     )
     component = F.coalesce("component", "vec_id")
     return units.join(results, "vector", "left").select(
