@@ -1,11 +1,11 @@
 """Recognise licence notices in documents by their sentences.
 
-Every sentence is normalised (lower case, words and numbers only) and looked up
-among known licence sentences, which gives a document its sequence of sentence
-identifiers. Ordered rules then name the licences: a rule is the sequence of
-identifiers, in order and with nothing recognised in between, that a notice
-consists of. One notice sentence is enough for a reference such as "Released under
-the MIT License."; a full licence text must show its sentences in their order.
+Every sentence, also one wrapped over several lines, is normalised (lower case, words
+and numbers only) and searched for known licence phrases, which gives a document its
+sequence of phrase identifiers. Ordered rules then name the licences: a rule is the
+sequence of identifiers, in order and with nothing recognised in between, that a notice
+consists of. One phrase is enough for a reference such as "Released under the MIT
+License."; a full licence text must show its phrases in their order.
 
 All of it happens within a document's row, so nothing is shuffled.
 """
@@ -34,6 +34,12 @@ NAMES = {
     "CC-BY-NC-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
     "CC-BY-ND-4.0": ["cc by nd 4 0", "creative commons attribution noderivatives 4 0 international license"],
 }
+for _spdx in ["GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0"]:
+    NAMES[f"{_spdx}-or-later"] = [f"{name} {later}" for name in NAMES[_spdx] for later in ("or later", "or any later version", "or at your option any later version")]
+    NAMES[_spdx].append(f"{_spdx.lower().replace('-', ' ').replace('.', ' ')} only")
+for _spdx, _names in NAMES.items():  # licence tags give the SPDX name itself
+    if (_name := _spdx.lower().replace("-", " ").replace(".", " ")) not in _names:
+        _names.append(_name)
 
 # How a notice introduces the name.
 OPENINGS = [
@@ -43,22 +49,30 @@ OPENINGS = [
         ["licensed", "released", "distributed", "available", "published"],
         ["", "the ", "the terms of the "],
     )
-]
+] + ["spdx license identifier "]
 
-# Opening words that identify the sentences of full licence texts.
+# Phrases of full licence texts, as regular expressions.
 TEXT_SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "mit-notice": "the above copyright notice and this permission notice shall be included in all copies",
+    "mit-notice": "the above copyright notice and this permission notice (?:including the next paragraph )?shall be included in all copies",
     "as-is": "the software is provided as is without warranty of any kind",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": "redistributions of source code must retain the above copyright notice",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice",
-    "bsd-name": "neither the name of the copyright holder nor the names of its contributors may be used",
+    "bsd-name": "neither the names? of (?:[^ \\n]+ ){1,12}nor the names of (?:its|their|any|other|[^ \\n]+) ?contributors may be used",
     "apache-use": "you may not use this file except in compliance with the license",
     "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the license",
-    "gpl-redistribute": "this program is free software you can redistribute it and or modify it",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful",
+    "gpl-warranty": "is distributed in the hope that it will be useful",
 }
+for _spdx, _family, _number in [
+    ("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.1", "lesser ", "2 1"), ("LGPL-3.0", "lesser ", "3"), ("AGPL-3.0", "affero ", "3"),
+]:
+    _grant = (
+        "is free software you can redistribute it and or modify it under the terms of the gnu "
+        f"{_family}general public license as published by the free software foundation (?:either )?version {_number} of the license"
+    )
+    TEXT_SENTENCES[f"grant:{_spdx}-or-later"] = f"{_grant} or (?:at your option )?any later version"
+    TEXT_SENTENCES[f"grant:{_spdx}"] = _grant
 
 # Full texts, longest rule first where one begins like another.
 TEXT_RULES = [
@@ -66,22 +80,38 @@ TEXT_RULES = [
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice", "as-is"]),
     ("Apache-2.0", ["ref:Apache-2.0", "apache-use", "apache-as-is"]),
-    ("GPL-3.0-or-later", ["gpl-redistribute", "gpl-warranty"]),
+    *((i.removeprefix("grant:"), [i, "gpl-warranty"]) for i in TEXT_SENTENCES if i.startswith("grant:")),
 ]
 
 
+def _pattern(phrase: str) -> str:
+    """A phrase as it is found in normalised sentences, where words may stand on two lines."""
+    return phrase.replace("[^ \\n]", "\0").replace(" ", "[ \\n]").replace("\0", "[^ \\n]")
+
+
+def _any(phrases: list[str]) -> str:
+    return "(?:" + "|".join(sorted(phrases, key=len, reverse=True)) + ")"
+
+
+# "mit" alone can begin another name, so it must end its line or be listed with others.
+_NAME = _any([n for names in NAMES.values() for n in names if n != "mit"] + ["mit(?= (?:or|and) |\\n|$)"]) + "(?![^ \\n])"
+_REFERENCE = f"(?:^|\\n){_any([o.strip() for o in OPENINGS])} {_NAME}(?: (?:or|and) (?:the )?{_NAME})*"
+_PHRASE = _pattern("|".join([_REFERENCE, *TEXT_SENTENCES.values()]))
+
+
 def _normalised(sentence: Column) -> Column:
-    return F.btrim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " "))
+    """Words and numbers in lower case; line ends, ';' and ':' become line ends, all else single spaces."""
+    words = F.regexp_replace(F.regexp_replace(F.lower(sentence), "[;:]\\s", "\n"), "[^\\p{L}\\p{N}\\n]+", " ")
+    return F.btrim(F.regexp_replace(words, " ?\\n[ \\n]*", "\n"), F.lit(" \n"))
 
 
-def _identifier(sentence: Column) -> Column:
-    """The identifier of a normalised sentence, NULL if it is no known licence sentence."""
-    openings = "|".join(sorted((o.strip() for o in OPENINGS), key=len, reverse=True))
-    name = F.regexp_extract(sentence, f"^(?:{openings}) (.+)$", 1)
+def _identifiers(phrase: Column) -> Column:
+    """The identifiers of a phrase found: one of a licence text, or one for each licence it refers to."""
     known = F.create_map(*[F.lit(x) for spdx, names in NAMES.items() for n in names for x in (n, f"ref:{spdx}")])
-    found = F.when(name != "", F.element_at(known, name))
-    for identifier, opening in TEXT_SENTENCES.items():
-        found = F.when(sentence.startswith(opening), F.lit(identifier)).otherwise(found)
+    names = F.regexp_extract_all(phrase, F.lit(f"(?<![^ \\n]){_pattern(_NAME)}"), F.lit(0))
+    found = F.transform(names, lambda n: F.element_at(known, F.translate(n, "\n", " ")))
+    for identifier, words in reversed(TEXT_SENTENCES.items()):
+        found = F.when(phrase.rlike(f"^(?:{_pattern(words)})$"), F.array(F.lit(identifier))).otherwise(found)
     return found
 
 
@@ -89,19 +119,26 @@ def license_notices(docs: DataFrame) -> DataFrame:
     """One row per document that carries a licence notice: doc_id, licenses, sentences.
 
     ``licenses`` are the distinct licences by SPDX name, sorted; ``sentences`` the
-    recognised (position, identifier) pairs in text order. Documents without a known
+    recognised (position of the sentence, identifier) pairs in text order. Documents without a known
     licence sentence or without text have no row. Rows that share a doc_id are judged
     one by one. Columns other than doc_id and text are ignored.
     """
-    mentions = docs.select("doc_id", "text").filter(F.col("text").rlike("(?i)under|permi|redistribut|software|licen"))
-    # Normalised in a step of its own: an expression named twice inside a lambda runs twice.
-    sentences = F.transform(F.split("text", "(?<=[.!?;:])\\s+|\\s*\\n\\s*"), _normalised)
-    found = mentions.withColumn("sentences", sentences).withColumn(
+    wanted = "(?i)under|permi|distribut|software|licen"
+    mentions = docs.select("doc_id", "text").filter(F.col("text").rlike(wanted))
+    # Each step is a column of its own: an expression named twice inside a lambda runs twice.
+    sentences = F.filter(
+        F.transform(F.split("text", "(?<=[.!?])\\s+"), lambda s, i: F.struct(i.alias("position"), s.alias("text"))),
+        lambda s: s["text"].rlike(wanted),
+    )
+    phrases = F.flatten(F.transform("sentences", lambda s: F.transform(
+        F.regexp_extract_all(_normalised(s["text"]), F.lit(_PHRASE), F.lit(0)),
+        lambda p: F.struct(s["position"].alias("position"), p.alias("phrase")),
+    )))
+    found = mentions.withColumn("sentences", sentences).withColumn("phrases", phrases).filter(F.size("phrases") > 0).withColumn(
         "sentences",
-        F.filter(
-            F.transform("sentences", lambda s, i: F.struct(i.alias("position"), _identifier(s).alias("id"))),
-            lambda s: s["id"].isNotNull(),
-        ),
+        F.flatten(F.transform("phrases", lambda p: F.transform(
+            _identifiers(p["phrase"]), lambda i: F.struct(p["position"].alias("position"), i.alias("id"))
+        ))),
     ).filter(F.size("sentences") > 0).withColumn("ids", F.concat(F.lit(" "), F.array_join("sentences.id", "  "), F.lit(" ")))
     licenses, rest = [], F.col("ids")
     for spdx, rule in TEXT_RULES:
