@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm import (
-    decontamination, html_text, jaccard_join, language, licenses, packing, quality, token_files, toxicity, vector_graph,
+    decontamination, html_text, jaccard_join, language, licenses, packing, quality, token_files, toxicity, vector_codes,
+    vector_graph,
 )
+from martlake.llm.scratch import Scratch
 from martlake.session import configure, new_run_root
 
 
@@ -88,3 +90,13 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     return docs.select("doc_id", identify("text").alias("found")).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous"
     )
+
+
+def vector_code_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding as a 16-part code, with the error of the code and of its label's vectors."""
+    vectors = _table(spark, source_dir, "embeddings")
+    codebooks = vector_codes.train_codebooks(vectors)
+    coded = Scratch(spark, "codes").write("coded", vector_codes.encode_vectors(vectors, codebooks))
+    return vector_codes.with_group_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
+    )
