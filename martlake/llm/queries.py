@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm import (
-    decontamination, html_text, jaccard_join, language, licenses, packing, quality, token_files, toxicity, vector_codes,
-    vector_graph,
+    decontamination, html_text, jaccard_join, language, licenses, packing, quality, substring_dedup, token_files,
+    toxicity, vector_codes, vector_graph,
 )
 from martlake.llm.scratch import Scratch
 from martlake.session import configure, new_run_root
@@ -100,3 +100,8 @@ def vector_code_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return vector_codes.with_group_errors(coded).select(
         "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256")
     )
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document after passages of 20 words or more that stood earlier in the corpus were removed."""
+    return substring_dedup.remove_repeated_passages(_table(spark, source_dir, "documents"))

@@ -36,9 +36,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def words(text: bytes | None) -> list[bytes]:
-    """The lower-cased words of a UTF-8 text, long ones replaced by their digest."""
-    found = text.lower().split() if text else []
+def words(text: bytes | None, lower: bool = True) -> list[bytes]:
+    """The words of a UTF-8 text, A-Z lower-cased unless told otherwise, long ones replaced by their digest."""
+    found = (text.lower() if lower else text).split() if text else []
     if found and max(map(len, found)) > LONG_WORD:
         found = [w if len(w) <= LONG_WORD else hashlib.blake2b(w).hexdigest()[:64].encode() for w in found]
     return found
@@ -71,14 +71,18 @@ def _slab_hashes(part: list[bytes], width: int) -> np.ndarray:
     return total
 
 
+def ordered_hashes(found: list[bytes], width: int = WIDTH) -> np.ndarray:
+    """The hash of every run of ``width`` words, in the order of the text; there must be that many words."""
+    slabs = [_slab_hashes(found[i : i + _SLAB + width - 1], width) for i in range(0, len(found) - width + 1, _SLAB)]
+    return mix(slabs[0] if len(slabs) == 1 else np.concatenate(slabs))
+
+
 def shingle_hashes(text: bytes | None, width: int = WIDTH) -> np.ndarray:
     """The distinct shingle hashes of a text, ascending, as unsigned 64-bit integers."""
     found = words(text)
     if not found:
         return np.zeros(0, dtype=np.uint64)
-    width = min(width, len(found))
-    slabs = [_slab_hashes(found[i : i + _SLAB + width - 1], width) for i in range(0, len(found) - width + 1, _SLAB)]
-    hashes = mix(slabs[0] if len(slabs) == 1 else np.concatenate(slabs))
+    hashes = ordered_hashes(found, min(width, len(found)))
     hashes.sort()
     if len(hashes) > 1:
         keep = np.empty(len(hashes), dtype=bool)
