@@ -6,7 +6,7 @@ the words it covers are removed.
 
 Equal windows have to meet in one place without sending the whole corpus there:
 
-1. Every window has an anchor, the five-word run with the smallest hash in it, so equal
+1. Every window has an anchor, the eight-word run with the smallest hash in it, so equal
    windows have equal anchors. Anchors are counted; a window whose anchor occurs once in
    the corpus is new, and most text is settled by that.
 2. What remains are runs of neighbouring windows with one anchor. Equal runs are merged,
@@ -30,10 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlake.llm.scratch import Scratch
-from martlake.llm.shingles import WIDTH, ordered_hashes, text_bytes, words
+from martlake.llm.shingles import ordered_hashes, text_bytes, words
 from martlake.llm.word_index import BREAK, LONE, WordIndex
 
 WINDOW = 20
+ANCHOR = 8  # words; shorter anchors repeat by chance, longer ones change more often
 _LONGEST = 32  # words in a run of windows
 _RUN = _LONGEST - WINDOW + 1  # windows in it
 SHARD = 16_384  # runs that an index holds, about
@@ -46,10 +47,10 @@ def anchor_runs(found: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """Runs of windows with the same anchor: anchor, first window and number of windows."""
     if len(found) < WINDOW:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    least, span = ordered_hashes(found), 1
+    least, span = ordered_hashes(found, ANCHOR), 1
     place = np.arange(len(least))  # of the anchor; runs end where it moves, so no run repeats a window
-    while span < WINDOW - WIDTH + 1:  # the minimum over 1, 2, 4 and so on hashes
-        step = min(span, WINDOW - WIDTH + 1 - span)
+    while span < WINDOW - ANCHOR + 1:  # the minimum over 1, 2, 4 and so on hashes
+        step = min(span, WINDOW - ANCHOR + 1 - span)
         later = least[step:] < least[:-step]
         least, place = np.where(later, least[step:], least[:-step]), np.where(later, place[step:], place[:-step])
         span += step
@@ -127,17 +128,20 @@ def _contents(waiting: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, runs = text_bytes(batch.column(0)), batch.column(1).to_pylist()
-            for text, places, id_, version in zip(texts, runs, batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                anchors, starts, _ = anchor_runs(words(text, lower=False))
-                places = np.array(places)
-                found, begin = text.split(), places // 64
-                contents = [b" ".join(found[b : b + n + WINDOW - 1]) for b, n in zip(begin.tolist(), (places % 64).tolist())]
-                size = len(places)
+            contents, anchors, begins = [], [], []
+            for text, places in zip(text_bytes(batch.column(0)), batch.column(1).to_pylist()):
+                known, starts, _ = anchor_runs(words(text, lower=False))
+                found, begin = text.split(), np.array(places) // 64
+                anchors.append(known[np.searchsorted(starts, begin)])
+                begins.append(begin)
+                contents += [b" ".join(found[p // 64 : p // 64 + p % 64 + WINDOW - 1]) for p in places]
+            counts = [len(begin) for begin in begins]
+            ids = [np.repeat(batch.column(k).to_numpy(), counts) for k in (2, 3)]
+            if contents:
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(anchors[np.searchsorted(starts, begin)]), pa.array(contents, pa.binary()).cast(pa.string()),
-                        pa.array(np.full(size, id_)), pa.array(np.full(size, version)), pa.array(begin),
+                        pa.array(np.concatenate(anchors)), pa.array(contents, pa.binary()).cast(pa.string()),
+                        *map(pa.array, ids), pa.array(np.concatenate(begins)),
                     ],
                     ["anchor", "content", "id", "version", "start"],
                 )
