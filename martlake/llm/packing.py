@@ -5,9 +5,9 @@ windows; what remains of each document is placed, longest first, into the open
 window that it fills best. A segment tree indexed by remaining capacity finds that
 window in a few steps, however many are open.
 
-Tokens are made once, where the text is read. Only the remainders' lengths are
-dealt out to be packed, and every task packs tens of thousands of them, so the few
-windows it can't fill hardly count.
+Tokens are made once, where the text is read. Only the pieces' lengths are dealt out to
+be packed, and every task packs tens of thousands of them, so the few windows it can't
+fill hardly count. The ids join their places afterwards: no task holds them all.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.llm.scratch import Scratch
 from martlake.llm.shingles import text_bytes
 from martlake.llm.tokens import encoder, vocabulary_path
 
@@ -130,6 +131,15 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     return pieces.repartition("doc_id", "start").mapInPandas(pack, schema)
 
 
+def pack_documents(docs: DataFrame, window: int = WINDOW, vocabulary: str | None = None, end_id: int = END_ID) -> DataFrame:
+    """Cut and pack whole documents (doc_id, text): one row per piece with its ids, sequence_id and offset."""
+    numbered = cut_documents(docs, window, vocabulary, end_id).withColumn("piece", F.monotonically_increasing_id())
+    pieces = Scratch(docs.sparkSession, "packing").write("pieces", numbered)
+    return pieces.select("piece", "ids").join(pack_pieces(pieces.drop("ids"), window), "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"
+    )
+
+
 def sequences(packed: DataFrame, window: int = WINDOW, padding_id: int = END_ID) -> DataFrame:
     """The packed training windows: sequence_id, its ids padded to ``window``, and the documents in it.
 

@@ -11,6 +11,7 @@ is passed to it whole.
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -20,7 +21,11 @@ from martlake.llm.shingles import byte_sums, slice_hashes
 VOCABULARY = "byte_bpe_50k.json"
 _HELD = 1 << 21  # pieces a worker remembers, about 80 MB
 _AT_ONCE = 800_000  # bytes cut into pieces together
-_RARE_SPACES = (b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80")
+# White space besides the space and the line end: ASCII controls, then the characters outside ASCII.
+_OTHER_SPACES = (
+    b"\t", b"\x0b", b"\x0c", b"\r", b"\xc2\x85", b"\xc2\xa0", b"\xe1\x9a\x80", b"\xe2\x81\x9f", b"\xe3\x80\x80",
+)
+_PUNCTUATION_SPACES = re.compile(rb"\xe2\x80[\x80-\x8a\xa8\xa9\xaf]")  # in the block of dashes and quotes
 
 
 def _byte_class(*ranges: tuple[int, int]) -> np.ndarray:
@@ -43,11 +48,9 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 def _evenly_spaced(text: bytes) -> bool:
     """Whether all white space is single spaces or line ends between words."""
-    if len(text.split()) != text.count(b" ") + text.count(b"\n") + 1:
+    if any(space in text for space in _OTHER_SPACES) or b"\xe2\x80" in text and _PUNCTUATION_SPACES.search(text):
         return False
-    if any(s in text for s in _RARE_SPACES):
-        return len(text.decode().split()) == text.count(b" ") + text.count(b"\n") + 1
-    return True
+    return len(text.split()) == text.count(b" ") + text.count(b"\n") + 1
 
 
 def _gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
