@@ -45,7 +45,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Place the documents' tokens in windows of 2048; one row per piece, with its ids."""
-    return packing.pack_pieces(packing.cut_documents(docs))
+    return packing.pack_documents(docs)
 
 
 STAGES = [

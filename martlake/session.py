@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows of whole texts go to Python in batches; short ones keep its share of memory small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
 }
 
 
