@@ -31,3 +31,8 @@ class Scratch:
         """Delete a table that this run wrote and no longer reads."""
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def release(self) -> None:
+        """Free the disks of shuffle files that finished steps left. Spark deletes them as soon as
+        the driver has collected the steps' plans, which by itself may take half an hour."""
+        self.spark.sparkContext._jvm.System.gc()

@@ -225,9 +225,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     common = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
     runs = anchors.join(common, "anchor").groupBy("id", "version").agg(F.collect_set("place").alias("runs"))
     read = scratch.write("documents", _settled(identified.join(runs, ["id", "version"], "left")))
+    scratch.drop("anchors")
+    scratch.release()
     waiting = read.filter("runs is not null")
 
     merged = scratch.write("runs", _earliest(_contents(waiting)))
+    scratch.release()
     crowds = scratch.write("crowds", merged.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"))
     crowded = scratch.write("windows", _earliest(_single_windows(merged.join(crowds, "anchor", "left_semi"))))
     dealt = merged.join(crowds, "anchor", "left_anti").unionByName(crowded)
