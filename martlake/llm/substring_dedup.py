@@ -222,7 +222,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "passages")
     identified = _identified(docs)
     anchors = scratch.write("anchors", _anchors(identified))
-    common = anchors.groupBy("anchor").count().filter("count > 1").select("anchor")
+    # Written first, so that Spark can split an anchor with very many rows when it joins them.
+    common = scratch.write("common", anchors.groupBy("anchor").count().filter("count > 1").select("anchor"))
     runs = anchors.join(common, "anchor").groupBy("id", "version").agg(F.collect_set("place").alias("runs"))
     read = scratch.write("documents", _settled(identified.join(runs, ["id", "version"], "left")))
     scratch.drop("anchors")
