@@ -80,7 +80,7 @@ def merge_load(
     closes a changed version without opening its successor and compares
     with SQL ``<>``.
     """
-    dim, batch = _same_columns(dim, batch, spec)
+    dim, batch = same_columns(dim, batch, spec)
     key_cols, with_keys = null_safe_key(batch, spec.merge_key)
     incoming = first_per_key(with_keys, key_cols, list(spec.tracked)).select(*batch.columns, *key_cols)
     cols = dimension_columns(batch.columns, spec)
@@ -126,7 +126,7 @@ def merge_load(
     return expired.unionByName(versions)
 
 
-def _same_columns(dim: DataFrame, batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+def same_columns(dim: DataFrame, batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Add to each side, as typed NULLs, source columns that only the other one has."""
     own = {spec.surrogate_key, *VERSION_COLUMNS}
     for c in [c for c in batch.columns if c not in dim.columns]:

@@ -6,17 +6,17 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.functions.columns import date_of_utc, load_time, same_key
+from martlake.functions.columns import all_of, date_of_utc, load_time, same_key, surrogate_key
 from martlake.operators.dedup import first_per_key
 from martlake.operators.scd2 import (
-    deliveries, initial_load, merge_load, null_safe_key, rebuild_history, with_change_flags,
+    deliveries, initial_load, merge_load, null_safe_key, rebuild_history, same_columns, with_change_flags,
 )
 from martlake.plans.context import Warehouse, lit_date, stamp_ingested_at
 from martlake.session import new_run_root
-from martlake.sources.store import TableStore
+from martlake.sources.store import SLICE, TABLE, TableStore
 from martlake.specs import ALL_SPECS, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TableSpec
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,37 @@ class LoadOrderError(ValueError):
     """A load is not later than the newest version already in the dimension."""
 
 
+BUCKET_ROWS = 4_000_000  # active versions in a bucket when a dimension is first loaded
+
+
+def active_table(table: str) -> str:
+    """Where a dimension's active versions are stored; closed ones lie in ``table`` itself."""
+    return f"{table}_active"
+
+
+def _bucket_name(spec: TableSpec, buckets: int) -> Column:
+    bucket = F.pmod(F.xxhash64(*spec.merge_key), F.lit(buckets)) if buckets > 1 else F.lit(0)
+    return F.format_string(f"%05d-of-{buckets:05d}", bucket)
+
+
+def _placed(versions: DataFrame, spec: TableSpec, table: str, buckets: int) -> DataFrame:
+    """Say where each version is stored: active ones in their key's bucket, closed ones with the load that closed them."""
+    active = F.col("is_active") == 1
+    return versions.withColumn(TABLE, F.when(active, active_table(table)).otherwise(table)).withColumn(
+        SLICE, F.when(active, _bucket_name(spec, buckets)).otherwise(date_of_utc("effective_to").cast("string"))
+    )
+
+
+def _bucket_count(store: TableStore, table: str) -> int:
+    return int(store.slices(active_table(table))[0].rpartition("-")[2])
+
+
+def _publish_versions(store: TableStore, versions: DataFrame, slices: list[tuple[str, str]], buckets: int) -> None:
+    if buckets > 1:  # few files per bucket, however many tasks have rows of it
+        versions = versions.hint("rebalance", TABLE, SLICE)
+    store.publish(store.put_slices(versions, slices))
+
+
 def load_dimension(
     store: TableStore,
     spec: TableSpec,
@@ -37,12 +68,12 @@ def load_dimension(
 ) -> DataFrame:
     """Apply one extract to the stored dimension and publish the result.
 
-    The first load becomes the initial version set; later loads are merged
-    into the newest active set. A load writes only what it can change: the
-    new active set and the versions it closed, as its own slice, so expired
-    history is never rewritten, a table the load reads is never overwritten,
-    and a load dated at or before the newest one already applied is refused.
-    Returns the whole dimension after the load.
+    Active versions are stored in buckets by merge key. A load reads and rewrites
+    only the buckets that its keys fall into, and adds the versions it closed as a
+    slice of its own; one marker publishes both. Expired history and other buckets stay
+    as they are, a table the load reads is never overwritten, and a load dated at or
+    before the newest one is refused (see ``backfill_dimension``). Returns the whole
+    dimension after the load.
     """
     table = table or spec.dim_table
     as_of = load_time(lit_date(load_date))
@@ -51,35 +82,115 @@ def load_dimension(
     if done and key <= done[-1]:
         raise LoadOrderError(f"{table}: load {key} is not later than {done[-1]}")
     if not done:
+        buckets = 1 + batch.count() // BUCKET_ROWS
+        touched = [f"{b:05d}-of-{buckets:05d}" for b in range(buckets)]
         changed = initial_load(batch, spec, as_of)
     else:
-        active = store.read(table, [done[-1]]).filter(F.col("is_active") == 1)
-        changed = merge_load(active, batch, spec, as_of, reopen, null_safe)
-    store.write(table, changed, key, partition_by=["is_active"])
+        buckets = _bucket_count(store, table)
+        names = batch.select(_bucket_name(spec, buckets)).distinct().collect() if buckets > 1 else [("00000-of-00001",)]
+        touched = sorted(name for name, in names)
+        if touched:
+            changed = merge_load(store.read(active_table(table), touched), batch, spec, as_of, reopen, null_safe)
+        else:
+            changed = initial_load(batch, spec, as_of)
+    slices = [(table, key), *((active_table(table), name) for name in touched)]
+    _publish_versions(store, _placed(changed, spec, table, buckets), slices, buckets)
     return read_dimension(store, table)
 
 
-def read_dimension(store: TableStore, table: str, up_to: str | None = None) -> DataFrame | None:
-    """A stored dimension as it stood after load ``up_to`` (default: the newest load).
+def backfill_dimension(store: TableStore, spec: TableSpec, batch: DataFrame, load_date, later: DataFrame) -> None:
+    """Apply an extract that arrived after later ones were loaded, as if it had come in time.
 
-    Each load publishes its active set and the versions it closed, split by
-    ``is_active``. Expired versions never change, so the dimension is the
-    closed part of every load so far plus the newest load's active set;
-    partition pruning keeps earlier active sets unread.
+    ``later`` holds the staged rows of all later extracts. Only keys of ``batch`` can
+    change, and only between their valid version at the load's time and their next
+    delivery. Where the late row differs from that version, the version is cut there. The
+    late row then lasts until the next delivery; if that one brought the same values, the two
+    are joined to one version; if it had repeated the older version and so opened none,
+    it does now. Only slices with such versions are rewritten, and all are published at
+    once. An extract that was loaded before changes nothing.
     """
-    keys = [k for k in store.slices(table) if up_to is None or k <= up_to]
-    if not keys:
+    table, key = spec.dim_table, str(load_date)
+    loads = store.slices(table)
+    if key in loads:
+        return
+    if not loads or key > loads[-1]:
+        load_dimension(store, spec, batch, load_date)
+        return
+    versions = read_dimension(store, table)
+    for _ in range(2):  # columns that only one of the three has
+        versions, batch = same_columns(versions, batch, spec)
+        versions, later = same_columns(versions, later, spec)
+    columns, staged, tracked = versions.columns, batch.columns, list(spec.tracked)
+
+    def packed(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias(name))
+
+    keys, rows = null_safe_key(batch, spec.merge_key)
+    late = packed(first_per_key(rows, keys, tracked), keys, "late")
+    following = null_safe_key(later, spec.merge_key)[1].join(late.select(*keys), keys, "left_semi")
+    following = packed(first_per_key(following, keys, ["extract_date", *tracked]), keys, "next")
+    at = load_time(lit_date(load_date))
+    known = packed(null_safe_key(versions, spec.merge_key)[1], keys, "v")
+    valid = known.filter((F.col("v.effective_from") < at) & (F.col("v.effective_to").isNull() | (F.col("v.effective_to") > at)))
+    opened = known.select(*keys, F.col("v.effective_from").alias("_from"), F.col("v").alias("then"))
+    met = late.join(following, keys, "left").withColumn("_from", load_time("next.extract_date")).join(
+        valid.withColumnRenamed("v", "now"), keys, "left"
+    ).join(opened, [*keys, "_from"], "left")
+
+    def same(a: str, b: str) -> Column:
+        return all_of([F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in tracked])
+
+    def version(row: str, start: Column, end: Column) -> Column:
+        return F.struct(
+            *[F.col(f"{row}.{c}").alias(c) for c in staged],
+            surrogate_key([f"{row}.{k}" for k in spec.merge_key], start).alias(spec.surrogate_key),
+            start.alias("effective_from"), end.cast("timestamp").alias("effective_to"),
+            F.when(end.isNull(), 1).otherwise(0).alias("is_active"),
+        )
+
+    def change(added: bool, row: Column, when: Column) -> Column:
+        return F.when(when, F.struct(F.lit(added).alias("_added"), *[row[c].alias(c) for c in columns]))
+
+    had, goes_on = F.col("now").isNotNull(), F.col("next").isNotNull()
+    joins = goes_on & same("late", "next")
+    end = F.when(joins, F.col("then.effective_to")).when(goes_on, F.col("_from"))
+    reopened = goes_on & ~joins & F.col("then").isNull()
+    changes = met.filter(~had | ~same("now", "late")).select(F.inline(F.filter(F.array(
+        change(False, F.col("now"), had), change(False, F.col("then"), joins),
+        change(True, version("now", F.col("now.effective_from"), at), had), change(True, version("late", at, end), F.lit(True)),
+        change(True, version("next", F.col("_from"), F.col("now.effective_to")), reopened),
+    ), lambda c: c.isNotNull()))).checkpoint(eager=True)
+
+    buckets = _bucket_count(store, table)
+    touched = {tuple(r) for r in _placed(changes, spec, table, buckets).select(TABLE, SLICE).distinct().collect()}
+    stored = [store.read(t, [k for name, k in touched if name == t]) for t in (table, active_table(table))]
+    kept = changes.filter("_added").drop("_added")
+    gone = changes.filter("not _added").select(spec.surrogate_key)
+    for slices in stored:
+        if slices is not None:
+            kept = kept.unionByName(slices.join(gone, spec.surrogate_key, "left_anti"), allowMissingColumns=True)
+    _publish_versions(store, _placed(kept.select(*columns), spec, table, buckets), sorted(touched | {(table, key)}, reverse=True), buckets)
+
+
+def read_dimension(store: TableStore, table: str, up_to: str | None = None) -> DataFrame | None:
+    """A stored dimension, or how it stood after load ``up_to``: later versions are left out
+    and the ones they closed are open again."""
+    active = store.read(active_table(table))
+    if active is None:
         return None
-    out = store.read(table, [keys[-1]])
-    for k in keys[:-1]:
-        out = out.unionByName(store.read(table, [k]).filter(F.col("is_active") == 0), allowMissingColumns=True)
-    return out
+    out = active.unionByName(store.read(table), allowMissingColumns=True)
+    if up_to is None:
+        return out
+    at = load_time(F.lit(up_to).cast("date"))
+    open_then = F.col("effective_to").isNull() | (F.col("effective_to") > at)
+    return out.filter(F.col("effective_from") <= at).withColumn("is_active", open_then.cast("int")).withColumn(
+        "effective_to", F.when(~open_then, F.col("effective_to"))
+    )
 
 
 def active_dimension(store: TableStore, table: str) -> DataFrame | None:
-    """The newest active set of a stored dimension, without reading any history."""
-    keys = store.slices(table)
-    return store.read(table, keys[-1:]).filter(F.col("is_active") == 1) if keys else None
+    """The active versions of a stored dimension, without reading any history."""
+    return store.read(active_table(table))
 
 
 def replay_dimension(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from martlake.functions.columns import load_time
 from martlake.operators.scd2 import initial_load
 from martlake.plans.context import Warehouse, lit_date, stamp_ingested_at
-from martlake.plans.dimensions import active_dimension, load_dimension, read_dimension
+from martlake.plans.dimensions import active_dimension, backfill_dimension, load_dimension, read_dimension
 from martlake.plans.facts import (
     daily_sales_by_date_from,
     fact_customer_sales_from,
@@ -30,16 +30,23 @@ from martlake.plans.facts import (
     fact_sales_from,
     sales_lines_from,
 )
-from martlake.plans.ingest import extract_dates, ingest
+from martlake.plans.ingest import extract_dates, ingest, ingest_load
 from martlake.plans.quality import gate_from, report_from, staging_counts
 from martlake.session import configure, new_run_root
 from martlake.sources.files import read_raw, write_legacy_parquet
 from martlake.sources.store import TableStore
-from martlake.specs import ALL_SPECS, INGEST_ORDER, ORDER_ITEMS, ORDERS, TableSpec
+from martlake.specs import ALL_SPECS, INGEST_ORDER, ORDER_ITEMS, ORDERS, SPECS_BY_NAME, TableSpec
 
 log = logging.getLogger(__name__)
 
 FACT_TABLES = ("fact_sales", "fact_customer_sales", "fact_daily_sales_summary", "daily_sales_by_date")
+# Their columns of units and of money.
+FACT_TOTALS = {
+    "fact_sales": ("total_quantity_sold", "total_sales_amount"),
+    "fact_customer_sales": ("quantity", "total_amount"),
+    "fact_daily_sales_summary": ("total_qty", "total_revenue"),
+    "daily_sales_by_date": ("total_qty", "total_revenue"),
+}
 LOADS = "_loads"
 
 
@@ -117,7 +124,15 @@ def refresh(
         side_by_side(loads, step)
         store.write(LOADS, spark.createDataFrame([(d,)], "extract_date date"), key)
 
-    dims = {s.name: _or_empty(active_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS}
+    rebuild_facts(store, {s.name: _or_empty(active_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS})
+    for name in FACT_TABLES:
+        step(f"build {name}")
+    return table_sizes(store)
+
+
+def rebuild_facts(store: TableStore, dims: dict[str, DataFrame]) -> None:
+    """Write the four sales facts from current dimension versions and publish them as one unit:
+    a run that fails leaves all four as they were."""
     lines = sales_lines_from(dims["order_items"], dims["orders"], dims["customers"], dims["products"], dims["stores"])
     builders = {
         "fact_sales": fact_sales_from,
@@ -125,10 +140,87 @@ def refresh(
         "fact_daily_sales_summary": fact_daily_sales_summary_from,
         "daily_sales_by_date": daily_sales_by_date_from,
     }
-    side_by_side(
-        {f"build {name}": (lambda name=name: store.write(name, builders[name](lines))) for name in FACT_TABLES}, step
-    )
-    return table_sizes(store)
+    store.publish(side_by_side({name: (lambda name=name: store.put(name, builders[name](lines))) for name in FACT_TABLES}))
+
+
+class DimensionMissing(RuntimeError):
+    """A dimension has never been stored, so no fact can be built from it."""
+
+
+def facts_from_store(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the sales facts of a warehouse folder from its stored dimensions alone.
+
+    Neither raw nor staged extracts are read, and no dimension changes. If one is missing
+    or can't be read, the run fails and the stored facts stay as they were. Returns
+    the control totals of each fact: rows, units and money.
+    """
+    store = TableStore(configure(spark), root)
+    dims = {s.name: active_dimension(store, s.dim_table) for s in ALL_SPECS}
+    missing = [SPECS_BY_NAME[name].dim_table for name, dim in dims.items() if dim is None]
+    if missing:
+        raise DimensionMissing(f"not stored in {root}: {', '.join(missing)}")
+    rebuild_facts(store, dims)
+    totals = None
+    for name, (units, money) in FACT_TOTALS.items():
+        total = store.read(name).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+            F.sum(units).cast("bigint").alias("total_quantity"), F.sum(money).cast("decimal(38,2)").alias("total_amount"),
+        )
+        totals = total if totals is None else totals.unionByName(total)
+    return totals
+
+
+def facts_from_stored_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the warehouse, then rebuild its facts in a run of their own and report their control totals."""
+    root = new_run_root(spark, "warehouse")
+    refresh(spark, source_dir, root)
+    return facts_from_store(spark, root)
+
+
+def backfill(spark: SparkSession, source_dir: str, root: str, extract_date) -> None:
+    """Bring an extract of ``source_dir`` into a warehouse folder that has later ones already.
+
+    The extract is staged, spliced into the history of all five dimensions, and the facts
+    are rebuilt from them. Doing it again changes nothing.
+    """
+    store, key = TableStore(configure(spark), root), str(extract_date)
+
+    def splice(spec: TableSpec) -> None:
+        staged = store.read(spec.staged_table)
+        batch = store.read(spec.staged_table, [key])
+        backfill_dimension(store, spec, batch, extract_date, staged.filter(F.col("extract_date") > lit_date(extract_date)))
+
+    for spec in INGEST_ORDER:
+        if not store.has(spec.staged_table, key):
+            ingest(spark, spec, source_dir, store, extract_date)
+    side_by_side({s.dim_table: (lambda s=s: splice(s)) for s in ALL_SPECS})
+    rebuild_facts(store, {s.name: active_dimension(store, s.dim_table) for s in ALL_SPECS})
+
+
+def warehouse_backfill(spark: SparkSession, source_dir: str, late_extract=None) -> DataFrame:
+    """Load all extracts but ``late_extract`` (default: the second-earliest), then that one, and
+    report per dimension how many versions it added and removed."""
+    root = new_run_root(configure(spark), "warehouse")
+    store = TableStore(spark, root)
+    dates = extract_dates(spark, source_dir)
+    late = late_extract or (dates[1] if len(dates) > 1 else None)
+    for d in dates:
+        if d != late:
+            ingest_load(spark, source_dir, store, d)
+            side_by_side({s.dim_table: (lambda s=s: load_dimension(store, s, store.read(s.staged_table, [str(d)]), d)) for s in ALL_SPECS})
+    before = {s.name: _or_empty(read_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS}
+    if late:
+        backfill(spark, source_dir, root, late)
+    report = None
+    for spec in ALL_SPECS:
+        old, new = before[spec.name], _or_empty(read_dimension(store, spec.dim_table), spark, spec)
+        versions = [df.select(*[c for c in new.columns if c != spec.surrogate_key]) for df in (old, new)]
+        counts = [versions[0], versions[1], versions[1].subtract(versions[0]), versions[0].subtract(versions[1])]
+        row = spark.range(1).select(F.lit(spec.name).alias("table_name"))
+        for name, df in zip(("rows_before", "rows_after", "versions_added", "versions_removed"), counts):
+            row = row.crossJoin(df.agg(F.count(F.lit(1)).alias(name)))
+        report = row if report is None else report.unionByName(row)
+    return report
 
 
 def _or_empty(dim: DataFrame | None, spark: SparkSession, spec: TableSpec) -> DataFrame:
@@ -139,19 +231,19 @@ def _or_empty(dim: DataFrame | None, spark: SparkSession, spec: TableSpec) -> Da
     return initial_load(nothing, spec, F.current_timestamp())
 
 
-def side_by_side(tasks: dict, step) -> None:
+def side_by_side(tasks: dict, step=lambda name: None) -> list:
     """Run independent jobs concurrently (Spark schedules jobs from several threads at
-    once), then count each finished one as a step. The first error is raised after
-    every job has ended, so no write is left running."""
+    once), count each finished one as a step and return their results. The first error is
+    raised after every job has ended, so no write is left running."""
     if not tasks:
-        return
+        return []
     with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
         futures = {name: pool.submit(fn) for name, fn in tasks.items()}
         wait(list(futures.values()))
-    for name, future in futures.items():
-        future.result()
+    results = [future.result() for future in futures.values()]
     for name in futures:
         step(name)
+    return results
 
 
 def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
