@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.functions.columns import all_of, date_of_utc, load_time, same_key, surrogate_key
+from martlake.functions.columns import all_of, any_of, date_of_utc, load_time, same_key, surrogate_key
 from martlake.operators.dedup import first_per_key
 from martlake.operators.scd2 import (
     deliveries, initial_load, merge_load, null_safe_key, rebuild_history, same_columns, with_change_flags,
@@ -172,6 +172,35 @@ def backfill_dimension(store: TableStore, spec: TableSpec, batch: DataFrame, loa
     _publish_versions(store, _placed(kept.select(*columns), spec, table, buckets), sorted(touched | {(table, key)}, reverse=True), buckets)
 
 
+def erase_values(store: TableStore, spec: TableSpec, ids: DataFrame, columns: list[str]) -> None:
+    """Set ``columns`` to NULL in every stored row of the listed ids, old versions and staged extracts included.
+
+    ``ids`` has the first column of the merge key. Keys, validity and all other columns stay,
+    and no version is added, dropped or merged. Only slices that still hold such values are
+    rewritten, and all of them are published at once, so erasing again changes nothing.
+    Readers no longer see the old files; deleting them is left to the storage's retention rules.
+    """
+    key, tables = spec.merge_key[0], (spec.dim_table, active_table(spec.dim_table), spec.staged_table)
+    listed = ids.select(F.col(key).alias("_id")).filter("_id is not null").distinct()
+    written = []
+    for table in tables:
+        rows = store.read(table)
+        if rows is None:
+            continue
+        if table == spec.staged_table:
+            rows = rows.withColumn(TABLE, F.lit(table)).withColumn(SLICE, F.col("extract_date").cast("string"))
+        else:
+            rows = _placed(rows, spec, spec.dim_table, _bucket_count(store, spec.dim_table))
+        marked = rows.join(listed, F.col(key) == F.col("_id"), "left")
+        holds = F.col("_id").isNotNull() & any_of([F.col(c).isNotNull() for c in columns])
+        touched = [r[0] for r in marked.filter(holds).select(SLICE).distinct().collect()]
+        if touched:
+            erased = marked.filter(F.col(SLICE).isin(touched)).withColumns({c: F.when(F.col("_id").isNull(), F.col(c)) for c in columns})
+            written += store.put_slices(erased.select(rows.columns), [(table, name) for name in touched])
+    if written:
+        store.publish(written)
+
+
 def read_dimension(store: TableStore, table: str, up_to: str | None = None) -> DataFrame | None:
     """A stored dimension, or how it stood after load ``up_to``: later versions are left out
     and the ones they closed are open again."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlake.functions.columns import nulls_last_struct
 from martlake.plans.context import Warehouse
 from martlake.session import new_run_root
 from martlake.sources.store import TableStore
@@ -261,3 +262,44 @@ def sales_preview(spark: SparkSession, source_dir: str, rows: int = 10) -> DataF
         F.col("total_sales_amount").desc_nulls_last(), F.col("store_id").asc_nulls_last(),
         F.col("product_id").asc_nulls_last(),
     ).limit(rows)
+
+
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From the value of all raw order lines to the total of the sales facts, step by step.
+
+    Every raw row has one fate: passed over for another row of its key and extract, kept
+    but replaced later (or a repetition), active without an order, or in the facts, once
+    per active version of its order. Steps 1 to 5 add up to step 6, which is counted
+    from the sales lines themselves.
+    """
+    wh = Warehouse(spark, source_dir)
+    amount = F.coalesce(line_amount(), F.lit(0))
+    keys = [*ORDER_ITEMS.merge_key, "extract_date"]
+    packed = nulls_last_struct(list(ORDER_ITEMS.tracked))
+    per_load = wh.raw(ORDER_ITEMS).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(amount).alias("total"), F.min(packed).alias("kept")
+    ).withColumn("one", F.coalesce(line_amount("kept.o1v", "kept.o0v"), F.lit(0)))
+    raw = per_load.agg(
+        F.sum("n").alias("n1"), F.sum("total").alias("a1"), F.count(F.lit(1)).alias("kept"), F.sum("one").alias("kept_amount")
+    )
+    per_order = wh.current_values(ORDERS).groupBy("order_id").agg(F.count(F.lit(1)).alias("versions"))
+    lines = wh.current_values(ORDER_ITEMS).select("order_id", amount.alias("one")).join(per_order, "order_id", "left")
+    lost, extra = F.col("versions").isNull(), F.coalesce(F.col("versions") - 1, F.lit(0))
+    active = lines.agg(
+        F.count(F.lit(1)).alias("active"), F.sum("one").alias("active_amount"), F.count_if(lost).alias("n4"),
+        F.sum(F.when(lost, F.col("one"))).alias("a4"), F.sum(extra).alias("n5"),
+        F.sum(extra.cast("decimal(10,0)") * F.col("one").cast("decimal(25,2)")).alias("a5"),
+    )
+    fact = sales_lines_of(wh, lookups=False).agg(F.count(F.lit(1)).alias("n6"), F.sum("line_amount").alias("a6"))
+    sums = raw.crossJoin(active).crossJoin(fact).na.fill(0)  # one row each
+    steps = [
+        ("raw", "n1", "a1"), ("repeated_in_extract", "kept - n1", "kept_amount - a1"),
+        ("superseded", "active - kept", "active_amount - kept_amount"), ("without_order", "-n4", "-a4"),
+        ("several_orders", "n5", "a5"), ("fact", "n6", "a6"),
+    ]
+    return sums.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(number).alias("step_no"), F.lit(step).alias("step"), F.expr(n).cast("bigint").alias("lines"),
+            F.expr(a).cast(MONEY_SUM).alias("amount"),
+        ) for number, (step, n, a) in enumerate(steps, start=1)
+    ])))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.plans.context import lit_date, stamp_ingested_at
 from martlake.session import configure, new_run_root
-from martlake.sources.files import EXTENSIONS, read_raw
+from martlake.sources.files import EXTENSIONS, delivered_dates, format_of, raw_path, read_raw
 from martlake.sources.store import TableStore
 from martlake.specs import CUSTOMERS, INGEST_ORDER, ORDER_ITEMS, ORDERS, PRODUCTS, STORES, TableSpec
 
@@ -27,11 +27,16 @@ class IngestError(RuntimeError):
 
 def extract_dates(spark: SparkSession, source_dir: str, specs=INGEST_ORDER, fmt: str = "parquet") -> list:
     """Every extract date delivered for any of ``specs``, oldest first."""
-    dates = None
+    known, dates = set(), None
     for spec in specs:
-        d = read_raw(spark, source_dir, spec, fmt).select("extract_date")
-        dates = d if dates is None else dates.unionByName(d)
-    return sorted(r[0] for r in dates.distinct().collect())
+        listed = delivered_dates(spark, raw_path(source_dir, spec, format_of(spec, fmt)))
+        known.update(listed)
+        if not listed:
+            d = read_raw(spark, source_dir, spec, fmt).select("extract_date")
+            dates = d if dates is None else dates.unionByName(d)
+    if dates is not None:
+        known.update(r[0] for r in dates.distinct().collect())
+    return sorted(known)
 
 
 def ingest(spark: SparkSession, spec: TableSpec, source_dir: str, store: TableStore, extract_date,

@@ -8,13 +8,14 @@ counts all come from one grouping.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import email_malformed, url_malformed
-from martlake.plans.context import Warehouse, stamp_ingested_at
-from martlake.plans.ingest import ingest_all_into
-from martlake.session import new_run_root
+from martlake.plans.context import Warehouse, lit_date, stamp_ingested_at
+from martlake.plans.ingest import extract_dates, ingest_all_into, ingest_load
+from martlake.session import configure, new_run_root
+from martlake.sources.files import read_raw
 from martlake.sources.store import TableStore
 from martlake.specs import ALL_SPECS, ORDER_ITEMS, ORDERS, TableSpec
 
@@ -392,3 +393,34 @@ def dq_staging_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return newest.select(
         "table_name", "newest_staged", newest_raw.alias("newest_raw"), F.datediff(newest_raw, "newest_staged").alias("lag_days")
     )
+
+
+HISTORY = "dq_history"
+
+
+def record_quality(spark: SparkSession, source_dir: str, store: TableStore, extract_date) -> None:
+    """Stage one extract, run its checks and keep the counts; an earlier record of the extract is replaced."""
+    ingest_load(spark, source_dir, store, extract_date)
+    raws = {s.name: read_raw(spark, source_dir, s).filter(F.col("extract_date") == lit_date(extract_date)) for s in ALL_SPECS}
+    counts = staging_counts(raws, {s.name: store.read(s.staged_table, [str(extract_date)]) for s in ALL_SPECS}).checkpoint()
+    checks = report_from(counts).drop("passed").join(counts.select("extract_date", "table_name", "staged_rows"), ["extract_date", "table_name"])
+    store.write(HISTORY, checks, str(extract_date))
+
+
+def quality_history(store: TableStore) -> DataFrame | None:
+    """All recorded checks with their share of the staged rows, now and in the last extract before that had rows."""
+    earlier = Window.partitionBy("table_name", "check_name").orderBy("extract_date").rowsBetween(Window.unboundedPreceding, -1)
+    history = store.read(HISTORY)
+    share = F.when(F.col("staged_rows") > 0, F.col("violations") / F.col("staged_rows"))
+    return history and history.select(
+        "extract_date", "table_name", "check_name", "violations", F.col("staged_rows").cast("bigint"), share.alias("violation_share")
+    ).withColumn("previous_share", F.last("violation_share", ignorenulls=True).over(earlier))
+
+
+def dq_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the extracts one by one as they arrive, and report from the stored counts alone."""
+    store = TableStore(configure(spark), new_run_root(spark))
+    for d in extract_dates(spark, source_dir):
+        if not store.has(HISTORY, str(d)):
+            record_quality(spark, source_dir, store, d)
+    return quality_history(store)

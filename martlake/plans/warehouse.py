@@ -14,6 +14,7 @@ uninterrupted one, and no extract is merged twice.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,7 @@ def refresh(
     tolerance: float = 0.05,
     max_steps: int | None = None,
     raise_on_gate_failure: bool = False,
+    formats: str | Mapping[str, str] = "parquet",
 ) -> DataFrame:
     """Run (or resume) the warehouse in ``root`` from the raw extracts in ``source_dir``.
 
@@ -85,24 +87,25 @@ def refresh(
     bounded pieces. When an extract fails its quality gate, no dimension is
     loaded from it or from any later extract; the facts are built from the
     dimensions as they stand, and the verdicts stay in ``dq_gate`` (or
-    ``GateFailed`` is raised with ``raise_on_gate_failure``). Returns one row
-    per written table with its row count.
+    ``GateFailed`` is raised with ``raise_on_gate_failure``). ``formats`` names
+    the format of the raw extracts, one for all or one by table (see
+    ``DELIVERED_FORMATS``). Returns one row per written table with its row count.
     """
     configure(spark)
     if root.rstrip("/") == source_dir.rstrip("/"):
         raise ValueError("the warehouse folder must differ from the folder of raw extracts")
     store = TableStore(spark, root)
     step = _Steps(max_steps)
-    raws = {s.name: read_raw(spark, source_dir, s) for s in ALL_SPECS}
+    raws = {s.name: read_raw(spark, source_dir, s, formats) for s in ALL_SPECS}
     loaded = set(store.slices(LOADS))
 
-    for d in extract_dates(spark, source_dir, INGEST_ORDER):
+    for d in extract_dates(spark, source_dir, INGEST_ORDER, formats):
         key = str(d)
         if key in loaded:
             continue
         for spec in INGEST_ORDER:  # one after the other: a failure leaves the later tables unstaged
             if not store.has(spec.staged_table, key):
-                ingest(spark, spec, source_dir, store, d)
+                ingest(spark, spec, source_dir, store, d, formats)
                 step(f"stage {spec.name} {key}")
         staged = {s.name: store.read(s.staged_table, [key]) for s in ALL_SPECS}
         raw_d = {n: r.filter(F.col("extract_date") == lit_date(d)) for n, r in raws.items()}

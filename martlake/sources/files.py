@@ -7,6 +7,10 @@ spent on inference and types never drift between extracts.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -14,6 +18,9 @@ from martlake.specs import TableSpec
 
 EXTENSIONS = {"parquet": "parquet", "json": "json", "csv": "txt"}
 
+# How the source systems deliver each table.
+DELIVERED_FORMATS = {"customers": "json", "products": "json", "stores": "json", "orders": "parquet", "order_items": "csv"}
+
 
 def scan_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """JSON Lines; the schema is inferred when none is given."""
@@ -48,20 +55,39 @@ def with_extra_columns(declared: StructType, found: StructType) -> StructType:
     return StructType(list(declared.fields) + extra)
 
 
-def read_raw(spark: SparkSession, source_dir: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
+def format_of(spec: TableSpec, fmt: str | Mapping[str, str]) -> str:
+    """The format of one table, given one for all or one by table name."""
+    return fmt if isinstance(fmt, str) else fmt[spec.name]
+
+
+def read_raw(spark: SparkSession, source_dir: str, spec: TableSpec, fmt: str | Mapping[str, str] = "parquet") -> DataFrame:
     """All extracts of one raw table, read with its declared schema.
 
     Parquet files describe themselves, so columns the source added beyond the
     declared ones are carried through; for text formats the declared schema
-    is the whole schema.
+    is the whole schema. Extracts may lie in folders of their own, named
+    ``extract_date=<date>``; then a line of text that can't be parsed still has its
+    extract_date, with NULL in every other column.
     """
+    fmt = format_of(spec, fmt)
     path = raw_path(source_dir, spec, fmt)
     schema = spec.schema
     if fmt == "parquet":
-        schema = with_extra_columns(schema, spark.read.parquet(path).schema)
+        try:
+            schema = with_extra_columns(schema, spark.read.parquet(path).schema)
+        except AnalysisException as error:  # a folder without files holds a table without rows
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
     return scan(spark, path, fmt, schema)
 
 
+def delivered_dates(spark: SparkSession, path: str) -> list[date]:
+    """Dates of the extracts that lie in folders of their own below ``path``, read off the folders' names."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/extract_date=*")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    return [date.fromisoformat(status.getPath().getName().partition("=")[2]) for status in found]
+
+
 def sink_parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace a Parquet folder. Never point it at a folder the plan reads."""
     writer = df.write.mode("overwrite")
