@@ -8,6 +8,7 @@ more than the current stage. All but the last return documents with their column
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.llm import decontamination, jaccard_join, language, packing, toxicity
 from martlake.llm.scratch import Scratch
@@ -32,9 +33,21 @@ def remove_unknown_languages(spark: SparkSession, docs: DataFrame, source_dir: s
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of similar ones."""
-    copies = jaccard_join.similar_documents(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return _without(docs, copies)
+    """Keep one document, the one with the smallest id, of each group of similar ones.
+
+    Of rows that share an id one stays. A document without an id goes by its text: it
+    stays only if no document with an id is similar.
+    """
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)  # beyond all ids
+    keyed = docs.withColumn("_key", F.coalesce("doc_id", by_text))
+    scratch = Scratch(spark, "copies")
+    similar = jaccard_join.similar_documents(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    copies = similar.filter("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    repeated = scratch.write("repeated", keyed.groupBy("_key").count().filter("count > 1").select("_key"))
+    copies = scratch.write("copies", copies)
+    once = keyed.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    rest = keyed.join(repeated, "_key", "left_anti").unionByName(once)
+    return rest.join(copies, "_key", "left_anti").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
