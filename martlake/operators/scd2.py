@@ -126,6 +126,20 @@ def merge_load(
     return expired.unionByName(versions)
 
 
+def conformed(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """A delivery with the declared columns in their declared names, order and types.
+
+    Names match in any case, a declared column that didn't come is NULL, and columns of the
+    source's own follow in lower case. A value that doesn't fit its declared type fails the load.
+    """
+    found = {c.lower(): c for c in batch.columns}
+    declared = [
+        (F.col(f"`{found[f.name]}`") if f.name in found else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in spec.schema.fields
+    ]
+    return batch.select(*declared, *[F.col(f"`{c}`").alias(name) for name, c in found.items() if name not in spec.columns])
+
+
 def same_columns(dim: DataFrame, batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Add to each side, as typed NULLs, source columns that only the other one has."""
     own = {spec.surrogate_key, *VERSION_COLUMNS}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martlake.functions.columns import all_of, any_of, date_of_utc, load_time, same_key, surrogate_key
 from martlake.operators.dedup import first_per_key
 from martlake.operators.scd2 import (
-    deliveries, initial_load, merge_load, null_safe_key, rebuild_history, same_columns, with_change_flags,
+    conformed, deliveries, initial_load, merge_load, null_safe_key, rebuild_history, same_columns, with_change_flags,
 )
 from martlake.plans.context import Warehouse, lit_date, stamp_ingested_at
 from martlake.session import new_run_root
@@ -72,10 +72,12 @@ def load_dimension(
     only the buckets that its keys fall into, and adds the versions it closed as a
     slice of its own; one marker publishes both. Expired history and other buckets stay
     as they are, a table the load reads is never overwritten, and a load dated at or
-    before the newest one is refused (see ``backfill_dimension``). Returns the whole
+    before the newest one is refused (see ``backfill_dimension``). The source may have
+    added, dropped, reordered or retyped columns (see ``conformed``). Returns the whole
     dimension after the load.
     """
     table = table or spec.dim_table
+    batch = conformed(batch, spec)
     as_of = load_time(lit_date(load_date))
     done = store.slices(table)
     key = str(load_date)
@@ -217,6 +219,13 @@ def read_dimension(store: TableStore, table: str, up_to: str | None = None) -> D
     )
 
 
+def or_empty(dim: DataFrame | None, spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """A dimension, or one without rows if nothing has been loaded into it yet."""
+    if dim is not None:
+        return dim
+    return initial_load(stamp_ingested_at(spark.createDataFrame([], spec.schema)), spec, F.current_timestamp())
+
+
 def active_dimension(store: TableStore, table: str) -> DataFrame | None:
     """The active versions of a stored dimension, without reading any history."""
     return store.read(active_table(table))
@@ -241,7 +250,7 @@ def replay_dimension(
         if log.isEnabledFor(logging.INFO):
             log.info("%s after load %s: sample of active rows\n%s", table or spec.dim_table, d,
                      result.filter("is_active = 1").limit(5).collect())
-    return result
+    return or_empty(result, spark, spec)
 
 
 def _dimension_job(spec: TableSpec, reopen: bool = True, null_safe: bool = True, table: str | None = None):
@@ -441,7 +450,7 @@ def products_latest_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     for d in dates:
         batch = raw.filter(F.col("extract_date") == lit_date(d))
         catalogue = store.write("products_catalogue", upsert_products(catalogue, batch), str(d))
-    return catalogue
+    return upsert_products(None, raw) if catalogue is None else catalogue
 
 
 def upsert_products(catalogue: DataFrame | None, batch: DataFrame) -> DataFrame:

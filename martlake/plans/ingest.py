@@ -66,11 +66,19 @@ def ingest_load(spark: SparkSession, source_dir: str, store: TableStore, extract
     return report
 
 
+def declare_tables(spark: SparkSession, source_dir: str, store: TableStore, specs=INGEST_ORDER, fmt: str = "parquet") -> None:
+    """Stage tables that no extract has brought yet without rows, so that readers find their columns."""
+    for spec in specs:
+        if not store.slices(spec.staged_table):
+            store.write(spec.staged_table, stamp_ingested_at(read_raw(spark, source_dir, spec, fmt).limit(0)))
+
+
 def ingest_all_into(spark: SparkSession, source_dir: str, store: TableStore, fmt: str = "parquet") -> DataFrame:
     """Stage every extract of the five tables; one row per (extract_date, table_name)."""
     report = []
     for d in extract_dates(spark, source_dir, INGEST_ORDER, fmt):
         report.extend(ingest_load(spark, source_dir, store, d, INGEST_ORDER, fmt))
+    declare_tables(spark, source_dir, store, INGEST_ORDER, fmt)
     return spark.createDataFrame(report, "extract_date date, table_name string, row_count bigint")
 
 
@@ -87,6 +95,7 @@ def staged_table(spark: SparkSession, source_dir: str, spec: TableSpec, store: T
     store = store or TableStore(spark, new_run_root(spark))
     for d in extract_dates(spark, source_dir, [spec], fmt):
         ingest(spark, spec, source_dir, store, d, fmt)
+    declare_tables(spark, source_dir, store, [spec], fmt)
     return store.read(spec.staged_table)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.columns import email_malformed, url_malformed
 from martlake.plans.context import Warehouse, lit_date, stamp_ingested_at
+from martlake.plans.dimensions import replay_dimension
 from martlake.plans.ingest import extract_dates, ingest_all_into, ingest_load
 from martlake.session import configure, new_run_root
 from martlake.sources.files import read_raw
@@ -268,13 +269,14 @@ def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def order_items_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines that cannot be priced or keyed, with the first rule each breaks.
 
-    Both parts are written: the quarantined rows to a table of their own, the clean
-    rows to the one that dimension loads read.
+    Both parts are written to tables of their own, and the order-line dimension is loaded
+    from the clean rows alone.
     """
     wh = Warehouse(spark, source_dir)
     store = TableStore(spark, new_run_root(spark))
     clean, bad = split_quarantine(wh.raw(ORDER_ITEMS))
-    store.write("order_items_clean", clean)
+    clean = store.write("order_items_clean", clean)
+    replay_dimension(spark, stamp_ingested_at(clean), ORDER_ITEMS, store)
     return store.write("order_items_quarantine", bad)
 
 
@@ -407,12 +409,16 @@ def record_quality(spark: SparkSession, source_dir: str, store: TableStore, extr
     store.write(HISTORY, checks, str(extract_date))
 
 
-def quality_history(store: TableStore) -> DataFrame | None:
+def quality_history(store: TableStore) -> DataFrame:
     """All recorded checks with their share of the staged rows, now and in the last extract before that had rows."""
     earlier = Window.partitionBy("table_name", "check_name").orderBy("extract_date").rowsBetween(Window.unboundedPreceding, -1)
     history = store.read(HISTORY)
+    if history is None:
+        history = store.spark.createDataFrame(
+            [], "extract_date date, table_name string, check_name string, violations bigint, staged_rows bigint"
+        )
     share = F.when(F.col("staged_rows") > 0, F.col("violations") / F.col("staged_rows"))
-    return history and history.select(
+    return history.select(
         "extract_date", "table_name", "check_name", "violations", F.col("staged_rows").cast("bigint"), share.alias("violation_share")
     ).withColumn("previous_share", F.last("violation_share", ignorenulls=True).over(earlier))
 

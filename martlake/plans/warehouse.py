@@ -17,13 +17,12 @@ import logging
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.columns import load_time
-from martlake.operators.scd2 import initial_load
 from martlake.plans.context import Warehouse, lit_date, stamp_ingested_at
-from martlake.plans.dimensions import active_dimension, backfill_dimension, load_dimension, read_dimension
+from martlake.plans.dimensions import active_dimension, backfill_dimension, load_dimension, or_empty, read_dimension
 from martlake.plans.facts import (
     daily_sales_by_date_from,
     fact_customer_sales_from,
@@ -31,11 +30,11 @@ from martlake.plans.facts import (
     fact_sales_from,
     sales_lines_from,
 )
-from martlake.plans.ingest import extract_dates, ingest, ingest_load
+from martlake.plans.ingest import declare_tables, extract_dates, ingest, ingest_load
 from martlake.plans.quality import gate_from, report_from, staging_counts
 from martlake.session import configure, new_run_root
-from martlake.sources.files import read_raw, write_legacy_parquet
-from martlake.sources.store import TableStore
+from martlake.sources.files import legacy_session, read_raw
+from martlake.sources.store import SLICE, TABLE, TableStore, Written
 from martlake.specs import ALL_SPECS, INGEST_ORDER, ORDER_ITEMS, ORDERS, SPECS_BY_NAME, TableSpec
 
 log = logging.getLogger(__name__)
@@ -48,6 +47,7 @@ FACT_TOTALS = {
     "fact_daily_sales_summary": ("total_qty", "total_revenue"),
     "daily_sales_by_date": ("total_qty", "total_revenue"),
 }
+FACT_BUCKET_ROWS = 20_000_000  # order lines in a bucket of the stored facts when they are first built
 LOADS = "_loads"
 
 
@@ -127,15 +127,33 @@ def refresh(
         side_by_side(loads, step)
         store.write(LOADS, spark.createDataFrame([(d,)], "extract_date date"), key)
 
-    rebuild_facts(store, {s.name: _or_empty(active_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS})
+    declare_tables(spark, source_dir, store, INGEST_ORDER, formats)
+    rebuild_facts(store, {s.name: or_empty(active_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS})
     for name in FACT_TABLES:
         step(f"build {name}")
     return table_sizes(store)
 
 
-def rebuild_facts(store: TableStore, dims: dict[str, DataFrame]) -> None:
+def _fact_bucket(buckets: int) -> Column:
+    """The slice of a stored fact that a row belongs to, by its product."""
+    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets)) if buckets > 1 else F.lit(0)
+    return F.format_string(f"%05d-of-{buckets:05d}", bucket)
+
+
+def _fact_buckets(store: TableStore) -> int:
+    return int(store.slices("fact_sales")[0].rpartition("-")[2])
+
+
+def rebuild_facts(store: TableStore, dims: dict[str, DataFrame], touched: list[str] | None = None) -> None:
     """Write the four sales facts from current dimension versions and publish them as one unit:
-    a run that fails leaves all four as they were."""
+    a run that fails leaves all four as they were.
+
+    Facts are stored in buckets by product, whose number the first build fixes. With
+    ``touched``, only these buckets are computed and replaced.
+    """
+    stored = store.slices("fact_sales")
+    buckets = _fact_buckets(store) if stored else 1 + dims["order_items"].count() // FACT_BUCKET_ROWS
+    names = [f"{b:05d}-of-{buckets:05d}" for b in range(buckets)] if touched is None else touched
     lines = sales_lines_from(dims["order_items"], dims["orders"], dims["customers"], dims["products"], dims["stores"])
     builders = {
         "fact_sales": fact_sales_from,
@@ -143,7 +161,60 @@ def rebuild_facts(store: TableStore, dims: dict[str, DataFrame]) -> None:
         "fact_daily_sales_summary": fact_daily_sales_summary_from,
         "daily_sales_by_date": daily_sales_by_date_from,
     }
-    store.publish(side_by_side({name: (lambda name=name: store.put(name, builders[name](lines))) for name in FACT_TABLES}))
+
+    def build(name: str) -> list[Written]:
+        fact = builders[name](lines).withColumns({TABLE: F.lit(name), SLICE: _fact_bucket(buckets)})
+        if touched is not None:  # a condition on the product alone, which Spark applies to the order lines
+            fact = fact.filter(F.col(SLICE).isin(touched))
+        if buckets > 1:
+            fact = fact.hint("rebalance", SLICE)
+        return store.put_slices(fact, [(name, key) for key in names])
+
+    if names:
+        store.publish(sum(side_by_side({name: (lambda name=name: build(name)) for name in FACT_TABLES}), []))
+
+
+def correct_order_lines(spark: SparkSession, root: str, corrections: DataFrame, extract_date) -> DataFrame:
+    """Merge corrected order lines into a stored warehouse and bring its facts up to date.
+
+    ``corrections`` has the columns of the raw order lines and becomes an extract of its
+    own, dated ``extract_date``, which must be later than all loaded ones. Only the buckets of
+    the dimension and of the facts that hold corrected lines are computed and rewritten. A
+    stopped run can be repeated, and repeating a finished one changes nothing. Returns
+    amount and quantity, before and after, of each store and product whose sales changed.
+    """
+    store, key = TableStore(configure(spark), root), str(extract_date)
+    if not store.has(ORDER_ITEMS.staged_table, key):
+        dated = corrections.withColumn("extract_date", lit_date(extract_date))
+        store.write(ORDER_ITEMS.staged_table, stamp_ingested_at(dated), key)
+    batch = store.read(ORDER_ITEMS.staged_table, [key])
+    if not store.has(ORDER_ITEMS.dim_table, key):
+        load_dimension(store, ORDER_ITEMS, batch, extract_date)
+    dims = {s.name: or_empty(active_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS}
+    # The fact of single lines has no product_id where the catalogue lacks the product.
+    listed = dims["products"].select("product_id", F.col("product_id").alias("known"))
+    ids = batch.select("product_id").distinct().join(listed, "product_id", "left")
+    ids = ids.select(F.explode(F.array("product_id", "known")).alias("product_id"))
+    touched = sorted(name for name, in ids.select(_fact_bucket(_fact_buckets(store))).distinct().collect())
+    before = store.read("fact_sales", touched)
+    if not store.has(LOADS, key):
+        rebuild_facts(store, dims, touched)
+        store.write(LOADS, spark.createDataFrame([(extract_date,)], "extract_date date"), key)
+    after = store.read("fact_sales", touched)
+    return _changed_sales(before, after) if touched else _changed_sales(*[store.read("fact_sales").limit(0)] * 2)
+
+
+def _changed_sales(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Stores and products whose row of the sales fact differs, with its values in both."""
+    def side(fact: DataFrame, name: str) -> DataFrame:
+        values = F.struct(F.col("total_sales_amount").alias("amount"), F.col("total_quantity_sold").alias("quantity"), "num_orders")
+        return fact.select("store_id", "product_id", values.alias(name))
+
+    both = side(before, "before").unionByName(side(after, "after"), allowMissingColumns=True)
+    met = both.groupBy("store_id", "product_id").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    return met.filter(~F.col("before").eqNullSafe(F.col("after"))).select(
+        "store_id", "product_id", *[F.col(f"{when}.{v}").alias(f"{v}_{when}") for v in ("amount", "quantity") for when in ("before", "after")]
+    )
 
 
 class DimensionMissing(RuntimeError):
@@ -211,12 +282,12 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, late_extract=None)
         if d != late:
             ingest_load(spark, source_dir, store, d)
             side_by_side({s.dim_table: (lambda s=s: load_dimension(store, s, store.read(s.staged_table, [str(d)]), d)) for s in ALL_SPECS})
-    before = {s.name: _or_empty(read_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS}
+    before = {s.name: or_empty(read_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS}
     if late:
         backfill(spark, source_dir, root, late)
     report = None
     for spec in ALL_SPECS:
-        old, new = before[spec.name], _or_empty(read_dimension(store, spec.dim_table), spark, spec)
+        old, new = before[spec.name], or_empty(read_dimension(store, spec.dim_table), spark, spec)
         versions = [df.select(*[c for c in new.columns if c != spec.surrogate_key]) for df in (old, new)]
         counts = [versions[0], versions[1], versions[1].subtract(versions[0]), versions[0].subtract(versions[1])]
         row = spark.range(1).select(F.lit(spec.name).alias("table_name"))
@@ -226,14 +297,6 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, late_extract=None)
     return report
 
 
-def _or_empty(dim: DataFrame | None, spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """A dimension, or one without rows if no load has passed the gate yet."""
-    if dim is not None:
-        return dim
-    nothing = stamp_ingested_at(spark.createDataFrame([], spec.schema))
-    return initial_load(nothing, spec, F.current_timestamp())
-
-
 def side_by_side(tasks: dict, step=lambda name: None) -> list:
     """Run independent jobs concurrently (Spark schedules jobs from several threads at
     once), count each finished one as a step and return their results. The first error is
@@ -258,7 +321,7 @@ def load_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def table_sizes(store: TableStore) -> DataFrame:
     """Row count of every table the refresh writes, counted in one job."""
     tables = [(s.staged_table, store.read(s.staged_table)) for s in ALL_SPECS]
-    tables += [(s.dim_table, _or_empty(read_dimension(store, s.dim_table), store.spark, s)) for s in ALL_SPECS]
+    tables += [(s.dim_table, or_empty(read_dimension(store, s.dim_table), store.spark, s)) for s in ALL_SPECS]
     tables += [(name, store.read(name)) for name in FACT_TABLES]
     counts = None
     for name, df in tables:
@@ -297,6 +360,8 @@ def incremental_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     path = f"{new_run_root(spark, 'daily')}/daily_sales_by_date"
     items, orders = wh.history(ORDER_ITEMS), wh.history(ORDERS)
     loads = sorted(set(wh.extract_dates(ORDER_ITEMS)) | set(wh.extract_dates(ORDERS)))
+    if not loads:
+        return daily_sales_by_date_from(sales_lines_from(items, orders))
     prev_t = None
     for d in loads:
         t = load_time(lit_date(d))
@@ -364,7 +429,6 @@ def valid_at(hist: DataFrame, t) -> DataFrame:
 
 def export_dimension_legacy_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order-lines dimension written for legacy readers and read back from the export."""
-    dim = Warehouse(spark, source_dir).history(ORDER_ITEMS)
     path = f"{new_run_root(spark, 'export')}/dim_order_items"
-    write_legacy_parquet(dim, path)
+    Warehouse(legacy_session(spark), source_dir).history(ORDER_ITEMS).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

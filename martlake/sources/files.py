@@ -106,27 +106,15 @@ def sink_table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> None
     df.write.format(fmt).mode("overwrite").save(path)
 
 
-def write_legacy_parquet(df: DataFrame, path: str) -> None:
-    """Write Parquet in the legacy layout with millisecond timestamps.
+def legacy_session(spark: SparkSession) -> SparkSession:
+    """A session whose Parquet files have the legacy layout with millisecond timestamps.
 
-    Older readers (Hive, Impala, early Spark) need the legacy decimal and
-    list encoding and cannot read microsecond timestamps. The two settings
-    are session-wide, so they are set for this one write and restored after
-    it, even when the write fails.
+    Older readers (Hive, Impala, early Spark) need the legacy decimal and list encoding
+    and cannot read microsecond timestamps. Both settings hold for a whole session, so
+    exports get one of their own and no write that runs beside them changes. Tables to
+    export must be read through this session.
     """
-    conf = df.sparkSession.conf
-    keys = {
-        "spark.sql.parquet.writeLegacyFormat": "true",
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MILLIS",
-    }
-    saved = {k: conf.get(k, None) for k in keys}
-    try:
-        for k, v in keys.items():
-            conf.set(k, v)
-        df.write.mode("errorifexists").parquet(path)
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                conf.unset(k)
-            else:
-                conf.set(k, v)
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.writeLegacyFormat", "true")
+    session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS")
+    return session

@@ -89,12 +89,6 @@ class TableStore:
         marker.write(bytearray(content.encode()))
         marker.close()
 
-    def put(self, table: str, df: DataFrame, slice_key: str = ALL) -> Written:
-        """Write the new content of one slice without publishing it."""
-        path = f"{table}/{slice_key}/{_attempt()}"
-        df.write.mode("errorifexists").parquet(f"{self.root}/{path}")
-        return Written(table, slice_key, path, df.schema.json())
-
     def put_slices(self, df: DataFrame, slices: list[tuple[str, str]]) -> list[Written]:
         """Write many slices in one job without publishing them.
 
