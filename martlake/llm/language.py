@@ -114,26 +114,23 @@ def train(labelled: DataFrame) -> LanguageModel:
                 if size >= 1 << 20:
                     settle()
         settle()
-        if totals:
+        for lang, counts in totals.items():
+            some = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(totals)), pa.array([c.tobytes() for c in totals.values()], pa.binary())], ["lang", "counts"]
+                [pa.array([lang] * len(some), pa.string()), pa.array(some), pa.array(counts[some])], ["lang", "bucket", "n"]
             )
 
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(BUCKETS, dtype=np.int64)
-        for counts in table["counts"]:
-            total += np.frombuffer(counts.as_buffer(), dtype=np.int64)
-        return pa.table({"lang": table["lang"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-    rows = (
-        labelled.filter("lang is not null").select("text", "lang").mapInArrow(count, "lang string, counts binary")
-        .groupBy("lang").applyInArrow(add, "lang string, counts binary").collect()
+    found = (
+        labelled.filter("lang is not null").select("text", "lang").mapInArrow(count, "lang string, bucket long, n long")
+        .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()  # at most BUCKETS rows a language
     )
-    rows = sorted((r for r in rows if any(r.counts)), key=lambda r: r.lang)
-    languages = [r.lang for r in rows]
+    names = found["lang"].to_pylist()
+    languages = sorted(set(names))
     if not languages:
         return LanguageModel([], np.ones((0, 0)), np.zeros((BUCKETS, 0)), np.zeros(0))
-    counts = np.array([np.frombuffer(r.counts, dtype=np.int64) for r in rows], dtype=np.float64)
+    counts = np.zeros((len(languages), BUCKETS))
+    place = {lang: i for i, lang in enumerate(languages)}
+    counts[[place[lang] for lang in names], found["bucket"].to_numpy()] = found["n"].to_numpy()
     shares = (counts + 0.1) / (counts.sum(axis=1, keepdims=True) + 0.1 * BUCKETS)
     code = codewords(len(languages))
     sides = [(code == s).T @ shares / np.maximum((code == s).sum(axis=0), 1)[:, None] for s in (1.0, -1.0)]

@@ -40,7 +40,8 @@ POOL = 32  # nearest neighbours that pruning chooses from
 OVERLAP = 2  # shards that a vector is dealt to at each splitting
 SLACK = 1.2  # how much closer a kept neighbour must be to make another one redundant
 BEAM = 16  # best vectors that a greedy walk keeps in view
-AUDITED = 256  # vectors whose links are compared with an exact scan
+AUDITED = (256, 4096)  # vectors whose links are compared with an exact scan; the second number if the first have few
+AUDITED_LINKS = 200
 RECALL = 0.95
 BLOCK = 16_384  # vectors that all others are compared with at a time
 BLOCK_BYTES = 1 << 26
@@ -329,9 +330,18 @@ def _links(node: np.ndarray, links: np.ndarray, root: np.ndarray) -> pa.RecordBa
 
 def _recall(nodes: DataFrame, found: DataFrame, similarity: float) -> float:
     """Share of the links of some vectors, as an exact scan has them, that the search found."""
-    some = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "vector").collect()
+    for drawn in AUDITED:
+        held, true = _audit(nodes, found, similarity, drawn)
+        if true >= AUDITED_LINKS:
+            break
+    return held / true if true else 1.0
+
+
+def _audit(nodes: DataFrame, found: DataFrame, similarity: float, drawn: int) -> tuple[int, int]:
+    """Links found, and links there are, of ``drawn`` vectors."""
+    some = nodes.orderBy(F.xxhash64("node")).limit(drawn).select("node", "vector").collect()
     if not some:
-        return 1.0
+        return 0, 0
     names, wanted = [r.node for r in some], np.stack([np.frombuffer(r.vector) for r in some])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -346,7 +356,40 @@ def _recall(nodes: DataFrame, found: DataFrame, similarity: float) -> float:
     row = true.join(held, "node").join(own, "node").agg(
         F.sum(F.least("links", F.col("near") - F.col("copies"))), F.sum(F.col("near") - F.col("copies"))
     ).first()
-    return row[0] / row[1] if row[1] else 1.0
+    return row[0] or 0, row[1] or 0
+
+
+def _compare_few(table: pa.Table, similarity: float) -> pa.Table:
+    """(node, links, root) of vectors that fit one task, by comparing them all."""
+    names, vectors, copies = table["node"].to_numpy(), _matrix(table["vector"]), table["copies"].to_numpy()
+    links, label = np.zeros(len(names), dtype=np.int64), np.arange(len(names))
+    for at in range(0, len(names), 256):
+        near = vectors[at : at + 256] @ vectors.T >= similarity
+        own = np.arange(len(near))
+        near[own, at + own] = False
+        links[at : at + 256] = near @ copies
+        near[own, at + own] = True
+        for row in near:
+            _merge(label, label[row])
+    return pa.table({"node": names, "links": links, "root": names[label]})
+
+
+def _graph_links(nodes: DataFrame, similarity: float) -> DataFrame:
+    """(node, links, root) of vectors of one length, through the graph."""
+    scratch = Scratch(nodes.sparkSession, "vector-graph")
+    shards, crowded = deal_to_shards(nodes, scratch, similarity)
+    rest, parts = nodes, []
+    if crowded:
+        crowd = scratch.write("crowd", shards.filter(F.col("shard").isin(crowded)).select("node").distinct())
+        marked = scratch.write("marked", nodes.join(crowd.withColumn("crowded", F.lit(True)), "node", "left").select(
+            *nodes.columns, F.coalesce("crowded", F.lit(False)).alias("crowded")
+        ))
+        parts.append(_compare(marked, scratch, "crowd-links", similarity))
+        rest, shards = marked.filter("not crowded").drop("crowded"), shards.join(crowd, "node", "left_anti")
+    found = _search(rest, shards, scratch, similarity)
+    if _recall(rest, found, similarity) < RECALL:
+        found = _compare(rest.withColumn("crowded", F.lit(True)), scratch, "all-links", similarity)
+    return reduce(DataFrame.unionByName, parts, found)
 
 
 def near_duplicates(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -355,34 +398,33 @@ def near_duplicates(rows: DataFrame, similarity: float = SIMILARITY) -> DataFram
     ``rows`` has vec_id and embedding. A link joins two vectors whose cosine is
     ``similarity`` or more; ``component_id`` is the smallest vec_id reachable by links and
     ``kept`` marks that vector. Vectors that are NULL, empty, zero or hold NULL or
-    non-finite parts, and vectors of another length than most, link with nothing.
-    Rows without a vec_id are left out of links. Other columns are ignored.
+    non-finite parts link with nothing, and vectors of different lengths not with each
+    other. A row without a vec_id has no links and no component. Other columns are ignored.
+
+    Each length that many vectors have gets a graph; the vectors of a rare length fit one
+    task, which compares them all.
     """
     scratch = Scratch(rows.sparkSession, "vector-graph")
     units = scratch.write("units", unit_vectors(rows))
     comparable = units.filter("vector is not null and vec_id is not null")
-    length = comparable.groupBy(F.length("vector").alias("l")).count().orderBy(F.desc("count"), "l").first()
-    comparable = comparable.filter(F.length("vector") == (length.l if length else 0))
     nodes = scratch.write("nodes", comparable.groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
-    shards, crowded = deal_to_shards(nodes, scratch, similarity)
-    rest, parts = nodes, []
-    if crowded:
-        crowd = scratch.write("crowd", shards.filter(F.col("shard").isin(crowded)).select("node").distinct())
-        marked = scratch.write("marked", nodes.join(crowd.withColumn("crowded", F.lit(True)), "node", "left").select(
-            *nodes.columns, F.coalesce("crowded", F.lit(False)).alias("crowded")
-        ))
-        parts.append(_compare(marked, scratch, "crowd-links", similarity))
-        rest, shards = marked.filter("not crowded").drop("crowded"), shards.join(crowd, "node", "left_anti")
-    found = _search(rest, shards, scratch, similarity)
-    if _recall(rest, found, similarity) < RECALL:
-        found = _compare(rest.withColumn("crowded", F.lit(True)), scratch, "all-links", similarity)
-    found = reduce(DataFrame.unionByName, parts, found)
+    length = F.length("vector")
+    lengths = nodes.groupBy(length.alias("l")).count()
+    most = lengths.orderBy(F.desc("count"), "l").first()
+    common = {most.l if most else 0} | {r.l for r in lengths.filter(F.col("count") > LARGEST).collect()}
+    found = nodes.filter(~length.isin(common)).groupBy(length).applyInArrow(
+        lambda table: _compare_few(table, similarity), "node long, links long, root long"
+    )
+    found = scratch.write("links", reduce(
+        DataFrame.unionByName, [_graph_links(nodes.filter(length == size), similarity) for size in sorted(common)], found
+    ))
     components = connected_components(found.filter("node != root"), "node", "root")
     results = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(components, "node", "left").select(
         "vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "node").alias("component")
     )
-    component = F.coalesce("component", "vec_id")
+    known = F.col("vec_id").isNotNull()
+    component = F.when(known, F.coalesce("component", "vec_id"))
     return units.join(results, "vector", "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
+        "vec_id", F.when(known & F.col("links").isNotNull(), F.col("links")).otherwise(0).cast("long").alias("n_links"), component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
     )
