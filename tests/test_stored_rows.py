@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from martlake.operators.scd2 import rebuild_history
 from martlake.plans import dimensions, facts, quality
 from martlake.plans.context import stamp_ingested_at
 from martlake.session import new_run_root
@@ -77,3 +78,16 @@ def test_every_raw_line_has_one_fate(spark, data_dir):
     assert (sum(s.lines for s in steps[:5]), sum(s.amount for s in steps[:5])) == (steps[5].lines, steps[5].amount)
     total = facts.fact_sales(spark, f"{data_dir}/odd").agg(F.sum("total_sales_amount")).first()[0]
     assert steps[5].amount == total
+
+
+def test_surrogate_keys_are_not_stored_and_come_back_with_every_version(spark):
+    store = TableStore(spark, new_run_root(spark, "test"))
+    rows = [(1, 1, None, "2.00", 1, FIRST), (None, 1, 7, "2.00", 1, FIRST), (1, 1, None, "2.50", 1, SECOND), (2, 1, 7, "1.00", 3, SECOND)]
+    raw = spark.createDataFrame(rows, "order_id long, line_item_id int, product_id long, price string, quantity int, extract_date date")
+    staged = stamp_ingested_at(raw.withColumn("unit_price", F.col("price").cast("decimal(12,2)")).select(*ORDER_ITEMS.columns))
+    found = dimensions.replay_dimension(spark, staged, ORDER_ITEMS, store)
+    for table in (ORDER_ITEMS.dim_table, dimensions.active_table(ORDER_ITEMS.dim_table)):
+        assert ORDER_ITEMS.surrogate_key not in store.read(table).columns
+    expected = rebuild_history(staged, ORDER_ITEMS)
+    assert found.columns == expected.columns and found.count() == 4
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
