@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.session import configure, new_run_root
+from martlake.session import configure, free_shuffle_files, new_run_root
 
 
 class Scratch:
@@ -33,6 +33,5 @@ class Scratch:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
     def release(self) -> None:
-        """Free the disks of shuffle files that finished steps left. Spark deletes them as soon as
-        the driver has collected the steps' plans, which by itself may take half an hour."""
-        self.spark.sparkContext._jvm.System.gc()
+        """Free the disks of shuffle files that finished steps left."""
+        free_shuffle_files(self.spark)

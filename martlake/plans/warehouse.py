@@ -28,11 +28,12 @@ from martlake.plans.facts import (
     fact_customer_sales_from,
     fact_daily_sales_summary_from,
     fact_sales_from,
+    line_amount,
     sales_lines_from,
 )
 from martlake.plans.ingest import declare_tables, extract_dates, ingest, ingest_load
 from martlake.plans.quality import gate_from, report_from, staging_counts
-from martlake.session import configure, new_run_root
+from martlake.session import configure, free_shuffle_files, new_run_root
 from martlake.sources.files import legacy_session, read_raw
 from martlake.sources.store import SLICE, TABLE, TableStore, Written
 from martlake.specs import ALL_SPECS, INGEST_ORDER, ORDER_ITEMS, ORDERS, SPECS_BY_NAME, TableSpec
@@ -126,6 +127,7 @@ def refresh(
         }
         side_by_side(loads, step)
         store.write(LOADS, spark.createDataFrame([(d,)], "extract_date date"), key)
+        free_shuffle_files(spark)
 
     declare_tables(spark, source_dir, store, INGEST_ORDER, formats)
     rebuild_facts(store, {s.name: or_empty(active_dimension(store, s.dim_table), spark, s) for s in ALL_SPECS})
@@ -149,12 +151,21 @@ def rebuild_facts(store: TableStore, dims: dict[str, DataFrame], touched: list[s
     a run that fails leaves all four as they were.
 
     Facts are stored in buckets by product, whose number the first build fixes. With
-    ``touched``, only these buckets are computed and replaced.
+    ``touched``, only these buckets are computed and replaced. The lines are joined to their
+    lookups once, for all four facts.
     """
     stored = store.slices("fact_sales")
     buckets = _fact_buckets(store) if stored else 1 + dims["order_items"].count() // FACT_BUCKET_ROWS
     names = [f"{b:05d}-of-{buckets:05d}" for b in range(buckets)] if touched is None else touched
-    lines = sales_lines_from(dims["order_items"], dims["orders"], dims["customers"], dims["products"], dims["stores"])
+    if not names:
+        return
+    items = dims["order_items"]
+    if len(names) < buckets:  # lines of products that the catalogue lacks lie in the bucket of NULL in one of the facts
+        listed = dims["products"].select("product_id", F.lit(True).alias("_listed"))
+        items = items.join(listed, "product_id", "left").filter(_fact_bucket(buckets).isin(names) | F.col("_listed").isNull())
+    joined = sales_lines_from(items, dims["orders"], dims["customers"], dims["products"], dims["stores"])
+    scratch = TableStore(store.spark, new_run_root(store.spark, "lines"))
+    lines = scratch.write("sales_lines", joined.drop("order_status", "list_price", "line_amount")).withColumn("line_amount", line_amount())
     builders = {
         "fact_sales": fact_sales_from,
         "fact_customer_sales": fact_customer_sales_from,
@@ -164,14 +175,15 @@ def rebuild_facts(store: TableStore, dims: dict[str, DataFrame], touched: list[s
 
     def build(name: str) -> list[Written]:
         fact = builders[name](lines).withColumns({TABLE: F.lit(name), SLICE: _fact_bucket(buckets)})
-        if touched is not None:  # a condition on the product alone, which Spark applies to the order lines
-            fact = fact.filter(F.col(SLICE).isin(touched))
+        if len(names) < buckets:
+            fact = fact.filter(F.col(SLICE).isin(names))
         if buckets > 1:
             fact = fact.hint("rebalance", SLICE)
         return store.put_slices(fact, [(name, key) for key in names])
 
-    if names:
-        store.publish(sum(side_by_side({name: (lambda name=name: build(name)) for name in FACT_TABLES}), []))
+    store.publish(sum(side_by_side({name: (lambda name=name: build(name)) for name in FACT_TABLES}), []))
+    scratch.discard("sales_lines")
+    free_shuffle_files(store.spark)
 
 
 def correct_order_lines(spark: SparkSession, root: str, corrections: DataFrame, extract_date) -> DataFrame:
