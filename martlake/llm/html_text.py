@@ -11,14 +11,17 @@ the same, the page has little but its frame, and what all of them have is frame.
 Many sites mark what a line belongs to. Lines inside menus, footers, forms and other
 elements that never hold an article are dropped beforehand, since menus can differ
 from page to page; lines inside an article element are kept even if a neighbour
-repeats them, since articles are copied too. Pages that mark all of their text need no
-neighbours and are done at once.
+repeats them, since articles are copied too.
+
+Pages are compared by the hashes of their lines, so that no text is shuffled: pages are read
+once for their outlines and again for their text without the lines found to be frame.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -28,9 +31,6 @@ from pyspark.sql import functions as F
 from martlake.llm.scratch import Scratch
 from martlake.operators.ranking import with_position
 
-from martlake.llm.scratch import Scratch
-from martlake.operators.ranking import with_position
-
 # Elements whose content is never part of an article: those that stand between blocks, then those within a line.
 DROPPED_BLOCKS = {"head", "nav", "footer", "aside", "form", "dialog", "menu"}
 DROPPED = DROPPED_BLOCKS | {
@@ -146,13 +146,13 @@ def page_lines(html: str | None) -> list[tuple[str, bool]]:
     return parser.lines
 
 
-def shared_lines(a: list[str], b: list[str]) -> set[int]:
+def shared_lines(a: list, b: list) -> set[int]:
     """Positions in ``a`` of a longest common subsequence of the lines of both.
 
     Works on the lines that both pages have, in time and memory that grow with the
     number of their matching pairs of lines, not with the product of the page lengths.
     """
-    places: dict[str, list[int]] = {}
+    places: dict[object, list[int]] = {}
     for j, line in enumerate(b):
         places.setdefault(line, []).append(j)
     from bisect import bisect_left
@@ -183,15 +183,16 @@ def _nearness(a: str, b: str) -> int:
 def _differ(a: dict, b: dict) -> bool:
     """Whether two pages have different content: their common lines are not most of the longer one."""
     theirs = set(b["lines"])
-    shared = sum(len(line) for line in a["lines"] if line in theirs)
-    return shared <= COPY * max(sum(map(len, a["lines"])), sum(map(len, b["lines"])))
+    shared = sum(size for line, size in zip(a["lines"], a["sizes"]) if line in theirs)
+    return shared <= COPY * max(sum(a["sizes"]), sum(b["sizes"]))
 
 
-def article_text(page: dict, around: list[dict]) -> str:
-    """The text of a page without the lines that it shares with its neighbours of the same host.
+def frame_lines(page: dict, around: list[dict]) -> list[int]:
+    """Positions of the lines that a page shares with its neighbours of the same host and no article element holds.
 
-    Pages are dicts of path, lines and article (whether an article element holds the line).
-    A single neighbour that is mostly the same may be a copy and takes nothing away.
+    Pages are dicts of path, lines (their hashes), sizes (their characters) and article (whether an
+    article element holds the line). A single neighbour that is mostly the same may be a copy and takes
+    nothing away.
     """
     lines = page["lines"]
     differing = [other for other in around if _differ(page, other)]
@@ -201,40 +202,37 @@ def article_text(page: dict, around: list[dict]) -> str:
         common = set(lines).intersection(*(other["lines"] for other in around)) if len(around) > 1 else set()
         shared = {i for i, line in enumerate(lines) if line in common}
         shared = shared if len(shared) < len(lines) else set()
-    return "\n".join(line for i, line in enumerate(lines) if page["article"][i] or i not in shared)
+    return sorted(i for i in shared if not page["article"][i])
 
 
-_PARSED = "page_id long, url string, host string, path string, text string, lines array<string>, article array<boolean>"
+_OUTLINE = "host string, path string, page binary, lines array<long>, sizes array<int>, article array<boolean>"
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    """Every page with its text if its markup decides it, else with its lines."""
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The lines of every page as hashes, with their lengths and whether an article element holds them."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [page_lines(html) for html in batch.column(4).to_pylist()]
-            hosts = batch.column(2).to_pylist()
-            marked = [not host or all(article for _, article in page) for host, page in zip(hosts, found)]
-            texts = ["\n".join(line for line, _ in page) if done else None for page, done in zip(found, marked)]
-            lines = [None if done else [line for line, _ in page] for page, done in zip(found, marked)]
-            articles = [None if done else [article for _, article in page] for page, done in zip(found, marked)]
+            found = [page_lines(html) for html in batch.column(3).to_pylist()]
+            lines = [
+                [int.from_bytes(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "big", signed=True) for line, _ in page]
+                for page in found
+            ]
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(batch.column(i) for i in range(4)), pa.array(texts, pa.string()),
-                    pa.array(lines, pa.list_(pa.string())), pa.array(articles, pa.list_(pa.bool_())),
+                    *(batch.column(i) for i in range(3)), pa.array(lines, pa.list_(pa.int64())),
+                    pa.array([[len(line) for line, _ in page] for page in found], pa.list_(pa.int32())),
+                    pa.array([[article for _, article in page] for page in found], pa.list_(pa.bool_())),
                 ],
-                ["page_id", "url", "host", "path", "text", "lines", "article"],
+                ["host", "path", "page", "lines", "sizes", "article"],
             )
 
-    address = "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
-    return pages.select(
-        F.col("page_id").cast("long"), "url", F.coalesce(F.lower(F.regexp_extract("url", address, 1)), F.lit("")).alias("host"),
-        F.coalesce(F.regexp_extract("url", address, 2), F.lit("")).alias("path"), "html",
-    ).mapInArrow(read, _PARSED)
+    return pages.select("host", "path", "page", "html").mapInArrow(read, _OUTLINE)
 
 
 def _differenced(contents: DataFrame) -> DataFrame:
-    """The text of each different page (host, content, path, lines, article), one block of neighbours at a time."""
+    """The frame of each different page (host, content, path, lines, sizes, article) that has
+    one, as line positions, one block of neighbours at a time."""
 
     def decide(table: pa.Table) -> pa.Table:
         pages = table.sort_by("position").to_pylist()
@@ -242,19 +240,36 @@ def _differenced(contents: DataFrame) -> DataFrame:
         for i, page in enumerate(pages):
             if page["position"] // BLOCK == page["block"]:
                 around = [p for p in pages[max(i - REACH, 0) : i] + pages[i + 1 : i + 1 + REACH] if p["host"] == page["host"]]
-                rows.append((page["host"], page["content"], article_text(page, around)))
+                frame = frame_lines(page, around)
+                if frame:
+                    rows.append((page["host"], page["content"], frame))
+        kinds = (pa.string(), pa.string(), pa.list_(pa.int32()))
         return pa.Table.from_arrays(
-            [pa.array([row[k] for row in rows], pa.string()) for k in range(3)], ["host", "content", "text"]
+            [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)], ["host", "content", "frame"]
         )
 
     placed = with_position(contents, [F.col("host"), F.col("path"), F.col("content")])
     at = F.col("position")
     blocks = F.array_distinct(F.array(*[F.floor((at + by) / BLOCK) for by in (-REACH, 0, REACH)]))  # also as neighbours
     return placed.withColumn("block", F.explode(blocks)).groupBy("block").applyInArrow(
-        decide, "host string, content string, text string"
+        decide, "host string, content string, frame array<int>"
     )
 
 
+def _texts(pages: DataFrame) -> DataFrame:
+    """The text of every page without the lines at the positions in ``frame``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for html, frame in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                gone = set(frame or ())
+                texts.append("\n".join(line for i, (line, _) in enumerate(page_lines(html)) if i not in gone))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    return pages.select("page_id", "url", "html", "frame").mapInArrow(read, "page_id long, url string, text string")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url and text, the article's blocks joined by line ends.
 
@@ -263,11 +278,19 @@ def main_text(pages: DataFrame) -> DataFrame:
     shared lines. Pages of one host with the same lines are compared once and get the
     same text. Other columns are ignored.
     """
-    parsed = Scratch(pages.sparkSession, "pages").write("parsed", _parsed(pages))
-    waiting = parsed.filter("lines is not null").withColumn("content", F.md5(F.to_json(F.struct("lines", "article"))))
-    if waiting.isEmpty():
-        return parsed.select("page_id", "url", "text")
-    contents = waiting.groupBy("host", "content").agg(F.min(F.struct("path", "lines", "article")).alias("page"))
-    texts = _differenced(contents.select("host", "content", "page.*"))
-    compared = waiting.drop("text").join(texts, ["host", "content"])
-    return parsed.filter("lines is null").select("page_id", "url", "text").unionByName(compared.select("page_id", "url", "text"))
+    address = "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
+    located = pages.select(
+        F.col("page_id").cast("long"), "url", F.coalesce(F.lower(F.regexp_extract("url", address, 1)), F.lit("")).alias("host"),
+        F.coalesce(F.regexp_extract("url", address, 2), F.lit("")).alias("path"),
+        F.unhex(F.md5(F.coalesce("html", F.lit("")))).alias("page"), "html",
+    )
+    scratch = Scratch(pages.sparkSession, "pages")
+    outlines = scratch.write("outlines", _outlines(located.filter("host != ''"))).withColumn(
+        "content", F.md5(F.to_json(F.struct("lines", "article")))
+    )
+    contents = outlines.filter("size(lines) > 0").groupBy("host", "content").agg(F.min(F.struct("path", "lines", "sizes", "article")).alias("first"))
+    frames = scratch.write("frames", _differenced(contents.select("host", "content", "first.*")))
+    framed = scratch.write("framed", outlines.select("host", "content", "page").join(frames, ["host", "content"]).select(
+        "host", "page", "frame"
+    ).distinct())
+    return _texts(located.join(framed, ["host", "page"], "left"))

@@ -436,3 +436,12 @@ def test_large_groups_of_near_copies_keep_all_links(spark, monkeypatch, blind):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
         i: (near[i].sum() - 1, component[i]) for i in range(len(x))
     }
+
+
+def test_pages_that_mark_all_their_text_are_compared_too(spark, monkeypatch):
+    compared = []
+    found = html_text._differenced
+    monkeypatch.setattr(html_text, "_differenced", lambda contents: compared.append(contents.count()) or found(contents))
+    pages = [(i, f"http://a.org/{i}", f"<article><p>Shared</p><p>Story {i}</p></article>") for i in range(3)]
+    texts = html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert compared == [3] and {r.page_id: r.text for r in texts} == {i: f"Shared\nStory {i}" for i in range(3)}
