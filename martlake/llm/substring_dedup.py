@@ -224,10 +224,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     anchors = scratch.write("anchors", _anchors(identified))
     # Written first, so that Spark can split an anchor with very many rows when it joins them.
     common = scratch.write("common", anchors.groupBy("anchor").count().filter("count > 1").select("anchor"))
-    runs = anchors.join(common, "anchor").groupBy("id", "version").agg(F.collect_set("place").alias("runs"))
-    read = scratch.write("documents", _settled(identified.join(runs, ["id", "version"], "left")))
+    scratch.release()
+    # Anchors and their shuffles are gone from the disks before the texts are shuffled.
+    runs = scratch.write("suspects", anchors.join(common, "anchor").groupBy("id", "version").agg(F.collect_set("place").alias("runs")))
     scratch.drop("anchors")
     scratch.release()
+    read = scratch.write("documents", _settled(identified.join(runs, ["id", "version"], "left")))
+    scratch.drop("suspects")
+    scratch.release()
     waiting = read.filter("runs is not null")
 
     merged = scratch.write("runs", _earliest(_contents(waiting)))

@@ -170,3 +170,15 @@ def test_vector_codes_of_few_vectors(spark):
     one = spark.createDataFrame([(1, None, [0.5] * 17), (1, None, [0.5] * 17)], kind)
     found = vector_codes.encode_vectors(one, vector_codes.train_codebooks(one)).collect()
     assert [(r.vec_id, r.code, r.error) for r in found] == [(1, "00" * 16, 0)] * 2
+
+
+def test_anchors_are_deleted_before_the_texts_are_shuffled(spark, monkeypatch):
+    from martlake.llm.scratch import Scratch
+
+    steps, write, drop = [], Scratch.write, Scratch.drop
+    monkeypatch.setattr(Scratch, "write", lambda self, name, df: (steps.append(f"write {name}"), write(self, name, df))[1])
+    monkeypatch.setattr(Scratch, "drop", lambda self, name: (steps.append(f"drop {name}"), drop(self, name))[1])
+    passage = " ".join(f"word{i}" for i in range(30))  # made up for this test
+    rows = substring_dedup.remove_repeated_passages(spark.createDataFrame([(1, passage), (2, passage)], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in rows.collect()} == {1: 0, 2: 30}
+    assert steps.index("drop anchors") < steps.index("write documents")
