@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from martlake.plans import dimensions
+from martlake.plans import dimensions, facts, warehouse
+from martlake.plans.context import Warehouse
 from martlake.sources.store import TableStore
+from martlake.specs import ALL_SPECS
 
 
 def shuffles(monkeypatch, run) -> list[tuple[str, int]]:
@@ -27,3 +29,24 @@ def test_a_dimension_in_several_buckets_needs_no_further_shuffle(spark, data_dir
     one = shuffles(monkeypatch, load)
     monkeypatch.setattr(dimensions, "BUCKET_ROWS", 200)
     assert shuffles(monkeypatch, load) == one
+
+
+def test_facts_in_several_buckets_need_no_further_shuffle(spark, data_dir, monkeypatch, scratch):
+    warehouse.refresh(spark, f"{data_dir}/sf0.001", scratch)
+    dims = {s.name: dimensions.active_dimension(TableStore(spark, scratch), s.dim_table) for s in ALL_SPECS}
+
+    def build(name):
+        return shuffles(monkeypatch, lambda: warehouse.rebuild_facts(TableStore(spark, f"{scratch}/{name}"), dims))
+
+    one = build("one")
+    assert dict(one)["daily_sales_by_date"] == 1  # distinct orders included
+    monkeypatch.setattr(warehouse, "FACT_BUCKET_ROWS", 500)
+    assert build("several") == one
+
+
+def test_orders_are_counted_once_per_day_store_and_product(spark, data_dir):
+    lines = facts.sales_lines_of(Warehouse(spark, f"{data_dir}/odd")).drop("customer_found")
+    lines = lines.unionByName(lines)
+    marked = facts.daily_sales_by_date_from(facts.with_new_orders(lines))
+    counted = facts.daily_sales_by_date_from(lines)
+    assert marked.exceptAll(counted).isEmpty() and counted.exceptAll(marked).isEmpty() and not marked.isEmpty()
