@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -130,6 +131,20 @@ def test_recommendations_exclude_bought_products(spark, data_dir):
     assert dict(per) == want
 
 
+def test_recommendations_follow_taste_not_one_huge_basket(spark):
+    # Made-up purchases: two circles of ten products each. Two customers buy each pair of a circle's products, and
+    # every one of them a product of their own. One customer bought all of these and 300 products nobody else did.
+    pairs = [(10 * circle + a, 10 * circle + b) for circle in (0, 1) for a, b in combinations(range(10), 2)] * 2
+    rows = [(c, p) for c, pair in enumerate(pairs) for p in (*pair, 1000 + c)]
+    rows += [(999, p) for p in {p for _, p in rows} | set(range(2000, 2300))]
+    recs = mining.recommended(spark.createDataFrame(rows, "customer_id bigint, product_id bigint")).collect()
+    assert Counter(r.customer_id for r in recs) == {c: 5 for c in range(len(pairs))}
+    assert not {(r.customer_id, r.product_id) for r in recs} & set(rows)
+    # Groups are drawn by hashes: a few customers may get one of their own that nobody shares.
+    fitting = sum(r.product_id // 10 == pairs[r.customer_id][0] // 10 for r in recs)
+    assert fitting >= 0.9 * len(recs), fitting
+
+
 def test_segments_cover_every_customer_once(spark, data_dir):
     source = f"{data_dir}/sf0.001"
     seg = mining.customer_segments(spark, source).collect()
