@@ -17,6 +17,7 @@ import logging
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor, wait
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,10 +165,19 @@ def rebuild_facts(store: TableStore, dims: dict[str, DataFrame], touched: list[s
     if len(names) < buckets:  # lines of products that the catalogue lacks lie in the bucket of NULL in one of the facts
         listed = dims["products"].select("product_id", F.lit(True).alias("_listed"))
         items = items.join(listed, "product_id", "left").filter(_fact_bucket(buckets).isin(names) | F.col("_listed").isNull())
-    joined = sales_lines_from(items, dims["orders"], dims["customers"], dims["products"], dims["stores"])
+    # Few products of the lines are missing from the catalogue: those are looked up, so that lines need not be shuffled by product for it.
     scratch = TableStore(store.spark, new_run_root(store.spark, "lines"))
-    joined = with_new_orders(joined.drop("order_status", "list_price", "line_amount"))
+    missing = items.select("product_id").distinct().join(dims["products"].select("product_id"), "product_id", "left_anti")
+    missing = scratch.write("missing_products", missing.withColumn("_missing", F.lit(True)))
+    joined = sales_lines_from(items, dims["orders"], dims["customers"], stores=dims["stores"]).join(missing, "product_id", "left")
+    joined = joined.withColumn("product_found", F.col("product_id").isNotNull() & F.col("_missing").isNull())
+    joined = with_new_orders(joined.drop("order_status", "line_amount", "_missing"))
     lines = scratch.write("sales_lines", joined).withColumn("line_amount", line_amount())
+    # Lines of a store and product lie together, as all three summaries need them: none shuffles them again.
+    placed = lines.select("store_id", "product_id", "order_datetime", "quantity", "unit_price", "new_order")
+    placed = placed.repartition("store_id", "product_id").persist(StorageLevel.DISK_ONLY)
+    placed.count()
+    summed = placed.withColumns({"line_amount": line_amount(), "order_id": F.lit(1)})  # every line has an order, which is only counted
     builders = {
         "fact_sales": fact_sales_from,
         "fact_customer_sales": fact_customer_sales_from,
@@ -176,13 +186,15 @@ def rebuild_facts(store: TableStore, dims: dict[str, DataFrame], touched: list[s
     }
 
     def build(name: str) -> list[Written]:
-        fact = builders[name](lines).withColumns({TABLE: F.lit(name), SLICE: _fact_bucket(buckets)})
+        fact = builders[name](lines if name == "fact_customer_sales" else summed).withColumns({TABLE: F.lit(name), SLICE: _fact_bucket(buckets)})
         if len(names) < buckets:
             fact = fact.filter(F.col(SLICE).isin(names))
         return store.put_slices(fact, [(name, key) for key in names])
 
     store.publish(sum(side_by_side({name: (lambda name=name: build(name)) for name in FACT_TABLES}), []))
-    scratch.discard("sales_lines")
+    placed.unpersist()
+    for table in ("missing_products", "sales_lines"):
+        scratch.discard(table)
     free_shuffle_files(store.spark)
 
 

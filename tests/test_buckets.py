@@ -13,7 +13,9 @@ def shuffles(monkeypatch, run) -> list[tuple[str, int]]:
     found, put = [], TableStore.put_slices
 
     def counted(self, df, slices):
-        found.append((slices[0][0], df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")))
+        # Kept rows are shown with the plan that made them and, after that, with its first draft.
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        found.append((slices[0][0], plan.count("Exchange hashpartitioning")))
         return put(self, df, slices)
 
     with monkeypatch.context() as patched:
@@ -44,6 +46,19 @@ def test_facts_in_several_buckets_need_no_further_shuffle(spark, data_dir, monke
     assert build("several") == one
 
 
+def test_summaries_share_one_shuffle_of_the_lines(spark, data_dir, monkeypatch, scratch):
+    own, put = {}, TableStore.put_slices
+
+    def planned(self, df, slices):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        own[slices[0][0]] = plan.split("InMemoryRelation")[0].count("Exchange")  # what follows is the plan of the kept lines
+        return put(self, df, slices)
+
+    monkeypatch.setattr(TableStore, "put_slices", planned)
+    warehouse.refresh(spark, f"{data_dir}/sf0.001", scratch)
+    assert {name: own[name] for name in warehouse.FACT_TABLES} == dict.fromkeys(warehouse.FACT_TABLES, 0)
+
+
 def test_orders_are_counted_once_per_day_store_and_product(spark, data_dir):
     lines = facts.sales_lines_of(Warehouse(spark, f"{data_dir}/odd")).drop("customer_found")
     lines = lines.unionByName(lines)
