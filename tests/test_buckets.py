@@ -65,3 +65,10 @@ def test_orders_are_counted_once_per_day_store_and_product(spark, data_dir):
     marked = facts.daily_sales_by_date_from(facts.with_new_orders(lines))
     counted = facts.daily_sales_by_date_from(lines)
     assert marked.exceptAll(counted).isEmpty() and counted.exceptAll(marked).isEmpty() and not marked.isEmpty()
+
+
+def test_daily_sales_keep_no_table_of_orders_in_memory(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(facts, "_written", lambda spark, table, df: df)
+    daily = facts.daily_sales_by_date(spark, f"{data_dir}/sf0.001")
+    assert "count(distinct" not in daily._jdf.queryExecution().optimizedPlan().toString()
+    assert daily.exceptAll(facts.daily_sales_by_date_from(facts.sales_lines_of(Warehouse(spark, f"{data_dir}/sf0.001")))).isEmpty()
