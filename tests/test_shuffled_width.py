@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from martlake.plans import dimensions, sharing
-from martlake.specs import ORDERS
+from martlake.specs import ORDERS, PRODUCTS
 
 
 def plan(df, stage="executedPlan"):
@@ -14,3 +14,9 @@ def test_copies_are_dealt_before_their_pseudonyms_are_made(spark):
     versions = dimensions.or_empty(None, spark, ORDERS)
     below = plan(sharing.without_persons(versions, b"made up for this test", ORDERS), "optimizedPlan").partition("RebalancePartitions")[2]
     assert below and sharing.PSEUDONYM not in below and ORDERS.surrogate_key not in below
+
+
+def test_integrity_checks_shuffle_no_surrogate_keys(spark):
+    versions = spark.sql("select 1L product_id, 'x' dim_product_sk, now() effective_from, now() effective_to, 0 is_active")
+    shuffles = [line for line in plan(dimensions.integrity_checks(versions, PRODUCTS)).splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any(PRODUCTS.surrogate_key in line for line in shuffles)
