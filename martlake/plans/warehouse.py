@@ -312,11 +312,14 @@ def warehouse_backfill(spark: SparkSession, source_dir: str, late_extract=None)
     report = None
     for spec in ALL_SPECS:
         old, new = before[spec.name], or_empty(read_dimension(store, spec.dim_table), spark, spec)
-        versions = [df.select(*[c for c in new.columns if c != spec.surrogate_key]) for df in (old, new)]
-        counts = [versions[0], versions[1], versions[1].subtract(versions[0]), versions[0].subtract(versions[1])]
-        row = spark.range(1).select(F.lit(spec.name).alias("table_name"))
-        for name, df in zip(("rows_before", "rows_after", "versions_added", "versions_removed"), counts):
-            row = row.crossJoin(df.agg(F.count(F.lit(1)).alias(name)))
+        columns = [c for c in new.columns if c != spec.surrogate_key]
+        both = old.select(*columns, F.lit(0).alias("_new")).unionByName(new.select(*columns, F.lit(1).alias("_new")))
+        met = both.groupBy(*columns).agg(F.count_if(F.col("_new") == 0).alias("_before"), F.count_if(F.col("_new") == 1).alias("_after"))
+        row = met.agg(
+            F.lit(spec.name).alias("table_name"),
+            F.coalesce(F.sum("_before"), F.lit(0)).alias("rows_before"), F.coalesce(F.sum("_after"), F.lit(0)).alias("rows_after"),
+            F.count_if(F.col("_before") == 0).alias("versions_added"), F.count_if(F.col("_after") == 0).alias("versions_removed"),
+        )
         report = row if report is None else report.unionByName(row)
     return report
 

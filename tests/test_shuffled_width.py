@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from martlake.plans import dimensions, sharing
-from martlake.specs import ORDERS, PRODUCTS
+from martlake.plans import dimensions, sharing, warehouse
+from martlake.specs import ALL_SPECS, ORDERS, PRODUCTS
 
 
 def plan(df, stage="executedPlan"):
@@ -20,3 +20,8 @@ def test_integrity_checks_shuffle_no_surrogate_keys(spark):
     versions = spark.sql("select 1L product_id, 'x' dim_product_sk, now() effective_from, now() effective_to, 0 is_active")
     shuffles = [line for line in plan(dimensions.integrity_checks(versions, PRODUCTS)).splitlines() if "hashpartitioning" in line]
     assert shuffles and not any(PRODUCTS.surrogate_key in line for line in shuffles)
+
+
+def test_backfill_report_compares_versions_in_one_shuffle(spark, data_dir):
+    report = warehouse.warehouse_backfill(spark, f"{data_dir}/sf0.001")
+    assert plan(report).count("hashpartitioning") == len(ALL_SPECS)
