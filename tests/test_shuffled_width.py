@@ -25,3 +25,7 @@ def test_integrity_checks_shuffle_no_surrogate_keys(spark):
 def test_backfill_report_compares_versions_in_one_shuffle(spark, data_dir):
     report = warehouse.warehouse_backfill(spark, f"{data_dir}/sf0.001")
     assert plan(report).count("hashpartitioning") == len(ALL_SPECS)
+
+
+def test_shuffled_partitions_fit_in_the_memory_of_a_task(spark):
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
