@@ -175,7 +175,8 @@ def rebuild_facts(store: TableStore, dims: dict[str, DataFrame], touched: list[s
     lines = scratch.write("sales_lines", joined).withColumn("line_amount", line_amount())
     # Lines of a store and product lie together, as all three summaries need them: none shuffles them again.
     placed = lines.select("store_id", "product_id", "order_datetime", "quantity", "unit_price", "new_order")
-    placed = placed.repartition("store_id", "product_id").persist(StorageLevel.DISK_ONLY)
+    # Sorted first, since neighbours that share store, product and price take up less of the shuffle.
+    placed = placed.sortWithinPartitions("store_id", "product_id").repartition("store_id", "product_id").persist(StorageLevel.DISK_ONLY)
     placed.count()
     summed = placed.withColumns({"line_amount": line_amount(), "order_id": F.lit(1)})  # every line has an order, which is only counted
     builders = {
